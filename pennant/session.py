@@ -83,3 +83,16 @@ def local_path(path: str) -> str:
 
 __all__ = ["local_session", "ensure_checkpoint_dir", "scratch_dir", "apply_recommended",
            "local_path", "RECOMMENDED_CONF", "os"]
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage by checkpointing it to the session's shared folder.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    the expensive upstream plan runs once.  The checkpoint lives in the
+    reliable folder named by ``spark.checkpoint.dir``, so it survives the loss
+    of an executor.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
