@@ -87,15 +87,20 @@ def _over_group(group: list[str]) -> Window:
 
 
 def running_counts(counts: DataFrame, group: list[str], value_cols: list[str], descending: bool,
-                   buckets: int = SCORE_BUCKETS) -> DataFrame:
+                   buckets: int = SCORE_BUCKETS, bucket_col: str | None = None) -> DataFrame:
     """Running sums over the score order, exact and spread over tasks.
 
     Adds ``<c>_before`` (sum of ``c`` over scores strictly before ``s`` in
     the order), ``<c>_total`` (the group's sum of ``c``), ``order_no`` (1 +
     number of distinct scores before ``s``) and the bucket ``_b``.  The order
-    is ascending or descending score.
+    is ascending or descending score.  Scores are expected in [0, 1]; for
+    other ranges pass ``bucket_col``, a precomputed bucket that is
+    non-decreasing in the order.
     """
-    df = counts.withColumn("_b", _bucket(F.col("s"), buckets, descending))
+    if bucket_col:
+        df = counts.withColumnRenamed(bucket_col, "_b") if bucket_col != "_b" else counts
+    else:
+        df = counts.withColumn("_b", _bucket(F.col("s"), buckets, descending))
     sums = [F.sum(c).alias("_t_" + c) for c in value_cols] + [F.count(F.lit(1)).alias("_t_n")]
     tot = df.groupBy(*group, "_b").agg(*sums)
     wb = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,7 +120,7 @@ def running_counts(counts: DataFrame, group: list[str], value_cols: list[str], d
     )
     out = inner.join(offsets, [*group, "_b"], "inner")
     return out.select(
-        *counts.columns, "_b",
+        *[c for c in counts.columns if c not in ("_b", bucket_col)], "_b",
         *[(F.col("_o_" + c) + F.col("_i_" + c)).alias(c + "_before") for c in value_cols],
         *[F.col(c + "_total") for c in value_cols],
         (F.col("_o_n") + F.col("_i_n") + 1).alias("order_no"),
@@ -238,13 +243,14 @@ def pr_curve(panel: DataFrame, group: list[str] | None = None, label: str = "lab
                       "average_precision")
 
 
-def quantile_edges(counts: DataFrame, group: list[str], probs: list[float]) -> DataFrame:
+def quantile_edges(counts: DataFrame, group: list[str], probs: list[float],
+                   bucket_col: str | None = None) -> DataFrame:
     """Attach exact quantiles ``q0..`` of the score to every distinct-score row.
 
     ``counts`` has (group, s, cnt).  Quantiles interpolate linearly between
     neighbouring order statistics, as the usual percentile definition does.
     """
-    run = running_counts(counts, group, ["cnt"], descending=False)
+    run = running_counts(counts, group, ["cnt"], descending=False, bucket_col=bucket_col)
     start = F.col("cnt_before")
     end = F.col("cnt_before") + F.col("cnt")
     n = F.col("cnt_total")
