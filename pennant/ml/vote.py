@@ -103,6 +103,15 @@ class VoteModel:
         return scored.select(*[F.col("_x_" + c).alias(c) if c in feats else F.col(c) for c in df.columns],
                              (prob / F.lit(total)).alias(out))
 
+    def model_probs(self, df: DataFrame) -> DataFrame:
+        """Add each model's class-1 probability as ``prob_<model>`` (for re-weighting the vote)."""
+        feats = self.cfg.features
+        x = prep.apply_standardizer(df.select(*df.columns, *[F.col(f).alias("_x_" + f) for f in feats]),
+                                    self.stats, feats)
+        scored = self.pipeline.transform(x)
+        return scored.select(*[F.col("_x_" + c).alias(c) if c in feats else F.col(c) for c in df.columns],
+                             *[vector_to_array(F.col("p_" + m))[1].alias("prob_" + m) for m in self.cfg.models()])
+
     def model(self, name: str):
         names = [m for m in ("lr", "rf", "gbt_a", "gbt_b") if m in self.cfg.models()]
         return self.pipeline.stages[1 + names.index(name)]

@@ -126,3 +126,334 @@ def ensemble_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     cfg = V.VoteConfig(weights={"rf": 1.0, "gbt_a": 1.0, "gbt_b": 1.0})
     model = V.fit_vote(training_table(spark, base_dir), cfg)
     return tree_importance(model, spark)
+
+
+# ---------------------------------------------------------------- sparse logistic family
+
+def sparse_split(spark: SparkSession, base_dir: str):
+    """Rows of the sparse model: fill-ruled candidates of labelled seasons, split before the last season."""
+    from pennant.config import CANDIDATE_FEATURES
+    train_t = training_table(spark, base_dir)
+    score_t = scoring_table(spark, base_dir)
+    rows = prep.fill_prev_with_season_means(prep.stack_sides(train_t, score_t))
+    rows = rows.where((F.col("side") == "train") & F.col("postseason").isNotNull())
+    rows = rows.select(*prep.KEY, F.col("postseason").cast("int").alias("postseason"),
+                       *prep.impute_rule_columns(rows))
+    rows = materialize(rows)
+    last = rows.agg(F.max("season")).collect()[0][0]
+    return rows.where(F.col("season") < last), rows.where(F.col("season") == last), CANDIDATE_FEATURES
+
+
+def sparse_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation-season probabilities of the sparse logistic model fitted on earlier seasons."""
+    from pennant.ml import sparse as SP
+    train, val, feats = sparse_split(spark, base_dir)
+    model = SP.fit_sparse_logistic(train, feats)
+    return model.score(val).select(*prep.KEY, "postseason", "prob")
+
+
+def shapley_importance(spark: SparkSession, base_dir: str, background: int = 100, explained: int = 500,
+                       permutations: int = 8, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Permutation Shapley values of the sparse model on sampled validation rows.
+
+    Background rows are a seeded sample of ``background`` training rows and
+    explained rows a seeded sample of at most ``explained`` validation rows;
+    both samples are bounded, so the pairing cost is bounded too.  The
+    per-feature mean absolute value table is written under ``out_dir``.
+    """
+    from pennant.ml import sparse as SP
+    train, val, feats = sparse_split(spark, base_dir)
+    model = SP.fit_sparse_logistic(train, feats)
+    bg = _seeded_sample(train, background, seed)
+    ex = _seeded_sample(val, explained, seed)
+    values = SP.shapley_values(model, bg, ex, prep.KEY, permutations, seed)
+    out_dir = out_dir or scratch_dir(spark, "shapley")
+    values = materialize(values)
+    values.groupBy("feature").agg(F.avg(F.abs("shap_value")).alias("mean_abs_shap")).write.mode(
+        "overwrite").parquet(f"{out_dir}/mean_abs_shap")
+    return values
+
+
+def _seeded_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """``n`` rows chosen by a seeded hash of the key (all rows when fewer): a top-n, not a scan cap."""
+    h = F.xxhash64(*[F.col(c) for c in prep.KEY], F.lit(seed))
+    return df.withColumn("_h", h).orderBy("_h", *prep.KEY).limit(n).drop("_h")
+
+
+def learning_curve(spark: SparkSession, base_dir: str, steps: int = 15, min_rows: int = 200) -> DataFrame:
+    """Refit the sparse model on growing ordered prefixes of its training rows."""
+    from pennant.ml import sparse as SP
+    from pennant.sources.pages import global_ordinal
+    train, val, feats = sparse_split(spark, base_dir)
+    ordered = materialize(global_ordinal(train, ["season", "team", "date", "league"], F.col("season"), "_ord"))
+    n = ordered.count()
+    out = []
+    for i in range(1, steps + 1):
+        f = 0.1 + 0.9 * (i - 1) / (steps - 1)
+        k = min(n, max(min_rows, int(n * f)))
+        part = ordered.where(F.col("_ord") <= k).drop("_ord")
+        model = SP.fit_sparse_logistic(part, feats)
+        tl = model.score(part).agg(SP.log_loss(None)).collect()[0][0]
+        vl = model.score(val).agg(SP.log_loss(None)).collect()[0][0]
+        out.append((i, k, tl, vl, vl - tl))
+    return spark.createDataFrame(out, "step int, train_rows bigint, train_logloss double, val_logloss double, "
+                                      "gap double")
+
+
+def boosting_loss_curve(spark: SparkSession, base_dir: str, cfg: V.VoteConfig | None = None) -> DataFrame:
+    """Training and validation log loss of one boosted model, round by round."""
+    cfg = cfg or V.VoteConfig()
+    table = training_table(spark, base_dir).where(F.col("postseason").isNotNull())
+    last = table.agg(F.max("season")).collect()[0][0]
+    one = V.VoteConfig(features=cfg.features, weights={"gbt_a": 1.0}, gbt_rounds=cfg.gbt_rounds,
+                       gbt_depth=cfg.gbt_depth, gbt_rate=cfg.gbt_rate, seed=cfg.seed)
+    train = table.where(F.col("season") < last)
+    model = V.fit_vote(train, one)
+    gbt = model.model("gbt_a")
+
+    def losses(df: DataFrame) -> list[float]:
+        x = prep.apply_standardizer(df, model.stats, one.features).withColumn(
+            "postseason", F.col("postseason").cast("double")).withColumn("booster_weight", F.lit(1.0))
+        x = model.pipeline.stages[0].transform(x)
+        # The boosted model's loss is twice the logistic log loss.
+        return [v / 2.0 for v in gbt.evaluateEachIteration(x)]
+
+    tr = losses(train)
+    va = losses(table.where(F.col("season") == last))
+    best = min(range(len(va)), key=lambda i: (va[i], i))
+    rows = [(i + 1, tr[i], va[i], va[i] - tr[i], i == best) for i in range(len(va))]
+    return spark.createDataFrame(rows, "round int, train_logloss double, val_logloss double, gap double, "
+                                       "is_best boolean")
+
+
+# ---------------------------------------------------------------- PCA, preseason, selection, comparison
+
+PCA_METRICS = ["team_avg", "team_era", "team_whip", "team_hr", "run_differential", "team_fpct"]
+
+
+def team_pca(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed team-seasons on the first two principal components of six strength metrics."""
+    from pyspark.ml.feature import PCA, VectorAssembler
+    from pennant.plans import season as PSE, standings as PS
+    feats = PSE.build_season_features(spark, base_dir)
+    lab = PS.labels(spark, base_dir).select("league", "season", "team", "final_rank")
+    rows = feats.join(lab, ["league", "season", "team"], "inner").na.drop(subset=PCA_METRICS)
+    rows = materialize(rows.select("league", "season", "team", "final_rank",
+                                   *[F.col(m).cast("double").alias(m) for m in PCA_METRICS]))
+    mom = rows.agg(*[F.avg(m).alias("m_" + m) for m in PCA_METRICS],
+                   *[F.stddev_pop(m).alias("s_" + m) for m in PCA_METRICS]).collect()[0]
+    z = rows.select("league", "season", "team", "final_rank", *[
+        ((F.col(m) - F.lit(mom["m_" + m])) / F.lit(mom["s_" + m] or 1.0)).alias(m) for m in PCA_METRICS])
+    vec = VectorAssembler(inputCols=PCA_METRICS, outputCol="_z").transform(z)
+    pc = PCA(k=2, inputCol="_z", outputCol="_pc").fit(vec).pc.toArray()
+    cols = []
+    for j in range(2):
+        load = list(pc[:, j])
+        big = max(range(len(load)), key=lambda i: abs(load[i]))
+        sign = 1.0 if load[big] >= 0 else -1.0
+        cols.append(sum(F.col(m) * F.lit(sign * load[i]) for i, m in enumerate(PCA_METRICS)).alias(f"pc{j + 1}"))
+    tier = F.when(F.col("final_rank") <= 3, "top").when(F.col("final_rank") <= 6, "middle").otherwise("bottom")
+    return z.select("league", "season", "team", *cols, tier.alias("tier"))
+
+
+def preseason_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Out-of-fold preseason probabilities from prior-season history alone."""
+    cfg = V.preseason_config()
+    table = training_table(spark, base_dir).where(F.col("postseason").isNotNull())
+    first = S.first_values(table, ["league", "season", "team"], cfg.features + ["postseason"])
+    rows = first.na.drop(subset=cfg.features)
+    rows = rows.withColumns({"date": F.col("first_date"), "games_played_ratio": F.lit(0.0)})
+    rows = materialize(rows)
+    seasons = V.labelled_seasons(rows)
+    _, oof = V.backtest(rows, seasons, cfg)
+    return oof.select("league", "season", "team", F.col("postseason").cast("int").alias("postseason"), "prob")
+
+
+def select_features(spark: SparkSession, base_dir: str, keep: int = 20, first_fold: int = FIRST_FOLD) -> DataFrame:
+    """Per fold, the most important candidates chosen on the fold's training rows, then revalidated."""
+    from concurrent.futures import ThreadPoolExecutor
+    from pennant.config import CANDIDATE_FEATURES
+    table = training_table(spark, base_dir)
+    folds = V.labelled_seasons(table, first_fold)
+
+    def one(season: int):
+        train = table.where(F.col("season") != season)
+        trees = V.VoteConfig(features=list(CANDIDATE_FEATURES), weights={"rf": 1.0, "gbt_a": 1.0, "gbt_b": 1.0})
+        imp = tree_importance(V.fit_vote(train, trees), spark).where(F.col("rank") <= keep).collect()
+        chosen = [r["feature"] for r in sorted(imp, key=lambda r: r["rank"])]
+        row, _ = V._fold(table, season, V.VoteConfig(features=chosen), False)
+        return [(season, r["feature"], r["rank"], row[2]) for r in imp]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = [r for part in pool.map(one, folds) for r in part]
+    return spark.createDataFrame(rows, "season int, feature string, rank int, test_auc double")
+
+
+COMPARE_CONFIGS = {
+    "baseline": {"lr": 0.25, "rf": 0.25, "gbt_a": 0.25, "gbt_b": 0.25},
+    "all36": {"lr": 0.25, "rf": 0.25, "gbt_a": 0.25, "gbt_b": 0.25},
+    "trees3": {"rf": 1 / 3, "gbt_a": 1 / 3, "gbt_b": 1 / 3},
+    "lr_rf": {"lr": 0.4, "rf": 0.6},
+    "lr_only": {"lr": 1.0},
+}
+
+
+def compare_configs(spark: SparkSession, base_dir: str, first_fold: int = FIRST_FOLD) -> DataFrame:
+    """Feature sets and model presets on the same season folds, against the baseline.
+
+    Presets that re-weight the same four models share one fit per fold; only
+    the 36-feature set needs fits of its own.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    from pennant.config import CANDIDATE_FEATURES
+    from pennant.operators import evaluation as EV
+    from pennant.operators import metrics as M
+    table = training_table(spark, base_dir)
+    folds = V.labelled_seasons(table, first_fold)
+
+    def combos(df: DataFrame, weights: dict) -> F.Column:
+        total = sum(weights.values())
+        return sum(F.lit(w) * F.col("prob_" + m) for m, w in weights.items()) / F.lit(total)
+
+    def one(season: int):
+        train = table.where(F.col("season") != season)
+        test = table.where((F.col("season") == season) & F.col("postseason").isNotNull())
+        fitted = {"20": V.fit_vote(train, V.VoteConfig()),
+                  "36": V.fit_vote(train, V.VoteConfig(features=list(CANDIDATE_FEATURES)))}
+        train_rows = V.weighted_rows(train).select(*table.columns)
+        out = []
+        for name, weights in COMPARE_CONFIGS.items():
+            model = fitted["36" if name == "all36" else "20"]
+            te = model.model_probs(test).withColumn("score", combos(test, weights))
+            tr = model.model_probs(train_rows).withColumn("score", combos(train_rows, weights))
+            te = te.withColumnRenamed("postseason", "label")
+            tr = tr.withColumnRenamed("postseason", "label")
+            auc = M.roc_auc(te, []).collect()[0]["auc"]
+            tr_auc = M.roc_auc(tr, []).collect()[0]["auc"]
+            brier = M.binary_metrics(te, []).collect()[0]["brier"]
+            hits = EV.checkpoint_hits(te, [1.01]).agg(F.avg("hits")).collect()[0][0]
+            gap = None if auc is None or tr_auc is None else tr_auc - auc
+            out.append((name, season, auc, brier, gap, hits))
+        return out
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = [r for part in pool.map(one, folds) for r in part]
+    per = spark.createDataFrame(rows, "config string, season int, test_auc double, brier double, gap double, "
+                                      "hits double")
+    agg = per.groupBy("config").agg(F.avg("test_auc").alias("mean_test_auc"), F.avg("brier").alias("mean_brier"),
+                                    F.avg("gap").alias("mean_gap"), F.avg("hits").alias("mean_hits"))
+    # One row per config: a small table, so a window over all of it is cheap.
+    everything = Window.partitionBy()
+    out = agg.withColumns({
+        "_ba": F.max(F.when(F.col("config") == "baseline", F.col("mean_test_auc"))).over(everything),
+        "_bb": F.max(F.when(F.col("config") == "baseline", F.col("mean_brier"))).over(everything),
+    })
+    return out.select("config", "mean_test_auc", "mean_brier", "mean_gap", "mean_hits",
+                      (F.col("mean_test_auc") - F.col("_ba")).alias("delta_auc"),
+                      (F.col("mean_brier") - F.col("_bb")).alias("delta_brier"),
+                      (F.col("mean_gap") < 0.10).alias("gap_ok"))
+
+
+SEARCH_SPACE = [
+    ("ridge_logistic", {"reg": 0.01}),
+    ("ridge_logistic", {"reg": 0.1}),
+    ("sparse_logistic", {"keep_share": 0.8743, "c": 1330.43}),
+    ("sparse_logistic", {"keep_share": 0.5, "c": 10.0}),
+    ("random_forest", {"trees": 100, "depth": 4}),
+    ("boosted_trees", {"rounds": 30, "depth": 2}),
+]
+
+
+def model_search(spark: SparkSession, base_dir: str, splits: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Score a bounded candidate list by AUC over expanding season splits and keep the winner.
+
+    Each split validates on one of the last ``splits`` labelled seasons and
+    trains on the seasons before it.  Returns the leaderboard; the winner is
+    refitted on all training rows and saved under ``out_dir``.
+    """
+    import json
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pennant.ml import sparse as SP
+    from pennant.operators import metrics as M
+    train_all, val, feats = sparse_split(spark, base_dir)
+    rows = materialize(train_all.unionByName(val))
+    seasons = V.labelled_seasons(rows)
+    folds = seasons[-splits:] if len(seasons) > splits else seasons[1:]
+
+    def fit(kind, params, df):
+        if kind == "sparse_logistic":
+            return SP.fit_sparse_logistic(df, feats, params["keep_share"], params["c"])
+        asm = VectorAssembler(inputCols=feats, outputCol="_raw")
+        scale = StandardScaler(inputCol="_raw", outputCol="_v", withMean=True, withStd=True)
+        common = dict(featuresCol="_v", labelCol="postseason", probabilityCol="_p", rawPredictionCol="_rp",
+                      predictionCol="_pred")
+        if kind == "ridge_logistic":
+            est = LogisticRegression(regParam=params["reg"], elasticNetParam=0.0, **common)
+        elif kind == "random_forest":
+            est = RandomForestClassifier(numTrees=params["trees"], maxDepth=params["depth"], seed=42, **common)
+        else:
+            g = GBTClassifier(maxIter=params["rounds"], maxDepth=params["depth"], seed=42, featuresCol="_v",
+                              labelCol="postseason", predictionCol="_pred")
+            est = g.setProbabilityCol("_p").setRawPredictionCol("_rp")
+        return Pipeline(stages=[asm, scale, est]).fit(df.withColumn("postseason", F.col("postseason").cast("double")))
+
+    def score(model, df):
+        if isinstance(model, SP.SparseLogistic):
+            return model.score(df)
+        from pyspark.ml.functions import vector_to_array
+        return model.transform(df).withColumn("prob", vector_to_array(F.col("_p"))[1])
+
+    board = []
+    for i, (kind, params) in enumerate(SEARCH_SPACE):
+        aucs = []
+        for s in folds:
+            m = fit(kind, params, rows.where(F.col("season") < s))
+            te = score(m, rows.where(F.col("season") == s)).select(
+                F.col("postseason").alias("label"), F.col("prob").alias("score"))
+            aucs.append(M.roc_auc(te, []).collect()[0]["auc"])
+        good = [a for a in aucs if a is not None]
+        board.append((i + 1, kind, json.dumps(params, sort_keys=True), len(folds),
+                      sum(good) / len(good) if good else None))
+    df = spark.createDataFrame(board, "candidate int, model string, params string, folds int, mean_auc double")
+    w = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("candidate"))
+    # One row per candidate: a small, bounded table.
+    df = df.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("winner", F.col("rank") == 1)
+    best = min(board, key=lambda r: (-(r[4] if r[4] is not None else -1), r[0]))
+    winner = fit(best[1], json.loads(best[2]), rows)
+    out_dir = out_dir or scratch_dir(spark, "model-search")
+    if not isinstance(winner, SP.SparseLogistic):
+        winner.write().overwrite().save(f"{out_dir}/winner")
+    return df
+
+
+def publish_forecast(spark: SparkSession, base_dir: str, version: str = "1", out_dir: str | None = None) -> DataFrame:
+    """Publish series, rank, importance and latest tables, then the manifest; returns the manifest.
+
+    The manifest is written last, so a reader never takes a partial publish
+    for a complete one.
+    """
+    from pennant.plans import pages as PG
+    from pennant.operators import evaluation as EV
+    out_dir = out_dir or scratch_dir(spark, "publish")
+    series, model = forecast(training_table(spark, base_dir), scoring_table(spark, base_dir),
+                             model_dir=f"{out_dir}/model")
+    series = materialize(series)
+    series.write.mode("overwrite").partitionBy("season").parquet(f"{out_dir}/series")
+    EV.latest_row_per_team(series).write.mode("overwrite").parquet(f"{out_dir}/rank")
+    tree_importance(model, spark).write.mode("overwrite").parquet(f"{out_dir}/importance")
+    last_day = series.groupBy("league", "season").agg(F.max("date").alias("date"))
+    series.join(last_day, ["league", "season", "date"], "left_semi").write.mode("overwrite").parquet(
+        f"{out_dir}/latest")
+    # The manifest is metadata: one digest per raw table and two summary numbers.
+    digests = {r["table_name"]: str(r["digest"]) for r in PG.dataset_fingerprint(spark, base_dir).collect()}
+    summary = series.agg(F.max("date").alias("as_of_date"), F.count(F.lit(1)).alias("series_rows")).collect()[0]
+    import datetime as _dt
+    manifest = spark.createDataFrame(
+        [(version, _dt.datetime.now(_dt.timezone.utc), summary["as_of_date"], QUALIFYING_SLOTS,
+          list(model.cfg.features), digests, summary["series_rows"])],
+        "version string, created_at timestamp, as_of_date date, top_k int, features array<string>, "
+        "input_digests map<string,string>, series_rows bigint")
+    manifest.write.mode("overwrite").json(f"{out_dir}/manifest")
+    return manifest
