@@ -133,10 +133,9 @@ def ensemble_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 def sparse_split(spark: SparkSession, base_dir: str):
     """Rows of the sparse model: fill-ruled candidates of labelled seasons, split before the last season."""
     from pennant.config import CANDIDATE_FEATURES
-    train_t = training_table(spark, base_dir)
-    score_t = scoring_table(spark, base_dir)
-    rows = prep.fill_prev_with_season_means(prep.stack_sides(train_t, score_t))
-    rows = rows.where((F.col("side") == "train") & F.col("postseason").isNotNull())
+    # Training rows fill from their own seasons' means, so the scoring side is not needed here.
+    rows = prep.fill_prev_with_season_means(training_table(spark, base_dir).withColumn("side", F.lit("train")))
+    rows = rows.where(F.col("postseason").isNotNull())
     rows = rows.select(*prep.KEY, F.col("postseason").cast("int").alias("postseason"),
                        *prep.impute_rule_columns(rows))
     rows = materialize(rows)
@@ -153,7 +152,7 @@ def sparse_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shapley_importance(spark: SparkSession, base_dir: str, background: int = 100, explained: int = 500,
-                       permutations: int = 8, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+                       permutations: int = 4, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Permutation Shapley values of the sparse model on sampled validation rows.
 
     Background rows are a seeded sample of ``background`` training rows and
