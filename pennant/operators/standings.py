@@ -32,15 +32,19 @@ def quarantine_daily(raw: DataFrame) -> DataFrame:
     return raw.where(C.to_date_lenient("posted").isNull())
 
 
-def newest_delivery(dated: DataFrame, key: list[str], order_col: str = "fetched_at") -> DataFrame:
-    """Keep the row with the latest ``order_col`` per ``key``.
-
-    Written as a window over the key so that it reuses the shuffle by team
-    that the lookback features need anyway.  Exact repeats share their
-    timestamp and collapse to one row.
+def newest_delivery(dated: DataFrame, group: list[str], day: str = "date",
+                    order_col: str = "fetched_at") -> DataFrame:
+    """Keep the row with the latest ``order_col`` per (``group``, ``day``).
+
+    The window is partitioned by ``group`` alone (the team-season) and keeps
+    the last delivery of each day, so this step shares its shuffle with the
+    team-season lookback windows that follow: the raw table is shuffled once
+    by team.  Exact repeats share their timestamp and collapse to one row.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
-    return dated.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    w = Window.partitionBy(*group).orderBy(F.col(day), F.col(order_col))
+    nxt = F.lead(F.col(day)).over(w)
+    return dated.withColumn("_next", nxt).where(
+        F.col("_next").isNull() | (F.col("_next") != F.col(day))).drop("_next")
 
 
 def decode_daily(dated: DataFrame, season_games: int = SEASON_GAMES) -> DataFrame:
@@ -90,7 +94,7 @@ def clean_daily_standings(raw: DataFrame, season_games: int = SEASON_GAMES) -> D
     date are left out (see :func:`quarantine_daily`).
     """
     dated = with_posted_date(raw).where(F.col("date").isNotNull())
-    newest = newest_delivery(dated, ["league", "season", "team", "date"])
+    newest = newest_delivery(dated, ["league", "season", "team"])
     return decode_daily(newest, season_games)
 
 
@@ -112,8 +116,9 @@ def clean_final_standings(raw_final: DataFrame, slots: int = QUALIFYING_SLOTS) -
 
 
 def running_seasons(daily: DataFrame, labels: DataFrame) -> DataFrame:
-    """(league, season) pairs after each league's last labelled season.
+    """(league, season) pairs of ``daily`` after each league's last labelled season.
 
+    ``daily`` may be raw or cleaned standings; only its key columns are read.
     Leagues with no label at all count every season as running.
     """
     last = labels.groupBy("league").agg(F.max("season").alias("_last"))

@@ -87,9 +87,10 @@ def running_daily_outlook(spark: SparkSession, base_dir: str, slots: int = QUALI
     One row per team-day of each running league-season with its features,
     ``prob_norm`` and ``pred_rank``.
     """
-    clean = clean_daily(spark, base_dir)
-    running = ST.running_seasons(clean, labels(spark, base_dir))
-    rows = clean.join(running, ["league", "season"], "left_semi")
+    raw = read_raw(spark, base_dir, "standings_daily")
+    running = ST.running_seasons(raw, labels(spark, base_dir))
+    # Keep only running league-seasons before any cleaning work; features never cross seasons.
+    rows = ST.clean_daily_standings(raw.join(running, ["league", "season"], "left_semi"))
     panel = S.with_standing_score(D.daily_panel(rows, slots))
     return S.forecast_rank(S.normalize_slots(panel, "standing_score", slots))
 

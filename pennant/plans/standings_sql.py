@@ -116,13 +116,14 @@ SELECT league, season, date, team, win_rate_delta_30d, rank_delta_30d, recent20_
 FROM features
 """
 
-# The standing score (terms and total clipped to [0, 1]).
-SCORE_CTE = CLEAN_DAILY_CTE + r""",
+# The standing score (terms and total clipped to [0, 1]) over a relation of cleaned rows.
+def _score_ctes(source: str) -> str:
+    return r""",
 gb AS (
   SELECT *, max(games_behind) OVER (PARTITION BY league, season, date) AS max_gb,
     CASE WHEN coalesce(win_rate, 0.0) < 0 THEN 0.0 WHEN coalesce(win_rate, 0.0) > 1 THEN 1.0
          ELSE coalesce(win_rate, 0.0) END AS tb
-  FROM clean),
+  FROM """ + source + r"""),
 terms AS (
   SELECT *,
     CASE WHEN rank IS NULL THEN 0.0
@@ -141,12 +142,17 @@ scored AS (
       + 0.10::DOUBLE * (CASE WHEN coalesce(r10, tb) < 0 THEN 0.0 WHEN coalesce(r10, tb) > 1 THEN 1.0
                              ELSE coalesce(r10, tb) END) AS total
   FROM terms),
-score AS (
-  SELECT league, season, date, team, games, games_played_ratio, rank, win_rate,
-    CASE WHEN total < 0 THEN 0.0 WHEN total > 1 THEN 1.0 ELSE total END AS standing_score
+with_score AS (
+  SELECT *, CASE WHEN total < 0 THEN 0.0 WHEN total > 1 THEN 1.0 ELSE total END AS standing_score
   FROM scored)
 """
 
+
+SCORE_CTE = CLEAN_DAILY_CTE + _score_ctes("clean") + r""",
+score AS (
+  SELECT league, season, date, team, games, games_played_ratio, rank, win_rate, standing_score FROM with_score)
+"""
+
 STANDING_SCORE_SQL = "WITH " + SCORE_CTE + "SELECT * FROM score"
 
 STANDINGS_LOGIT_SQL = "WITH " + CLEAN_DAILY_CTE + r""",
@@ -234,3 +240,36 @@ SELECT league, season, team, milestone, date, games, rank, win_rate
 FROM g JOIN m ON g.games >= least(m.milestone, g.maxg)
 QUALIFY row_number() OVER (PARTITION BY league, season, team, milestone ORDER BY date) = 1
 """
+
+# The standings outlook of the running seasons on their latest day.
+OUTLOOK_SQL = "WITH " + DAILY_FEATURES_CTE.replace("FROM standings_daily)", """FROM standings_daily
+  WHERE (league, season) IN (
+    SELECT d.league, d.season FROM (SELECT DISTINCT league, season FROM standings_daily) d
+    LEFT JOIN (SELECT league, max(season) AS last FROM standings_final GROUP BY league) l ON l.league = d.league
+    WHERE l.last IS NULL OR d.season > l.last))""", 1) + _score_ctes("features") + r""",
+normed AS (
+  SELECT *, CASE WHEN sum(standing_score) OVER (PARTITION BY league, season, date) <> 0
+    THEN 5 * standing_score / sum(standing_score) OVER (PARTITION BY league, season, date) END AS raw_norm
+  FROM with_score),
+daily AS (
+  SELECT *, CASE WHEN raw_norm > 1 THEN 1.0 ELSE raw_norm END AS prob_norm FROM normed),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY league, season, date ORDER BY prob_norm DESC NULLS LAST, team)
+    AS pred_rank FROM daily),
+latest AS (
+  SELECT league, season, team, max(date) AS date,
+    arg_max(rank, date) FILTER (WHERE rank IS NOT NULL) AS rank,
+    arg_max(win_rate, date) FILTER (WHERE win_rate IS NOT NULL) AS win_rate,
+    arg_max(recent20_win_rate, date) FILTER (WHERE recent20_win_rate IS NOT NULL) AS recent20_win_rate,
+    arg_max(games_behind_5th, date) FILTER (WHERE games_behind_5th IS NOT NULL) AS games_behind_5th,
+    arg_max(wins_to_5th, date) FILTER (WHERE wins_to_5th IS NOT NULL) AS wins_to_5th,
+    arg_max(standing_score, date) FILTER (WHERE standing_score IS NOT NULL) AS standing_score,
+    arg_max(prob_norm, date) FILTER (WHERE prob_norm IS NOT NULL) AS prob_norm,
+    arg_max(pred_rank, date) FILTER (WHERE pred_rank IS NOT NULL) AS pred_rank
+  FROM ranked GROUP BY league, season, team)
+SELECT league, season, team, date, rank, win_rate, recent20_win_rate, games_behind_5th, wins_to_5th,
+  standing_score, prob_norm, pred_rank, round_even(prob_norm * 100, 1) AS prob_pct,
+  CASE WHEN row_number() OVER (PARTITION BY league, season ORDER BY prob_norm DESC NULLS LAST, team) <= 5
+       THEN 1 ELSE 0 END AS pick
+FROM latest
+"""

@@ -13,6 +13,7 @@ CASES = [
     (standings.build_daily_features, Q.DAILY_FEATURES_SQL, ["league", "season", "date", "team"]),
     (standings.standing_score, Q.STANDING_SCORE_SQL, ["league", "season", "date", "team"]),
     (standings.standings_logit_score, Q.STANDINGS_LOGIT_SQL, ["league", "season", "date", "team"]),
+    (standings.standings_outlook, Q.OUTLOOK_SQL, ["league", "season", "team"]),
     (evaluation.binary_metrics, Q.BINARY_METRICS_SQL, ["season"]),
     (evaluation.roc_auc, Q.ROC_AUC_SQL, ["season"]),
     (evaluation.topk_overlap, Q.TOPK_OVERLAP_SQL, ["league", "season"]),
