@@ -16,6 +16,8 @@ from pennant.config import CANDIDATE_FEATURES, HISTORY_KEYS, TEAM_SEASON
 from pennant.operators import daily as D
 from pennant.plans import season as PSE
 from pennant.plans import standings as PS
+from pennant.session import scratch_dir
+from pennant.sources.sinks import write_and_read
 
 MODEL_KEY = ["league", "season", "date", "team"]
 TRAINING_COLUMNS = MODEL_KEY + CANDIDATE_FEATURES + ["postseason"]
@@ -67,3 +69,13 @@ def stack_model_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     score = build_scoring_table(spark, base_dir).withColumn("source", F.lit("score"))
     out = train.unionByName(score, allowMissingColumns=True)
     return out.select("source", *TRAINING_COLUMNS)
+
+
+def store_training_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The training table written by season."""
+    return write_and_read(build_training_table(spark, base_dir), out_dir or scratch_dir(spark, "training-table"))
+
+
+def store_scoring_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The scoring table written by season."""
+    return write_and_read(build_scoring_table(spark, base_dir), out_dir or scratch_dir(spark, "scoring-table"))

@@ -59,10 +59,10 @@ def backtest_leave_season_out(spark: SparkSession, base_dir: str, cfg: V.VoteCon
     table = training_table(spark, base_dir)
     folds = V.labelled_seasons(table, first_fold)
     metrics, oof = V.backtest(table, folds, cfg)
-    if out_dir:
-        oof.write.mode("overwrite").parquet(f"{out_dir}/oof_scores")
-        metrics.write.mode("overwrite").parquet(f"{out_dir}/fold_metrics")
-    return metrics.select(*V.FOLD_COLUMNS)
+    out_dir = out_dir or scratch_dir(spark, "backtest")
+    oof.write.mode("overwrite").partitionBy("season").parquet(f"{out_dir}/oof_scores")
+    metrics.write.mode("overwrite").parquet(f"{out_dir}/fold_metrics")
+    return spark.read.parquet(f"{out_dir}/fold_metrics").select(*V.FOLD_COLUMNS)
 
 
 def walk_forward(spark: SparkSession, base_dir: str, cfg: V.VoteConfig | None = None) -> DataFrame:

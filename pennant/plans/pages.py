@@ -9,6 +9,8 @@ from pennant.config import POWER_EVENT_TYPES
 from pennant.operators import sets as SETS
 from pennant.sources import pages as PG
 from pennant.sources import roster as RO
+from pennant.session import scratch_dir
+from pennant.sources.sinks import write_and_read
 from pennant.sources.tables import RAW_TABLES, read_raw
 
 
@@ -51,6 +53,11 @@ def scan_roster_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return RO.scan_roster_files(read_raw(spark, base_dir, "roster_files"))
 
 
+def store_roster_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Movement events written by season."""
+    return write_and_read(scan_roster_files(spark, base_dir), out_dir or scratch_dir(spark, "roster-events"))
+
+
 def movement_summary(events: DataFrame, top: int = 10) -> DataFrame:
     """Most frequent event types, total, signing and trade count and latest date per league-season."""
     ev = events.withColumn("event_type", F.coalesce(F.col("event_type"), F.lit("-")))

@@ -10,6 +10,8 @@ from pennant.functions import cleaning as C
 from pennant.operators import season as SE
 from pennant.operators import stats as STT
 from pennant.plans import standings as PS
+from pennant.session import scratch_dir
+from pennant.sources.sinks import write_and_read
 from pennant.sources.tables import read_raw
 
 
@@ -111,3 +113,31 @@ def prior_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                      *[F.col(c).alias("prev_" + c) for c in SE.TOP_CONTRIBUTOR_COLUMNS])
     out = spine.join(lab, TEAM_SEASON, "left").join(exp, TEAM_SEASON, "left").join(top, TEAM_SEASON, "left")
     return out.select(*TEAM_SEASON, *PRIOR_PROFILE_COLUMNS)
+
+
+# Jobs that store their table by season and return the stored table.
+
+def store_player_batting(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned batting lines written by season."""
+    return write_and_read(ingest_player_batting(spark, base_dir), out_dir or scratch_dir(spark, "player-batting"))
+
+
+def store_player_pitching(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned pitching lines written by season."""
+    return write_and_read(ingest_player_pitching(spark, base_dir), out_dir or scratch_dir(spark, "player-pitching"))
+
+
+def store_team_stats(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Team statistics written by season."""
+    return write_and_read(ingest_team_stats(spark, base_dir), out_dir or scratch_dir(spark, "team-stats"))
+
+
+def store_season_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Season features written by season."""
+    return write_and_read(build_season_features(spark, base_dir), out_dir or scratch_dir(spark, "season-features"))
+
+
+def store_history_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History features written under the season they feed."""
+    return write_and_read(build_history_features(spark, base_dir),
+                          out_dir or scratch_dir(spark, "history-features"))

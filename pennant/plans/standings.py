@@ -14,6 +14,8 @@ from pennant.config import QUALIFYING_SLOTS, TEAM_SEASON
 from pennant.operators import daily as D
 from pennant.operators import scores as S
 from pennant.operators import standings as ST
+from pennant.session import scratch_dir
+from pennant.sources.sinks import write_and_read
 from pennant.sources.tables import read_raw
 
 SCORE_COLUMNS = ["league", "season", "date", "team", "games", "games_played_ratio", "rank",
@@ -44,19 +46,27 @@ def daily_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.with_standing_score(D.daily_panel(clean_daily(spark, base_dir)))
 
 
-def ingest_daily_standings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned daily standings, one row per (league, season, date, team)."""
-    return clean_daily(spark, base_dir).select(*ST.DAILY_COLUMNS)
+def ingest_daily_standings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned daily standings, one row per (league, season, date, team), written by season.
+
+    Rows with an unreadable posted date are written to ``quarantine`` beside
+    the cleaned table.  Returns the stored cleaned table.
+    """
+    out_dir = out_dir or scratch_dir(spark, "daily-standings")
+    daily_quarantine(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return write_and_read(clean_daily(spark, base_dir).select(*ST.DAILY_COLUMNS), f"{out_dir}/clean")
 
 
-def ingest_final_standings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Qualification labels, one row per (league, season, team)."""
-    return labels(spark, base_dir)
+def ingest_final_standings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Qualification labels, one row per (league, season, team), written by season."""
+    out_dir = out_dir or scratch_dir(spark, "labels")
+    return write_and_read(labels(spark, base_dir), out_dir)
 
 
-def build_daily_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Point-in-time lookback and cutline features of every cleaned standings row."""
-    return D.build_daily_features(clean_daily(spark, base_dir))
+def build_daily_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Point-in-time lookback and cutline features of every cleaned standings row, written by season."""
+    out_dir = out_dir or scratch_dir(spark, "daily-features")
+    return write_and_read(D.build_daily_features(clean_daily(spark, base_dir)), out_dir)
 
 
 def standing_score(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -88,3 +88,10 @@ def upsert_table(spark: SparkSession, store_path: str, delivery: DataFrame, key:
     merged = materialize(upsert(store, delivery, key, digits))
     merged.write.mode("overwrite").parquet(store_path)
     return spark.read.parquet(store_path)
+
+
+def write_and_read(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("season",)) -> DataFrame:
+    """Write ``df`` as a season-partitioned table and return the stored table, columns in ``df``'s order."""
+    cols = df.columns
+    write_by_season(df, path, partition_cols)
+    return df.sparkSession.read.parquet(path).select(*cols)
