@@ -13,7 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -151,9 +151,13 @@ def fit_vote(train: DataFrame, cfg: VoteConfig | None = None) -> VoteModel:
     try:
         n = x.count()
         est = _estimators(cfg, float(n))
-        stages = [VectorAssembler(inputCols=cfg.features, outputCol="features", handleInvalid="keep")]
-        stages += [est[m] for m in ("lr", "rf", "gbt_a", "gbt_b") if m in est]
-        pipe = Pipeline(stages=stages).fit(x)
+        assembler = VectorAssembler(inputCols=cfg.features, outputCol="features", handleInvalid="keep")
+        assembled = assembler.transform(x)
+        names = [m for m in ("lr", "rf", "gbt_a", "gbt_b") if m in est]
+        # The models are independent, so their fits run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            fitted = list(pool.map(lambda m: est[m].fit(assembled), names))
+        pipe = PipelineModel(stages=[assembler, *fitted])
     finally:
         x.unpersist()
     return VoteModel(stats, pipe, cfg)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pennant.config import CANDIDATE_FEATURES, HISTORY_KEYS, TEAM_SEASON
 from pennant.operators import daily as D
 from pennant.plans import season as PSE
+from pennant.operators import standings as ST
 from pennant.plans import standings as PS
+from pennant.sources.tables import read_raw
 from pennant.session import scratch_dir
 from pennant.sources.sinks import write_and_read
 
@@ -33,16 +35,32 @@ def _assemble(rows: DataFrame, history: DataFrame) -> DataFrame:
     return out.withColumns({"dyn_" + k: fade * F.col("avg3yr_" + k) for k in HISTORY_KEYS})
 
 
-def _eligible(spark: SparkSession, base_dir: str, labelled: bool):
-    clean = PS.clean_daily(spark, base_dir)
+def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training and scoring rows in one pass, flagged by ``_labelled``.
+
+    Rows are cleaned standings of league-seasons whose league has season
+    features in the season before (pruned from the raw rows before any
+    cleaning work), with daily features, ``prev_`` and ``dyn_`` features and
+    the team's label where the league-season has labels.
+    """
     lab = PS.labels(spark, base_dir)
-    lab_pairs = lab.select("league", "season").distinct()
+    lab_pairs = lab.select("league", "season").distinct().withColumn("_labelled", F.lit(True))
     feats = PSE.build_season_features(spark, base_dir)
     prior_pairs = feats.select("league", (F.col("season") + 1).alias("season")).distinct()
-    rows = clean.join(prior_pairs, ["league", "season"], "left_semi")
-    rows = rows.join(lab_pairs, ["league", "season"], "left_semi" if labelled else "left_anti")
-    history = PSE.SE.history_features(feats)
-    return rows, history, lab
+    raw = read_raw(spark, base_dir, "standings_daily").join(prior_pairs, ["league", "season"], "left_semi")
+    rows = ST.clean_daily_standings(raw)
+    out = _assemble(rows, PSE.SE.history_features(feats))
+    out = out.join(lab_pairs, ["league", "season"], "left").join(
+        lab.select(*TEAM_SEASON, "postseason"), TEAM_SEASON, "left")
+    return out.withColumn("_labelled", F.coalesce(F.col("_labelled"), F.lit(False)))
+
+
+def training_part(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_labelled")).select(*TRAINING_COLUMNS)
+
+
+def scoring_part(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_labelled")).select(*SCORING_COLUMNS)
 
 
 def build_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,23 +70,20 @@ def build_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
     the season before, are skipped.  ``postseason`` is NULL for a team
     without a label row.
     """
-    rows, history, lab = _eligible(spark, base_dir, labelled=True)
-    out = _assemble(rows, history).join(lab.select(*TEAM_SEASON, "postseason"), TEAM_SEASON, "left")
-    return out.select(*TRAINING_COLUMNS)
+    return training_part(model_rows(spark, base_dir))
 
 
 def build_scoring_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unlabelled daily rows of running seasons with the same 36 candidate features."""
-    rows, history, _ = _eligible(spark, base_dir, labelled=False)
-    return _assemble(rows, history).select(*SCORING_COLUMNS)
+    return scoring_part(model_rows(spark, base_dir))
 
 
 def stack_model_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Training and scoring tables stacked by column name, tagged by source."""
-    train = build_training_table(spark, base_dir).withColumn("source", F.lit("train"))
-    score = build_scoring_table(spark, base_dir).withColumn("source", F.lit("score"))
-    out = train.unionByName(score, allowMissingColumns=True)
-    return out.select("source", *TRAINING_COLUMNS)
+    """Training and scoring tables stacked by column name, tagged by source (one pass, no union)."""
+    rows = model_rows(spark, base_dir)
+    source = F.when(F.col("_labelled"), F.lit("train")).otherwise(F.lit("score")).alias("source")
+    post = F.when(F.col("_labelled"), F.col("postseason")).alias("postseason")
+    return rows.select(source, *[post if c == "postseason" else F.col(c) for c in TRAINING_COLUMNS])
 
 
 def store_training_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,24 +15,34 @@ from pennant.session import materialize, scratch_dir
 FIRST_FOLD = 2018
 
 
-def training_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The training table, computed once and cut from its lineage for repeated fits."""
-    return materialize(MT.build_training_table(spark, base_dir))
+def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training and scoring rows computed once and cut from their lineage for repeated fits."""
+    return materialize(MT.model_rows(spark, base_dir))
 
 
-def scoring_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return materialize(MT.build_scoring_table(spark, base_dir))
+def training_table(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """The training table; pass ``rows`` from :func:`model_rows` to share one computation."""
+    return MT.training_part(rows if rows is not None else model_rows(spark, base_dir))
+
+
+def scoring_table(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """The scoring table; pass ``rows`` from :func:`model_rows` to share one computation."""
+    return MT.scoring_part(rows if rows is not None else model_rows(spark, base_dir))
+
+
+def both_tables(spark: SparkSession, base_dir: str):
+    rows = model_rows(spark, base_dir)
+    return training_table(spark, base_dir, rows), scoring_table(spark, base_dir, rows)
 
 
 def sample_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recency, stage, class-balance and positive-class weights of every labelled training row."""
-    return prep.sample_weights(MT.build_training_table(spark, base_dir))
+    return prep.sample_weights(training_table(spark, base_dir))
 
 
 def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 final features filled and z-scored with training statistics, for both tables."""
-    train = training_table(spark, base_dir)
-    score = scoring_table(spark, base_dir)
+    train, score = both_tables(spark, base_dir)
     feats = [f for f in FINAL_FEATURES if f in train.columns and f in score.columns]
     stats = [r.asDict() for r in prep.fit_standardizer(train, feats).collect()]
     both = prep.stack_sides(train, score)
@@ -42,12 +52,12 @@ def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impute_group_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """prev_ features filled with season means of the training rows."""
-    return prep.impute_group_mean(training_table(spark, base_dir), scoring_table(spark, base_dir))
+    return prep.impute_group_mean(*both_tables(spark, base_dir))
 
 
 def impute_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 36 candidate features with no NULL left."""
-    return prep.impute_rules(training_table(spark, base_dir), scoring_table(spark, base_dir))
+    return prep.impute_rules(*both_tables(spark, base_dir))
 
 
 def backtest_leave_season_out(spark: SparkSession, base_dir: str, cfg: V.VoteConfig | None = None,
@@ -93,8 +103,8 @@ def forecast(train: DataFrame, score: DataFrame, cfg: V.VoteConfig | None = None
 
 def forecast_running_season(spark: SparkSession, base_dir: str, cfg: V.VoteConfig | None = None) -> DataFrame:
     """Daily forecast of every running season, normalised to five slots and ranked."""
-    out, _ = forecast(training_table(spark, base_dir), scoring_table(spark, base_dir), cfg,
-                      model_dir=scratch_dir(spark, "forecast-model"))
+    train, score = both_tables(spark, base_dir)
+    out, _ = forecast(train, score, cfg, model_dir=scratch_dir(spark, "forecast-model"))
     return out
 
 
@@ -436,8 +446,8 @@ def publish_forecast(spark: SparkSession, base_dir: str, version: str = "1", out
     from pennant.plans import pages as PG
     from pennant.operators import evaluation as EV
     out_dir = out_dir or scratch_dir(spark, "publish")
-    series, model = forecast(training_table(spark, base_dir), scoring_table(spark, base_dir),
-                             model_dir=f"{out_dir}/model")
+    train, score = both_tables(spark, base_dir)
+    series, model = forecast(train, score, model_dir=f"{out_dir}/model")
     series = materialize(series)
     series.write.mode("overwrite").partitionBy("season").parquet(f"{out_dir}/series")
     EV.latest_row_per_team(series).write.mode("overwrite").parquet(f"{out_dir}/rank")

@@ -17,7 +17,9 @@ def write_by_season(df: DataFrame, path: str, partition_cols: tuple[str, ...] =
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions present."""
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    # Rebalance on the partition columns: few files per partition, and adaptive
+    # execution splits a partition that holds far more rows than the others.
+    df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -15,6 +15,7 @@ def body(lines, enc):
 
 
 def test_encodings_and_precedence(spark):
+    # Made-up movement files: invented names and teams in three encodings.
     rows = [
         (1, "A01/2030/player_movement.csv", body(["2030-01-02,트레이드,팀가,김철수(투수),"], "utf-8")),
         (2, "raw/A01/2030/player_trade.csv", bytearray(b"\xef\xbb\xbf") + body(
