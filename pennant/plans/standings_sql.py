@@ -273,3 +273,110 @@ SELECT league, season, team, date, rank, win_rate, recent20_win_rate, games_behi
        THEN 1 ELSE 0 END AS pick
 FROM latest
 """
+
+SNAPSHOT_ASOF_SQL = "WITH " + CLEAN_DAILY_CTE + r""",
+dates AS (
+  SELECT league, season, max(date) AS overall,
+    max(date) FILTER (WHERE month(date) = 4 AND year(date) = season) AS april_within,
+    max(date) FILTER (WHERE date <= make_date(season, 4, 30)) AS april_cutoff
+  FROM clean GROUP BY league, season),
+modes AS (
+  SELECT league, season, 'overall' AS mode, overall AS date FROM dates
+  UNION ALL SELECT league, season, 'april_within', april_within FROM dates WHERE april_within IS NOT NULL
+  UNION ALL SELECT league, season, 'april_cutoff', april_cutoff FROM dates WHERE april_cutoff IS NOT NULL)
+SELECT m.mode, c.league, c.season, c.date, c.team, c.rank, c.games, c.wins, c.losses, c.draws, c.win_rate
+FROM clean c JOIN modes m ON m.league = c.league AND m.season = c.season AND m.date = c.date
+"""
+
+ERROR_ANALYSIS_SQL = "WITH " + PANEL_CTE + r""",
+last AS (
+  SELECT * FROM panel QUALIFY row_number() OVER (PARTITION BY league, season, team ORDER BY date DESC) = 1),
+ranked AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY league, season ORDER BY score DESC NULLS LAST, team) <= 5
+                 THEN 1 ELSE 0 END AS predicted
+  FROM last)
+SELECT league, season, team, date, score, label, predicted,
+  CASE WHEN predicted = 1 AND label = 1 THEN 'TP' WHEN predicted = 1 THEN 'FP' WHEN label = 1 THEN 'FN'
+       ELSE 'TN' END AS outcome
+FROM ranked
+"""
+
+RANK_PIVOT_SQL = "WITH labels AS (" + FINAL_STANDINGS_SQL + ")\nSELECT league, team, " + ", ".join(
+    f"min(final_rank) FILTER (WHERE season = {s}) AS r{s}" for s in range(2016, 2031)) + """
+FROM labels GROUP BY league, team
+"""
+
+SCORE_HISTOGRAM_SQL = "WITH " + PANEL_CTE + r""",
+b AS (
+  SELECT label, least(floor(score * 20), 19)::INTEGER AS bin FROM panel
+  WHERE score IS NOT NULL AND label IS NOT NULL),
+c AS (SELECT label, bin, count(*) AS rows FROM b GROUP BY label, bin)
+SELECT label, bin, rows, rows / sum(rows) OVER (PARTITION BY label) AS share FROM c
+"""
+
+CHECKPOINT_HITS_SQL = "WITH " + PANEL_CTE + r""",
+cp AS (SELECT unnest([0.50, 0.75, 0.90, 1.01])::DOUBLE AS checkpoint),
+rows_at AS (
+  SELECT p.*, cp.checkpoint FROM panel p JOIN cp ON p.games_played_ratio <= cp.checkpoint
+  QUALIFY row_number() OVER (PARTITION BY p.league, p.season, p.team, cp.checkpoint ORDER BY p.date DESC) = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY league, season, checkpoint ORDER BY score DESC NULLS LAST, team) AS rn
+  FROM rows_at)
+SELECT league, season, checkpoint, count(*) AS teams,
+  (count(*) FILTER (WHERE rn <= 5 AND label = 1))::INTEGER AS hits,
+  (count(*) FILTER (WHERE rn <= 5 AND label = 1)) / 5.0 AS hit_rate
+FROM ranked GROUP BY league, season, checkpoint
+"""
+
+CHECKPOINT_SUMMARY_SQL = "WITH hits AS (" + CHECKPOINT_HITS_SQL + r""")
+SELECT checkpoint, count(*) AS league_seasons, avg(hits) AS mean_hits, stddev_pop(hits) AS std_hits,
+  avg(hit_rate) AS mean_hit_rate
+FROM hits GROUP BY checkpoint
+"""
+
+ROC_CURVE_SQL = "WITH " + PANEL_CTE + r""",
+s AS (
+  SELECT score AS threshold, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM panel WHERE score IS NOT NULL AND label IS NOT NULL GROUP BY score),
+t AS (SELECT sum(pos) AS P, sum(neg) AS N FROM s),
+c AS (
+  SELECT threshold, row_number() OVER (ORDER BY threshold DESC) AS point,
+    sum(pos) OVER (ORDER BY threshold DESC) AS tp, sum(neg) OVER (ORDER BY threshold DESC) AS fp,
+    pos, neg
+  FROM s),
+pts AS (
+  SELECT point::INTEGER AS point, threshold, fp / t.N AS fpr, tp / t.P AS tpr,
+    (fp - neg) / t.N AS prev_fpr, (tp - pos) / t.P AS prev_tpr
+  FROM c, t),
+area AS (SELECT sum((fpr - prev_fpr) * (tpr + prev_tpr) / 2.0) AS auc,
+                min(threshold) FILTER (WHERE threshold >= 0.5) AS op FROM pts)
+SELECT point, threshold, fpr, tpr, auc, coalesce(threshold = op, false) AS op_point FROM pts, area
+UNION ALL
+SELECT 0, NULL, 0.0, 0.0, auc, false FROM area
+"""
+
+PR_CURVE_SQL = "WITH " + PANEL_CTE + r""",
+s AS (
+  SELECT score AS threshold, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM panel WHERE score IS NOT NULL AND label IS NOT NULL GROUP BY score),
+t AS (SELECT sum(pos) AS P, sum(pos) + sum(neg) AS n FROM s),
+c AS (
+  SELECT threshold, row_number() OVER (ORDER BY threshold DESC) AS point,
+    sum(pos) OVER (ORDER BY threshold DESC) AS tp, sum(neg) OVER (ORDER BY threshold DESC) AS fp, pos
+  FROM s),
+pts AS (
+  SELECT point::INTEGER AS point, threshold, tp / (tp + fp) AS precision, tp / t.P AS recall,
+    t.P / t.n AS prevalence, pos / t.P AS dr
+  FROM c, t)
+SELECT point, threshold, precision, recall, prevalence, sum(dr * precision) OVER () AS average_precision FROM pts
+"""
+
+CALIBRATION_SQL = "WITH " + PANEL_CTE + r""",
+p AS (SELECT score, label FROM panel WHERE score IS NOT NULL AND label IS NOT NULL),
+e AS (SELECT quantile_cont(score, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q FROM p),
+b AS (
+  SELECT p.*, (SELECT count(*) FROM unnest(e.q) AS u(v) WHERE u.v < p.score)::INTEGER AS bin FROM p, e)
+SELECT bin, count(*) AS rows, avg(score) AS mean_score, avg(label::DOUBLE) AS observed_rate,
+  abs(avg(score) - avg(label::DOUBLE)) >= 0.05 AS gap_flag
+FROM b GROUP BY bin
+"""

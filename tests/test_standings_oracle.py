@@ -2,7 +2,7 @@
 
 import pytest
 
-from pennant.plans import evaluation, standings
+from pennant.plans import evaluation, reports, standings
 from pennant.plans import standings_sql as Q
 
 from frames import assert_same_rows, duck
@@ -18,6 +18,17 @@ CASES = [
     (evaluation.roc_auc, Q.ROC_AUC_SQL, ["season"]),
     (evaluation.topk_overlap, Q.TOPK_OVERLAP_SQL, ["league", "season"]),
     (evaluation.milestone_rows, Q.MILESTONE_ROWS_SQL, ["league", "season", "team", "milestone"]),
+    (reports.qualification_history, Q.QUALIFICATION_HISTORY_SQL, ["league", "team"]),
+    (reports.qualification_by_rank, Q.QUALIFICATION_BY_RANK_SQL, ["league", "final_rank"]),
+    (reports.rank_pivot, Q.RANK_PIVOT_SQL, ["league", "team"]),
+    (evaluation.snapshot_asof, Q.SNAPSHOT_ASOF_SQL, ["mode", "league", "season", "team"]),
+    (evaluation.error_analysis, Q.ERROR_ANALYSIS_SQL, ["league", "season", "team"]),
+    (evaluation.score_histogram, Q.SCORE_HISTOGRAM_SQL, ["label", "bin"]),
+    (evaluation.checkpoint_hits, Q.CHECKPOINT_HITS_SQL, ["league", "season", "checkpoint"]),
+    (evaluation.checkpoint_summary, Q.CHECKPOINT_SUMMARY_SQL, ["checkpoint"]),
+    (evaluation.roc_curve, Q.ROC_CURVE_SQL, ["point"]),
+    (evaluation.pr_curve, Q.PR_CURVE_SQL, ["point"]),
+    (evaluation.calibration, Q.CALIBRATION_SQL, ["bin"]),
 ]
 
 
