@@ -380,3 +380,149 @@ SELECT bin, count(*) AS rows, avg(score) AS mean_score, avg(label::DOUBLE) AS ob
   abs(avg(score) - avg(label::DOUBLE)) >= 0.05 AS gap_flag
 FROM b GROUP BY bin
 """
+
+FORM_VS_FORECAST_SQL = "WITH o AS (" + OUTLOOK_SQL + r""")
+SELECT league, season, team, win_rate, prob_norm,
+  CASE WHEN win_rate IS NULL OR prob_norm IS NULL THEN NULL
+       WHEN win_rate >= 0.5 AND prob_norm >= 0.5 THEN 'form_up_forecast_up'
+       WHEN win_rate >= 0.5 THEN 'form_up_forecast_down'
+       WHEN prob_norm >= 0.5 THEN 'form_down_forecast_up'
+       ELSE 'form_down_forecast_down' END AS quadrant,
+  CASE WHEN win_rate IS NULL OR prob_norm IS NULL THEN NULL WHEN prob_norm > win_rate THEN 'above'
+       WHEN prob_norm < win_rate THEN 'below' ELSE 'on' END AS diagonal
+FROM o
+"""
+
+FORECAST_KPIS_SQL = "WITH o AS (" + OUTLOOK_SQL + "), " + CLEAN_DAILY_CTE + r""",
+j AS (
+  SELECT o.*, c.games, c.games_played_ratio,
+    row_number() OVER (PARTITION BY o.league, o.season ORDER BY o.prob_norm DESC NULLS LAST, o.team) AS n
+  FROM o LEFT JOIN clean c ON c.league = o.league AND c.season = o.season AND c.date = o.date AND c.team = o.team)
+SELECT league, season, max(date) AS as_of_date, max(team) FILTER (WHERE n = 1) AS leader,
+  avg(games_played_ratio) AS mean_progress, floor(avg(games))::INTEGER AS mean_games,
+  avg(prob_norm) FILTER (WHERE n <= 5) AS top5_mean_prob,
+  CASE WHEN count(*) > 5 THEN max(prob_norm) FILTER (WHERE n = 5) - max(prob_norm) FILTER (WHERE n = 6) END
+    AS cutline_gap
+FROM j GROUP BY league, season
+"""
+
+EARLY_RANK_SIGNAL_SQL = "WITH " + CLEAN_DAILY_CTE + r""",
+labels AS (""" + FINAL_STANDINGS_SQL + r"""),
+lab_pairs AS (SELECT DISTINCT league, season FROM labels),
+ad AS (
+  SELECT c.league, c.season, max(c.date) AS april_date FROM clean c
+  JOIN lab_pairs p ON p.league = c.league AND p.season = c.season
+  WHERE c.date <= make_date(c.season, 4, 30) GROUP BY c.league, c.season),
+pairs AS (
+  SELECT a.league, a.season, a.april_date, c.team, c.rank AS april_rank, l.final_rank
+  FROM ad a JOIN clean c ON c.league = a.league AND c.season = a.season AND c.date = a.april_date
+  JOIN labels l ON l.league = c.league AND l.season = c.season AND l.team = c.team
+  WHERE c.rank IS NOT NULL AND l.final_rank IS NOT NULL),
+r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY league, season ORDER BY april_rank, team) AS ta,
+    row_number() OVER (PARTITION BY league, season ORDER BY final_rank, team) AS tf,
+    rank() OVER (PARTITION BY league, season ORDER BY april_rank)
+      + (count(*) OVER (PARTITION BY league, season, april_rank) - 1) / 2.0 AS ra,
+    rank() OVER (PARTITION BY league, season ORDER BY final_rank)
+      + (count(*) OVER (PARTITION BY league, season, final_rank) - 1) / 2.0 AS rf
+  FROM pairs)
+SELECT league, season, max(april_date) AS april_date, count(*)::INTEGER AS pairs,
+  (count(*) FILTER (WHERE ta <= 5 AND tf <= 5))::INTEGER AS top5_overlap,
+  CASE WHEN count(*) >= 2 AND stddev_pop(ra) * stddev_pop(rf) > 0
+       THEN covar_pop(ra, rf) / (stddev_pop(ra) * stddev_pop(rf)) END AS spearman
+FROM r GROUP BY league, season
+"""
+
+SEASON_METRICS_CTE = PANEL_CTE + r""",
+bm AS (
+  SELECT season, count(*) AS rows,
+    count(*) FILTER (WHERE score >= 0.5 AND label = 1) AS tp, count(*) FILTER (WHERE score >= 0.5 AND label = 0) AS fp,
+    count(*) FILTER (WHERE score < 0.5 AND label = 1) AS fn, count(*) FILTER (WHERE score < 0.5 AND label = 0) AS tn,
+    avg((score - label) * (score - label)) AS brier
+  FROM panel WHERE score IS NOT NULL AND label IS NOT NULL GROUP BY season),
+rk AS (
+  SELECT season, label, rank() OVER (PARTITION BY season ORDER BY score)
+    + (count(*) OVER (PARTITION BY season, score) - 1) / 2.0 AS mid
+  FROM panel WHERE score IS NOT NULL AND label IS NOT NULL),
+au AS (
+  SELECT season, count(*) FILTER (WHERE label = 1) AS P, count(*) FILTER (WHERE label = 0) AS N,
+    sum(mid) FILTER (WHERE label = 1) AS rs FROM rk GROUP BY season),
+sm AS (
+  SELECT bm.season, (tp + tn)::DOUBLE / rows AS accuracy,
+    CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1, brier,
+    CASE WHEN P > 0 AND N > 0 THEN (rs - P * (P + 1) / 2.0) / (P::DOUBLE * N) END AS auc
+  FROM bm JOIN au ON au.season = bm.season)
+"""
+
+FOLD_SCORECARD_SQL = "WITH " + SEASON_METRICS_CTE + r""",
+long AS (
+  SELECT season, 'auc' AS metric, auc AS value FROM sm WHERE auc IS NOT NULL
+  UNION ALL SELECT season, 'brier', brier FROM sm WHERE auc IS NOT NULL
+  UNION ALL SELECT season, 'f1', f1 FROM sm WHERE auc IS NOT NULL
+  UNION ALL SELECT season, 'accuracy', accuracy FROM sm WHERE auc IS NOT NULL),
+mm AS (
+  SELECT *, min(value) OVER (PARTITION BY metric) AS lo, max(value) OVER (PARTITION BY metric) AS hi,
+    avg(value) OVER (PARTITION BY metric) AS metric_mean FROM long)
+SELECT season, metric, value,
+  CASE WHEN metric = 'brier' THEN 1 - (CASE WHEN hi = lo THEN 0.5 ELSE (value - lo) / (hi - lo) END)
+       ELSE (CASE WHEN hi = lo THEN 0.5 ELSE (value - lo) / (hi - lo) END) END AS scaled,
+  metric_mean
+FROM mm
+"""
+
+MILESTONE_METRICS_SQL = "WITH ms AS (" + MILESTONE_ROWS_SQL + "), " + PANEL_CTE + r""",
+rows_m AS (
+  SELECT m.milestone, p.score, p.label FROM ms m
+  JOIN panel p ON p.league = m.league AND p.season = m.season AND p.date = m.date AND p.team = m.team
+  WHERE p.score IS NOT NULL AND p.label IS NOT NULL),
+bm AS (
+  SELECT milestone, count(*) AS rows,
+    count(*) FILTER (WHERE score >= 0.5 AND label = 1) AS tp, count(*) FILTER (WHERE score >= 0.5 AND label = 0) AS fp,
+    count(*) FILTER (WHERE score < 0.5 AND label = 1) AS fn, count(*) FILTER (WHERE score < 0.5 AND label = 0) AS tn,
+    avg((score - label) * (score - label)) AS brier
+  FROM rows_m GROUP BY milestone),
+rk AS (
+  SELECT milestone, label, rank() OVER (PARTITION BY milestone ORDER BY score)
+    + (count(*) OVER (PARTITION BY milestone, score) - 1) / 2.0 AS mid FROM rows_m),
+au AS (
+  SELECT milestone, count(*) FILTER (WHERE label = 1) AS P, count(*) FILTER (WHERE label = 0) AS N,
+    sum(mid) FILTER (WHERE label = 1) AS rs FROM rk GROUP BY milestone)
+SELECT bm.milestone::INTEGER AS milestone, rows,
+  round_even((tp + tn)::DOUBLE / rows, 4) AS accuracy,
+  round_even(CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0.0 END, 4) AS precision,
+  round_even(CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) ELSE 0.0 END, 4) AS recall,
+  round_even(CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END, 4) AS f1,
+  round_even(brier, 4) AS brier,
+  round_even(CASE WHEN P > 0 AND N > 0 THEN (rs - P * (P + 1) / 2.0) / (P::DOUBLE * N) END, 4) AS auc
+FROM bm JOIN au ON au.milestone = bm.milestone
+"""
+
+SLICE_VS_BASELINE_SQL = "WITH " + PANEL_CTE + r""",
+dates AS (
+  SELECT league, season, max(date) AS final_date,
+    max(date) FILTER (WHERE date <= make_date(season, 4, 30)) AS april_date
+  FROM panel GROUP BY league, season),
+snaps AS (
+  SELECT p.*, 'final' AS slice FROM panel p JOIN dates d ON d.league = p.league AND d.season = p.season
+    AND p.date = d.final_date
+  UNION ALL
+  SELECT p.*, 'april' AS slice FROM panel p JOIN dates d ON d.league = p.league AND d.season = p.season
+    AND p.date = d.april_date),
+allrows AS (SELECT *, 'games10' AS slice FROM panel WHERE games >= 10 UNION ALL SELECT * FROM snaps),
+acc AS (
+  SELECT season, slice, count(*) AS rows,
+    (count(*) FILTER (WHERE score >= 0.5 AND label = 1) + count(*) FILTER (WHERE score < 0.5 AND label = 0))::DOUBLE
+      / count(*) AS accuracy
+  FROM allrows WHERE score IS NOT NULL AND label IS NOT NULL GROUP BY season, slice),
+flags AS (
+  SELECT *, row_number() OVER (PARTITION BY league, season, slice ORDER BY score DESC NULLS LAST, team) AS pm,
+    row_number() OVER (PARTITION BY league, season, slice ORDER BY rank ASC NULLS LAST, team) AS pb
+  FROM snaps),
+hits AS (
+  SELECT season, slice, (count(*) FILTER (WHERE pm <= 5 AND label = 1))::INTEGER AS model_hits,
+    (count(*) FILTER (WHERE pb <= 5 AND label = 1))::INTEGER AS baseline_hits
+  FROM flags GROUP BY season, slice)
+SELECT a.season, a.slice, a.rows, a.accuracy, h.model_hits, h.baseline_hits
+FROM acc a LEFT JOIN hits h ON h.season = a.season AND h.slice = a.slice
+"""

@@ -29,6 +29,12 @@ CASES = [
     (evaluation.roc_curve, Q.ROC_CURVE_SQL, ["point"]),
     (evaluation.pr_curve, Q.PR_CURVE_SQL, ["point"]),
     (evaluation.calibration, Q.CALIBRATION_SQL, ["bin"]),
+    (evaluation.form_vs_forecast, Q.FORM_VS_FORECAST_SQL, ["league", "season", "team"]),
+    (reports.forecast_kpis, Q.FORECAST_KPIS_SQL, ["league", "season"]),
+    (evaluation.early_rank_signal, Q.EARLY_RANK_SIGNAL_SQL, ["league", "season"]),
+    (evaluation.fold_scorecard, Q.FOLD_SCORECARD_SQL, ["season", "metric"]),
+    (evaluation.milestone_metrics, Q.MILESTONE_METRICS_SQL, ["milestone"]),
+    (evaluation.slice_vs_baseline, Q.SLICE_VS_BASELINE_SQL, ["season", "slice"]),
 ]
 
 
