@@ -1,10 +1,12 @@
-"""Reference SQL of the season statistics jobs, for checking them against DuckDB.
+"""Reference SQL of the season statistics and model-table jobs, for checking them against DuckDB.
 
 Each constant is a complete query over views named like the raw tables.
 The tests compare their rows with the Spark jobs of :mod:`pennant.plans.season`
 and :mod:`pennant.plans.reports`.
 """
 
+from pennant.plans.standings_sql import CLEAN_DAILY_CTE, DAILY_FEATURES_CTE, FINAL_STANDINGS_SQL
+from pennant.config import CANDIDATE_FEATURES, DAILY_FEATURES, HISTORY_KEYS, PREV_FEATURES
 from pennant.operators.stats import (
     PLAYER_BATTING_SPEC,
     PLAYER_DETAIL_SPEC,
@@ -122,7 +124,7 @@ pitchers AS (
     coalesce(sum(so) FILTER (WHERE rn <= 5), 0)::BIGINT AS top5_pitcher_so_sum,
     coalesce(min(era) FILTER (WHERE ip >= 60), max(era) FILTER (WHERE rn = 1)) AS ace_era
   FROM pit_rank GROUP BY league, season, team),
-features AS (
+sfeat AS (
   SELECT s.*, team_runs - team_runs_allowed AS run_differential,
     CASE WHEN team_runs::DOUBLE * team_runs + team_runs_allowed::DOUBLE * team_runs_allowed <> 0
       THEN team_runs::DOUBLE * team_runs / (team_runs::DOUBLE * team_runs
@@ -143,7 +145,7 @@ features AS (
 PLAYER_BATTING_SQL = "WITH " + STATS_CTE + "SELECT * FROM batting"
 PLAYER_PITCHING_SQL = "WITH " + STATS_CTE + "SELECT * FROM pitching"
 TEAM_STATS_SQL = "WITH " + STATS_CTE + "SELECT * FROM team_stats"
-SEASON_FEATURES_SQL = "WITH " + STATS_CTE + "SELECT * FROM features"
+SEASON_FEATURES_SQL = "WITH " + STATS_CTE + "SELECT * FROM sfeat"
 
 LEAGUE_ENVIRONMENT_SQL = "WITH " + STATS_CTE + r"""
 SELECT league, season, count(*) AS teams, avg(team_avg) AS avg_avg, avg(team_ops) AS avg_ops, avg(team_hr) AS avg_hr,
@@ -151,7 +153,7 @@ SELECT league, season, count(*) AS teams, avg(team_avg) AS avg_avg, avg(team_ops
   CASE WHEN sum(team_ip) FILTER (WHERE team_so_pitcher IS NOT NULL AND team_ip IS NOT NULL) <> 0
        THEN 9 * sum(team_so_pitcher) FILTER (WHERE team_so_pitcher IS NOT NULL AND team_ip IS NOT NULL)
             / sum(team_ip) FILTER (WHERE team_so_pitcher IS NOT NULL AND team_ip IS NOT NULL) END AS k_per9
-FROM features GROUP BY league, season
+FROM sfeat GROUP BY league, season
 """
 
 LEADERBOARDS_SQL = "WITH " + STATS_CTE + r"""
@@ -174,9 +176,9 @@ history AS (
     f"CASE WHEN f.{k} IS NOT NULL AND f2.{k} IS NOT NULL AND f3.{k} IS NOT NULL "
     f"THEN (f.{k}::DOUBLE + f2.{k} + f3.{k}) / 3.0 END AS avg3yr_{k}" for k in _HIST) + ",\n    " + ",\n    ".join(
     f"f.{k}::DOUBLE - f2.{k} AS trend_{k}" for k in _HIST) + """
-  FROM features f
-  LEFT JOIN features f2 ON f2.league = f.league AND f2.team = f.team AND f2.season = f.season - 1
-  LEFT JOIN features f3 ON f3.league = f.league AND f3.team = f.team AND f3.season = f.season - 2)
+  FROM sfeat f
+  LEFT JOIN sfeat f2 ON f2.league = f.league AND f2.team = f.team AND f2.season = f.season - 1
+  LEFT JOIN sfeat f3 ON f3.league = f.league AND f3.team = f.team AND f3.season = f.season - 2)
 """
 
 HISTORY_FEATURES_SQL = "WITH " + HISTORY_CTE + "SELECT * FROM history"
@@ -225,9 +227,9 @@ FROM k LEFT JOIN a USING (league, season, team) LEFT JOIN b USING (league, seaso
 
 SEASON_EXTREMES_SQL = "WITH " + STATS_CTE + r""",
 long AS (
-  SELECT league, season, team, 'team_ops' AS metric, team_ops AS value, true AS hb FROM features
-  UNION ALL SELECT league, season, team, 'pythagorean_win_rate', pythagorean_win_rate, true FROM features
-  UNION ALL SELECT league, season, team, 'team_era', team_era, false FROM features)
+  SELECT league, season, team, 'team_ops' AS metric, team_ops AS value, true AS hb FROM sfeat
+  UNION ALL SELECT league, season, team, 'pythagorean_win_rate', pythagorean_win_rate, true FROM sfeat
+  UNION ALL SELECT league, season, team, 'team_era', team_era, false FROM sfeat)
 SELECT league, season, metric, avg(value) AS mean,
   arg_min(team, (CASE WHEN hb THEN -value ELSE value END, team)) AS best_team,
   arg_min(value, (CASE WHEN hb THEN -value ELSE value END, team)) AS best_value,
@@ -235,3 +237,98 @@ SELECT league, season, metric, avg(value) AS mean,
   arg_min(value, (CASE WHEN hb THEN value ELSE -value END, team)) AS worst_value
 FROM long WHERE value IS NOT NULL GROUP BY league, season, metric
 """
+
+
+# Training and scoring rows: daily features of league-seasons with season features the season before.
+MODEL_ROWS_CTE = DAILY_FEATURES_CTE + ", " + HISTORY_CTE + r""",
+labels AS (""" + FINAL_STANDINGS_SQL + r"""),
+lab_pairs AS (SELECT DISTINCT league, season, true AS labelled FROM labels),
+prior_pairs AS (SELECT DISTINCT league, season + 1 AS season FROM sfeat),
+model AS (
+  SELECT f.league, f.season, f.date, f.team, """ + ", ".join(
+    "f.home_win_rate - f.away_win_rate AS home_away_win_diff" if c == "home_away_win_diff" else "f." + c
+    for c in DAILY_FEATURES) + ", " + ", ".join("h.prev_" + k for k in HISTORY_KEYS) + ", " + ", ".join(
+    f"(1 - f.games_played_ratio) * h.avg3yr_{k} AS dyn_{k}" for k in HISTORY_KEYS) + r""",
+    coalesce(lp.labelled, false) AS labelled, l.postseason
+  FROM features f
+  JOIN prior_pairs pp ON pp.league = f.league AND pp.season = f.season
+  LEFT JOIN history h ON h.league = f.league AND h.season = f.season AND h.team = f.team
+  LEFT JOIN lab_pairs lp ON lp.league = f.league AND lp.season = f.season
+  LEFT JOIN labels l ON l.league = f.league AND l.season = f.season AND l.team = f.team)
+"""
+
+_MODEL_COLS = "league, season, date, team, " + ", ".join(CANDIDATE_FEATURES)
+
+TRAINING_TABLE_SQL = "WITH " + MODEL_ROWS_CTE + "SELECT " + _MODEL_COLS + ", postseason FROM model WHERE labelled"
+SCORING_TABLE_SQL = "WITH " + MODEL_ROWS_CTE + "SELECT " + _MODEL_COLS + " FROM model WHERE NOT labelled"
+STACK_MODEL_TABLES_SQL = ("WITH " + MODEL_ROWS_CTE + "SELECT CASE WHEN labelled THEN 'train' ELSE 'score' END AS source, "
+                          + _MODEL_COLS + ", CASE WHEN labelled THEN postseason END AS postseason FROM model")
+
+NULL_PROFILE_SQL = "WITH " + MODEL_ROWS_CTE + r""",
+t AS (SELECT * FROM model WHERE labelled),
+n AS (SELECT count(*) AS rows, count(*) FILTER (WHERE """ + " OR ".join(f"{c} IS NULL" for c in CANDIDATE_FEATURES) + r""")
+        AS incomplete FROM t)
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, n.rows, (SELECT count(*) FROM t WHERE {c} IS NULL) AS nulls, "
+    f"(SELECT count(*) FROM t WHERE {c} IS NULL)::DOUBLE / n.rows AS null_rate, "
+    f"n.incomplete::DOUBLE / n.rows AS incomplete_share FROM n" for c in CANDIDATE_FEATURES)
+
+_LONG = " UNION ALL ".join(f"SELECT '{c}' AS feature, {c}::DOUBLE AS value, * EXCLUDE ({c}) FROM src"
+                           for c in CANDIDATE_FEATURES)
+
+LABEL_CORRELATION_SQL = "WITH " + MODEL_ROWS_CTE + r""",
+src AS (SELECT * FROM model WHERE labelled AND postseason IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY league, season, team ORDER BY date DESC) = 1),
+long AS (""" + _LONG + r"""),
+names AS (SELECT unnest([""" + ", ".join(f"'{c}'" for c in CANDIDATE_FEATURES) + r"""]) AS feature),
+agg AS (
+  SELECT feature, count(*) AS n,
+    CASE WHEN count(*) >= 2 AND stddev_pop(value) * stddev_pop(postseason::DOUBLE) > 0
+         THEN covar_pop(value, postseason::DOUBLE) / (stddev_pop(value) * stddev_pop(postseason::DOUBLE)) END AS corr
+  FROM long WHERE value IS NOT NULL GROUP BY feature)
+SELECT names.feature, coalesce(agg.n, 0) AS n, agg.corr FROM names LEFT JOIN agg USING (feature)
+"""
+
+PROGRESS_PROFILE_SQL = "WITH " + MODEL_ROWS_CTE + r""",
+src AS (SELECT *, CASE WHEN games_played_ratio <= 0.10 THEN 'early'
+                      WHEN games_played_ratio >= 0.25 AND games_played_ratio <= 0.50 THEN 'mid'
+                      WHEN games_played_ratio >= 0.90 THEN 'late' END AS band
+        FROM model WHERE labelled),
+long AS (""" + _LONG + r""")
+SELECT feature, band, count(value) AS n, avg(value) AS mean FROM long WHERE band IS NOT NULL GROUP BY feature, band
+"""
+
+_OPENING = ["rank", "games", "win_rate"] + PREV_FEATURES + ["postseason"]
+
+OPENING_SNAPSHOT_SQL = "WITH " + MODEL_ROWS_CTE + r"""
+SELECT league, season, team, min(date) AS first_date, """ + ", ".join(
+    f"arg_min({c}, date) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _OPENING) + r"""
+FROM model WHERE labelled GROUP BY league, season, team
+"""
+
+COHORT_PROFILE_SQL = "WITH " + STATS_CTE + r""",
+labels AS (""" + FINAL_STANDINGS_SQL + r"""),
+rows AS (SELECT f.*, l.postseason FROM sfeat f JOIN labels l ON l.league = f.league AND l.season = f.season
+         AND l.team = f.team),
+long AS (
+  SELECT 'team_era' AS metric, team_era::DOUBLE AS value, postseason FROM rows
+  UNION ALL SELECT 'team_ops', team_ops::DOUBLE, postseason FROM rows
+  UNION ALL SELECT 'run_differential', run_differential::DOUBLE, postseason FROM rows),
+agg AS (
+  SELECT metric, avg(value) FILTER (WHERE postseason = 1) AS qualifier_mean,
+    avg(value) FILTER (WHERE postseason = 0) AS other_mean, avg(value) AS overall_mean,
+    stddev_pop(value) AS overall_std
+  FROM long WHERE value IS NOT NULL GROUP BY metric)
+SELECT metric, qualifier_mean, other_mean, overall_mean, overall_std, qualifier_mean - other_mean AS diff,
+  CASE WHEN other_mean IS NOT NULL AND other_mean <> 0 THEN 100 * (qualifier_mean - other_mean) / abs(other_mean) END
+    AS pct_diff
+FROM agg
+"""
+
+TEAM_MASTER_SQL = "WITH " + CLEAN_DAILY_CTE + ", " + STATS_CTE + r""",
+last AS (SELECT league, season, max(date) AS date FROM clean GROUP BY league, season)
+SELECT c.league, c.season, c.team, c.date, c.rank, c.games, c.wins, c.losses, c.draws, c.win_rate, c.games_behind,
+  f.team_avg, f.team_ops, f.team_hr, f.team_era, f.team_whip, f.run_differential
+FROM clean c JOIN last ON last.league = c.league AND last.season = c.season AND last.date = c.date
+LEFT JOIN sfeat f ON f.league = c.league AND f.season = c.season AND f.team = c.team
+"""

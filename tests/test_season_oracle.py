@@ -2,7 +2,7 @@
 
 import pytest
 
-from pennant.plans import reports, season
+from pennant.plans import model_tables, reports, season
 from pennant.plans import season_sql as Q
 
 from frames import assert_same_rows, duck
@@ -19,6 +19,15 @@ CASES = [
     (season.exposure_rates, Q.EXPOSURE_RATES_SQL, ["league", "season", "team"]),
     (season.top_contributors, Q.TOP_CONTRIBUTORS_SQL, ["league", "season", "team"]),
     (reports.season_extremes, Q.SEASON_EXTREMES_SQL, ["league", "season", "metric"]),
+    (model_tables.build_training_table, Q.TRAINING_TABLE_SQL, ["league", "season", "date", "team"]),
+    (model_tables.build_scoring_table, Q.SCORING_TABLE_SQL, ["league", "season", "date", "team"]),
+    (model_tables.stack_model_tables, Q.STACK_MODEL_TABLES_SQL, ["source", "league", "season", "date", "team"]),
+    (reports.null_profile, Q.NULL_PROFILE_SQL, ["feature"]),
+    (reports.label_correlation, Q.LABEL_CORRELATION_SQL, ["feature"]),
+    (reports.progress_profile, Q.PROGRESS_PROFILE_SQL, ["feature", "band"]),
+    (reports.opening_snapshot, Q.OPENING_SNAPSHOT_SQL, ["league", "season", "team"]),
+    (reports.cohort_profile, Q.COHORT_PROFILE_SQL, ["metric"]),
+    (reports.team_master, Q.TEAM_MASTER_SQL, ["league", "season", "team"]),
 ]
 
 
