@@ -6,7 +6,7 @@ and :mod:`pennant.plans.reports`.
 """
 
 from pennant.plans.standings_sql import CLEAN_DAILY_CTE, DAILY_FEATURES_CTE, FINAL_STANDINGS_SQL
-from pennant.config import CANDIDATE_FEATURES, DAILY_FEATURES, HISTORY_KEYS, PREV_FEATURES
+from pennant.config import CANDIDATE_FEATURES, DAILY_FEATURES, FINAL_FEATURES, HISTORY_KEYS, PREV_FEATURES
 from pennant.operators.stats import (
     PLAYER_BATTING_SPEC,
     PLAYER_DETAIL_SPEC,
@@ -332,3 +332,119 @@ SELECT c.league, c.season, c.team, c.date, c.rank, c.games, c.wins, c.losses, c.
 FROM clean c JOIN last ON last.league = c.league AND last.season = c.season AND last.date = c.date
 LEFT JOIN sfeat f ON f.league = c.league AND f.season = c.season AND f.team = c.team
 """
+
+SAMPLE_WEIGHTS_SQL = "WITH " + MODEL_ROWS_CTE + r""",
+t AS (SELECT * FROM model WHERE labelled AND postseason IS NOT NULL),
+g AS (SELECT count(*) AS n, count(*) FILTER (WHERE postseason = 0) AS n0, count(*) FILTER (WHERE postseason = 1) AS n1,
+        min(season) AS smin, max(season) AS smax FROM t),
+w AS (
+  SELECT t.league, t.season, t.date, t.team,
+    0.3 + 0.7 * (t.season - g.smin) / greatest(g.smax - g.smin, 1)::DOUBLE AS recency_weight,
+    0.4 + 0.6 * t.games_played_ratio AS stage_weight,
+    CASE WHEN t.postseason = 1 THEN g.n0::DOUBLE / greatest(g.n1, 1) ELSE 1.0 END AS positive_weight,
+    g.n / (2.0 * CASE WHEN t.postseason = 1 THEN g.n1 ELSE g.n0 END) AS balanced_weight
+  FROM t, g)
+SELECT *, balanced_weight * recency_weight AS forest_weight, positive_weight * recency_weight AS booster_weight,
+  balanced_weight AS logistic_weight
+FROM w
+"""
+
+_PREV_FILL = MODEL_ROWS_CTE + r""",
+both_sides AS (SELECT CASE WHEN labelled THEN 'train' ELSE 'score' END AS side, * FROM model),
+sm AS (SELECT season, """ + ", ".join(f"avg(prev_{k}) AS m_{k}" for k in HISTORY_KEYS) + r"""
+       FROM both_sides WHERE side = 'train' GROUP BY season),
+fb AS (SELECT """ + ", ".join(f"avg(m_{k}) AS f_{k}" for k in HISTORY_KEYS) + r""" FROM sm),
+filled AS (
+  SELECT b.* EXCLUDE (""" + ", ".join(f"prev_{k}" for k in HISTORY_KEYS) + "), " + ", ".join(
+    f"coalesce(b.prev_{k}, CASE WHEN sm.season IS NOT NULL THEN sm.m_{k} ELSE fb.f_{k} END) AS prev_{k}"
+    for k in HISTORY_KEYS) + r"""
+  FROM both_sides b LEFT JOIN sm ON sm.season = b.season, fb)
+"""
+
+IMPUTE_GROUP_MEAN_SQL = "WITH " + _PREV_FILL + "SELECT side, league, season, date, team, " + ", ".join(
+    f"prev_{k}" for k in HISTORY_KEYS) + " FROM filled"
+
+_ZERO_FIRST = ["dyn_" + k for k in HISTORY_KEYS] + ["win_rate_delta_30d", "rank_delta_30d", "games_behind_5th",
+                                                    "wins_to_5th"]
+
+
+def _rule(c: str) -> str:
+    if c in _ZERO_FIRST:
+        return f"coalesce({c}::DOUBLE, 0.0) AS {c}"
+    if c in ("recent20_win_rate", "recent30_win_rate"):
+        return f"coalesce({c}::DOUBLE, win_rate::DOUBLE, 0.5) AS {c}"
+    return f"coalesce({c}::DOUBLE, 0.0) AS {c}"
+
+
+IMPUTE_RULES_SQL = "WITH " + _PREV_FILL + "SELECT side, league, season, date, team, " + ", ".join(
+    _rule(c) for c in CANDIDATE_FEATURES) + " FROM filled"
+
+
+PREPARE_FEATURES_SQL = "WITH " + MODEL_ROWS_CTE + r""",
+train AS (SELECT * FROM model WHERE labelled),
+med AS (SELECT """ + ", ".join(f"coalesce(median({f}::DOUBLE), 0.0) AS md_{f}" for f in FINAL_FEATURES) + r""" FROM train),
+mom AS (SELECT """ + ", ".join(
+    f"avg(coalesce({f}::DOUBLE, med.md_{f})) AS mu_{f}, "
+    f"CASE WHEN stddev_pop(coalesce({f}::DOUBLE, med.md_{f})) = 0 THEN 1.0 "
+    f"ELSE stddev_pop(coalesce({f}::DOUBLE, med.md_{f})) END AS sd_{f}" for f in FINAL_FEATURES) + r"""
+  FROM train, med)
+SELECT CASE WHEN labelled THEN 'train' ELSE 'score' END AS side, league, season, date, team, """ + ", ".join(
+    f"(coalesce({f}::DOUBLE, med.md_{f}) - mom.mu_{f}) / mom.sd_{f} AS {f}" for f in FINAL_FEATURES) + r"""
+FROM model, med, mom
+"""
+
+MERGE_EXTRA_COLUMNS_SQL = r"""
+SELECT b.league, b.season, b.list_pos, b.player_id, b.player_name, b.team, b.avg, b.pa, b.hr, b.ops,
+  d.xbh, d.go, d.ao, d.go_ao, d.gw_rbi, d.bb_k, d.p_pa, d.isop, d.xr, d.gpa
+FROM player_batting b LEFT JOIN player_batting_detail d
+  ON d.league = b.league AND d.season = b.season AND d.player_id = b.player_id AND d.team = b.team
+"""
+
+ALIGN_PAIR_SQL = r"""
+WITH kb AS (SELECT DISTINCT league, season, player_id, team FROM player_batting),
+kd AS (SELECT DISTINCT league, season, player_id, team FROM player_batting_detail),
+shared AS (SELECT kb.* FROM kb JOIN kd ON kb.league IS NOT DISTINCT FROM kd.league
+  AND kb.season IS NOT DISTINCT FROM kd.season AND kb.player_id IS NOT DISTINCT FROM kd.player_id
+  AND kb.team IS NOT DISTINCT FROM kd.team),
+scopes AS (SELECT DISTINCT league, season FROM shared),
+sides AS (
+  SELECT 'basic' AS side, league, season, player_id, player_name, team, list_pos FROM player_batting
+  UNION ALL
+  SELECT 'detail', league, season, player_id, player_name, team, list_pos FROM player_batting_detail)
+SELECT s.* FROM sides s
+WHERE NOT EXISTS (SELECT 1 FROM scopes c WHERE c.league = s.league AND c.season = s.season)
+   OR EXISTS (SELECT 1 FROM shared k WHERE k.league IS NOT DISTINCT FROM s.league
+              AND k.season IS NOT DISTINCT FROM s.season AND k.player_id IS NOT DISTINCT FROM s.player_id
+              AND k.team IS NOT DISTINCT FROM s.team)
+"""
+
+APPEND_UNSEEN_SQL = r"""
+WITH unseen AS (
+  SELECT d.* FROM player_batting_detail d
+  WHERE NOT EXISTS (SELECT 1 FROM player_batting b WHERE b.league = d.league AND b.season = d.season
+                    AND b.player_id = d.player_id AND b.team = d.team)
+  QUALIFY row_number() OVER (PARTITION BY league, season, player_id, team
+                             ORDER BY TRY_CAST(list_pos AS INTEGER) NULLS LAST, player_name) = 1)
+SELECT 'base' AS source, league, season, list_pos, player_id, player_name, team, avg FROM player_batting
+UNION ALL
+SELECT 'supplement', league, season, list_pos, player_id, player_name, team, avg FROM unseen
+"""
+
+TREND_DIRECTION_SQL = "WITH env AS (" + LEAGUE_ENVIRONMENT_SQL + r"""),
+r AS (SELECT *, row_number() OVER (PARTITION BY league ORDER BY season DESC) AS n FROM env),
+long AS (
+  SELECT league, season, n, 'avg_avg' AS metric, avg_avg AS value, true AS hb FROM r WHERE n <= 2
+  UNION ALL SELECT league, season, n, 'k_per9', k_per9, true FROM r WHERE n <= 2
+  UNION ALL SELECT league, season, n, 'avg_era', avg_era, false FROM r WHERE n <= 2
+  UNION ALL SELECT league, season, n, 'avg_whip', avg_whip, false FROM r WHERE n <= 2),
+a AS (
+  SELECT league, metric, max(season) FILTER (WHERE n = 1) AS season, max(value) FILTER (WHERE n = 1) AS latest,
+    CASE WHEN count(*) FILTER (WHERE n = 2) > 0 THEN max(value) FILTER (WHERE n = 2)
+         ELSE max(value) FILTER (WHERE n = 1) END AS previous, bool_or(hb) AS hb
+  FROM long GROUP BY league, metric)
+SELECT league, metric, season, latest, previous, latest - previous AS delta,
+  CASE WHEN latest - previous IS NULL THEN NULL WHEN abs(latest - previous) < 1e-9 THEN 'flat'
+       WHEN (hb AND latest - previous > 0) OR (NOT hb AND latest - previous < 0) THEN 'improved'
+       ELSE 'worsened' END AS direction
+FROM a
+"""

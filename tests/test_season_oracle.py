@@ -2,7 +2,7 @@
 
 import pytest
 
-from pennant.plans import model_tables, reports, season
+from pennant.plans import model_tables, models, pages, reports, season
 from pennant.plans import season_sql as Q
 
 from frames import assert_same_rows, duck
@@ -28,8 +28,31 @@ CASES = [
     (reports.opening_snapshot, Q.OPENING_SNAPSHOT_SQL, ["league", "season", "team"]),
     (reports.cohort_profile, Q.COHORT_PROFILE_SQL, ["metric"]),
     (reports.team_master, Q.TEAM_MASTER_SQL, ["league", "season", "team"]),
+    (models.sample_weights, Q.SAMPLE_WEIGHTS_SQL, ["league", "season", "date", "team"]),
+    (models.impute_group_mean, Q.IMPUTE_GROUP_MEAN_SQL, ["side", "league", "season", "date", "team"]),
+    (models.impute_rules, Q.IMPUTE_RULES_SQL, ["side", "league", "season", "date", "team"]),
+    (models.prepare_features, Q.PREPARE_FEATURES_SQL, ["side", "league", "season", "date", "team"]),
+    (reports.trend_direction, Q.TREND_DIRECTION_SQL, ["league", "metric"]),
 ]
 
+# Raw-text merges keep repeated rows, so they are compared as multisets.
+BAGS = [
+    (pages.merge_extra_columns, Q.MERGE_EXTRA_COLUMNS_SQL),
+    (pages.align_pair, Q.ALIGN_PAIR_SQL),
+    (pages.append_unseen, Q.APPEND_UNSEEN_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", BAGS, ids=[b[0].__name__ for b in BAGS])
+def test_bags_match_reference_sql(spark, sf01, job, sql):
+    expected = duck(sf01).execute(sql).df()
+    got = job(spark, sf01).toPandas()
+    assert sorted(got.columns) == sorted(expected.columns)
+    cols = list(got.columns)
+    norm = lambda df: sorted(tuple("<null>" if v is None or v != v else str(v) for v in r)
+                             for r in df[cols].itertuples(index=False))
+    assert norm(got) == norm(expected)
+
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf01, job, sql, key):
