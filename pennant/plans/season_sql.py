@@ -5,7 +5,7 @@ The tests compare their rows with the Spark jobs of :mod:`pennant.plans.season`
 and :mod:`pennant.plans.reports`.
 """
 
-from pennant.plans.standings_sql import CLEAN_DAILY_CTE, DAILY_FEATURES_CTE, FINAL_STANDINGS_SQL
+from pennant.plans.standings_sql import CLEAN_DAILY_CTE, DAILY_FEATURES_CTE, FINAL_STANDINGS_SQL, OUTLOOK_SQL
 from pennant.config import CANDIDATE_FEATURES, DAILY_FEATURES, FINAL_FEATURES, HISTORY_KEYS, PREV_FEATURES
 from pennant.operators.stats import (
     PLAYER_BATTING_SPEC,
@@ -448,3 +448,71 @@ SELECT league, metric, season, latest, previous, latest - previous AS delta,
        ELSE 'worsened' END AS direction
 FROM a
 """
+
+
+TRAJECTORY_CLASS_SQL = "WITH o AS (" + OUTLOOK_SQL + "), labels AS (" + FINAL_STANDINGS_SQL + r"""),
+recent AS (SELECT league, season FROM (SELECT DISTINCT league, season FROM labels)
+           QUALIFY row_number() OVER (PARTITION BY league ORDER BY season DESC) <= 4),
+hist AS (
+  SELECT l.league, l.team, list(l.final_rank ORDER BY l.season) AS past
+  FROM labels l JOIN recent r ON r.league = l.league AND r.season = l.season
+  WHERE l.final_rank IS NOT NULL GROUP BY l.league, l.team HAVING count(*) = 4),
+j AS (
+  SELECT o.league, o.season, o.team, list_append(h.past, o.rank) AS ranks
+  FROM o JOIN hist h ON h.league = o.league AND h.team = o.team WHERE o.rank IS NOT NULL),
+k AS (
+  SELECT *, len(list_filter(ranks, lambda x: x <= 5))::INTEGER AS top5_seasons, ranks[5] AS cur, ranks[4] AS prev,
+    list_max(ranks) AS worst, list_min(ranks) AS best FROM j)
+SELECT league, season, team, ranks, top5_seasons,
+  CASE WHEN top5_seasons = 5 THEN 'steady_top' WHEN cur = 1 THEN 'new_leader'
+       WHEN cur <= 5 AND prev > 5 THEN 'rebound' WHEN cur <= 5 AND top5_seasons >= 3 THEN 'top_return'
+       WHEN cur <= 5 THEN 'early_top5' WHEN cur >= 9 AND worst >= 9 THEN 'stuck_bottom'
+       WHEN worst - best >= 5 THEN 'volatile' ELSE 'middle' END AS trajectory
+FROM k
+"""
+
+STANDINGS_HIGHLIGHTS_SQL = "WITH o AS (" + OUTLOOK_SQL + "), m AS (" + TEAM_MASTER_SQL + r"""),
+j AS (SELECT m.league, m.season, m.team, m.rank, m.win_rate, m.team_era, o.prob_norm, o.pick, o.rank AS o_rank
+      FROM m JOIN o ON o.league = m.league AND o.season = m.season AND o.team = m.team),
+r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY league, season ORDER BY rank ASC NULLS LAST, win_rate DESC NULLS LAST, team) AS lead,
+    row_number() OVER (PARTITION BY league, season ORDER BY rank DESC NULLS LAST, win_rate ASC NULLS LAST, team) AS last,
+    row_number() OVER (PARTITION BY league, season ORDER BY team_era ASC NULLS LAST, team) AS best,
+    row_number() OVER (PARTITION BY league, season ORDER BY team_era DESC NULLS LAST, team) AS worst,
+    row_number() OVER (PARTITION BY league, season ORDER BY prob_norm DESC NULLS LAST, team) AS p
+  FROM j),
+a AS (
+  SELECT league, season, max(team) FILTER (WHERE lead = 1) AS leader, max(team) FILTER (WHERE last = 1) AS last_place,
+    max(team) FILTER (WHERE best = 1) AS best_era_team, max(team) FILTER (WHERE worst = 1) AS worst_era_team,
+    list(team ORDER BY p) FILTER (WHERE p <= 4) AS top_four,
+    coalesce(max(team) FILTER (WHERE p = 5), arg_max(team, p)) AS bubble,
+    arg_min(team, p) FILTER (WHERE o_rank <= 5 AND pick = 0) AS up
+  FROM r GROUP BY league, season)
+SELECT league, season, leader, last_place, best_era_team, worst_era_team, coalesce(top_four, []) AS top_four, bubble,
+  coalesce(up, bubble) AS upset
+FROM a
+"""
+
+MINMAX_PROFILE_SQL = "WITH o AS (" + OUTLOOK_SQL + "), " + HISTORY_CTE + r""",
+pairs AS (SELECT DISTINCT league, season FROM o),
+rows AS (SELECT h.* FROM history h JOIN pairs p ON p.league = h.league AND p.season = h.season),
+long AS (""" + " UNION ALL ".join(
+    f"SELECT league, season, team, '{m}' AS metric, {m} AS value FROM rows" for m in [
+        "prev_pythagorean_win_rate", "prev_run_differential", "prev_team_era", "prev_ace_era",
+        "prev_top5_hitter_ops_avg", "prev_iso"]) + r"""),
+s AS (
+  SELECT *, min(value) OVER (PARTITION BY league, season, metric) AS lo,
+    max(value) OVER (PARTITION BY league, season, metric) AS hi FROM long),
+sc AS (
+  SELECT league, season, team, metric, value,
+    CASE WHEN value IS NOT NULL AND hi <> lo THEN
+      CASE WHEN metric IN ('prev_team_era', 'prev_ace_era') THEN 1 - (value - lo) / (hi - lo)
+           ELSE (value - lo) / (hi - lo) END END AS scaled
+  FROM s),
+pk AS (SELECT league, season, team FROM o WHERE pick = 1)
+SELECT sc.*, coalesce(pk.team IS NOT NULL AND sc.scaled IS NOT NULL AND row_number() OVER (
+    PARTITION BY sc.league, sc.season, sc.team ORDER BY sc.scaled DESC NULLS LAST, sc.metric) = 1, false)
+  AS strongest
+FROM sc LEFT JOIN pk ON pk.league = sc.league AND pk.season = sc.season AND pk.team = sc.team
+"""

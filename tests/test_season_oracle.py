@@ -33,6 +33,9 @@ CASES = [
     (models.impute_rules, Q.IMPUTE_RULES_SQL, ["side", "league", "season", "date", "team"]),
     (models.prepare_features, Q.PREPARE_FEATURES_SQL, ["side", "league", "season", "date", "team"]),
     (reports.trend_direction, Q.TREND_DIRECTION_SQL, ["league", "metric"]),
+    (reports.trajectory_class, Q.TRAJECTORY_CLASS_SQL, ["league", "season", "team"]),
+    (reports.standings_highlights, Q.STANDINGS_HIGHLIGHTS_SQL, ["league", "season"]),
+    (reports.minmax_profile, Q.MINMAX_PROFILE_SQL, ["league", "season", "team", "metric"]),
 ]
 
 # Raw-text merges keep repeated rows, so they are compared as multisets.
