@@ -5,7 +5,13 @@ The tests compare their rows with the Spark jobs of :mod:`pennant.plans.season`
 and :mod:`pennant.plans.reports`.
 """
 
-from pennant.plans.standings_sql import CLEAN_DAILY_CTE, DAILY_FEATURES_CTE, FINAL_STANDINGS_SQL, OUTLOOK_SQL
+from pennant.plans.standings_sql import (
+    CLEAN_DAILY_CTE,
+    DAILY_FEATURES_CTE,
+    FINAL_STANDINGS_SQL,
+    OUTLOOK_SQL,
+    _score_ctes,
+)
 from pennant.config import CANDIDATE_FEATURES, DAILY_FEATURES, FINAL_FEATURES, HISTORY_KEYS, PREV_FEATURES
 from pennant.operators.stats import (
     PLAYER_BATTING_SPEC,
@@ -516,3 +522,60 @@ SELECT sc.*, coalesce(pk.team IS NOT NULL AND sc.scaled IS NOT NULL AND row_numb
   AS strongest
 FROM sc LEFT JOIN pk ON pk.league = sc.league AND pk.season = sc.season AND pk.team = sc.team
 """
+
+PROBABILITY_GRID_SQL = "WITH " + DAILY_FEATURES_CTE.replace("FROM standings_daily)", """FROM standings_daily
+  WHERE (league, season) IN (
+    SELECT d.league, d.season FROM (SELECT DISTINCT league, season FROM standings_daily) d
+    LEFT JOIN (SELECT league, max(season) AS last FROM standings_final GROUP BY league) l ON l.league = d.league
+    WHERE l.last IS NULL OR d.season > l.last))""", 1) + _score_ctes("features") + r""",
+normed AS (
+  SELECT league, season, date, team, CASE WHEN sum(standing_score) OVER (PARTITION BY league, season, date) <> 0
+    THEN 5 * standing_score / sum(standing_score) OVER (PARTITION BY league, season, date) END AS raw_norm
+  FROM with_score),
+daily AS (SELECT league, season, date, team, CASE WHEN raw_norm > 1 THEN 1.0 ELSE raw_norm END AS prob_norm FROM normed),
+teams AS (SELECT DISTINCT league, season, team FROM daily),
+dates AS (SELECT DISTINCT league, season, date FROM daily),
+last AS (SELECT * FROM daily QUALIFY row_number() OVER (PARTITION BY league, season, team ORDER BY date DESC) = 1),
+ord AS (SELECT league, season, team, row_number() OVER (PARTITION BY league, season
+                                                      ORDER BY prob_norm DESC NULLS LAST, team)::INTEGER AS team_order
+        FROM last)
+SELECT t.league, t.season, t.team, d.date, y.prob_norm, o.team_order
+FROM teams t JOIN dates d ON d.league = t.league AND d.season = t.season
+LEFT JOIN daily y ON y.league = t.league AND y.season = t.season AND y.team = t.team AND y.date = d.date
+LEFT JOIN ord o ON o.league = t.league AND o.season = t.season AND o.team = t.team
+"""
+
+_EXPOSURE_BODY = EXPOSURE_RATES_SQL[EXPOSURE_RATES_SQL.index("SELECT s.league"):]
+_TOP_BODY_START = TOP_CONTRIBUTORS_SQL.index("bp AS (")
+_TOP_CTES = TOP_CONTRIBUTORS_SQL[_TOP_BODY_START:TOP_CONTRIBUTORS_SQL.index("SELECT k.league")]
+_TOP_SELECT = TOP_CONTRIBUTORS_SQL[TOP_CONTRIBUTORS_SQL.index("SELECT k.league"):]
+
+PRIOR_PROFILE_SQL = "WITH " + STATS_CTE + ", " + _GAMES + ", " + _TOP_CTES + r""",
+topc AS (""" + _TOP_SELECT + r"""),
+exp AS (""" + _EXPOSURE_BODY + r"""),
+labels AS (""" + FINAL_STANDINGS_SQL + r"""),
+teams AS (
+  SELECT DISTINCT league, season, trim(team) AS team FROM (
+    SELECT league, season, team FROM team_batting UNION ALL SELECT league, season, team FROM team_pitching
+    UNION ALL SELECT league, season, team FROM team_fielding UNION ALL SELECT league, season, team FROM team_running
+    UNION ALL SELECT league, season, team FROM standings_final)),
+seasons AS (
+  SELECT DISTINCT league, season FROM (
+    SELECT league, season FROM standings_daily UNION ALL SELECT league, season FROM standings_final
+    UNION ALL SELECT league, season FROM team_batting UNION ALL SELECT league, season FROM team_pitching
+    UNION ALL SELECT league, season FROM team_fielding UNION ALL SELECT league, season FROM team_running)),
+spine AS (
+  SELECT t.league, t.season + 1 AS season, t.team FROM teams t
+  JOIN seasons s ON s.league = t.league AND s.season = t.season + 1)
+SELECT sp.league, sp.season, sp.team, l.final_rank AS prev_final_rank, l.postseason AS prev_postseason, """ + ", ".join(
+    f"e.{c} AS prev_{c}" for c in ["runs_per_game", "hr_per_game", "rbi_per_game", "runs_allowed_per_game",
+                                   "errors_per_game", "sb_per_game", "so_per9", "bb_per9"]) + ", " + ", ".join(
+    f"tp.{c} AS prev_{c}" for c in ["pa_top5_hr_sum", "pa_top5_rbi_sum", "pa_top5_h_sum", "pa_top5_tb_sum",
+                                    "pa_top5_pa_sum", "xr_top5_xr_sum", "xr_top5_gpa_avg", "xr_top5_isop_avg",
+                                    "ip_top5_ip_sum", "ip_top5_so_sum", "ip_top5_bb_sum", "ip_top5_hr_sum",
+                                    "ip_top5_era_avg", "ip_top5_whip_avg"]) + r"""
+FROM spine sp
+LEFT JOIN labels l ON l.league = sp.league AND l.season = sp.season - 1 AND l.team = sp.team
+LEFT JOIN exp e ON e.league = sp.league AND e.season = sp.season - 1 AND e.team = sp.team
+LEFT JOIN topc tp ON tp.league = sp.league AND tp.season = sp.season - 1 AND tp.team = sp.team
+"""

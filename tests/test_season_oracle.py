@@ -2,7 +2,7 @@
 
 import pytest
 
-from pennant.plans import model_tables, models, pages, reports, season
+from pennant.plans import evaluation, model_tables, models, pages, reports, season
 from pennant.plans import season_sql as Q
 
 from frames import assert_same_rows, duck
@@ -36,8 +36,17 @@ CASES = [
     (reports.trajectory_class, Q.TRAJECTORY_CLASS_SQL, ["league", "season", "team"]),
     (reports.standings_highlights, Q.STANDINGS_HIGHLIGHTS_SQL, ["league", "season"]),
     (reports.minmax_profile, Q.MINMAX_PROFILE_SQL, ["league", "season", "team", "metric"]),
+    (season.prior_profile, Q.PRIOR_PROFILE_SQL, ["league", "season", "team"]),
 ]
 
+GRID = (evaluation.probability_grid, Q.PROBABILITY_GRID_SQL, ["league", "season", "team", "date"])
+
+
+def test_probability_grid(spark, sf01):
+    job, sql, key = GRID
+    assert_same_rows(job(spark, sf01), duck(sf01).execute(sql).df(), key)
+
+
 # Raw-text merges keep repeated rows, so they are compared as multisets.
 BAGS = [
     (pages.merge_extra_columns, Q.MERGE_EXTRA_COLUMNS_SQL),
