@@ -192,9 +192,9 @@ def _seeded_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
 def learning_curve(spark: SparkSession, base_dir: str, steps: int = 15, min_rows: int = 200) -> DataFrame:
     """Refit the sparse model on growing ordered prefixes of its training rows."""
     from pennant.ml import sparse as SP
-    from pennant.sources.pages import global_ordinal
+    from pennant.sources.pages import nested_ordinal
     train, val, feats = sparse_split(spark, base_dir)
-    ordered = materialize(global_ordinal(train, ["season", "team", "date", "league"], F.col("season"), "_ord"))
+    ordered = materialize(nested_ordinal(train, ["season", "team"], ["date", "league"], "_ord"))
     n = ordered.count()
     out = []
     for i in range(1, steps + 1):

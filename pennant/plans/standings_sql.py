@@ -526,3 +526,59 @@ hits AS (
 SELECT a.season, a.slice, a.rows, a.accuracy, h.model_hits, h.baseline_hits
 FROM acc a LEFT JOIN hits h ON h.season = a.season AND h.slice = a.slice
 """
+
+DAILY_QUARANTINE_SQL = r"""
+SELECT league, season, posted, rank, team, games, wins, losses, draws, win_rate, games_behind, recent_10, streak,
+  home_record, away_record, fetched_at
+FROM standings_daily
+WHERE coalesce(try_strptime(trim(posted), '%Y%m%d'), try_strptime(trim(posted), '%Y-%m-%d'),
+               try_strptime(trim(posted), '%Y.%m.%d')) IS NULL
+"""
+
+_CENSUS = [
+    ("standings_daily", 16, True, "daily"), ("standings_final", 14, True, None), ("team_batting", 28, True, None),
+    ("team_pitching", 20, True, None), ("team_fielding", 15, True, None), ("team_running", 11, True, None),
+    ("player_batting", 25, True, None), ("player_batting_detail", 17, True, None),
+    ("player_pitching", 22, True, None), ("roster_files", 3, False, None), ("roster_feed", 5, True, "fetched"),
+    ("stored_pages", 4, False, "fetched"),
+]
+
+
+def _census_part(name: str, columns: int, has_season: bool, latest: str | None) -> str:
+    seasons = "count(DISTINCT season)" if has_season else "NULL::BIGINT"
+    if latest == "daily":
+        lat = ("max(coalesce(try_strptime(trim(posted), '%Y%m%d'), try_strptime(trim(posted), '%Y-%m-%d'), "
+               "try_strptime(trim(posted), '%Y.%m.%d'))::DATE)")
+    elif latest == "fetched":
+        lat = "max(fetched_at AT TIME ZONE 'UTC')::DATE"
+    else:
+        lat = "NULL::DATE"
+    return (f"SELECT '{name}' AS table_name, count(*) AS rows, {columns} AS columns, {seasons} AS seasons, "
+            f"{lat} AS latest_date FROM {name}")
+
+
+DATASET_CENSUS_SQL = "\nUNION ALL\n".join(_census_part(*c) for c in _CENSUS)
+
+
+def _canonical(name: str) -> str:
+    from pennant.sources.tables import SCHEMAS
+    parts = []
+    for f in SCHEMAS[name].fields:
+        t = f.dataType.typeName()
+        if t == "binary":
+            e = f"lower(hex({f.name}))"
+        elif t == "timestamp":
+            e = f"strftime({f.name} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"
+        else:
+            e = f"CAST({f.name} AS VARCHAR)"
+        parts.append(f"coalesce({e}, '\\N')")
+    return "concat_ws(chr(1), " + ", ".join(parts) + ")"
+
+
+def _digest_part(name: str) -> str:
+    return (f"SELECT '{name}' AS table_name, count(*) AS rows, "
+            f"coalesce(sum(('0x' || substr(sha256({_canonical(name)}), 1, 15))::UBIGINT), 0)::DECIMAL(38, 0) "
+            f"AS digest FROM {name}")
+
+
+DATASET_FINGERPRINT_SQL = "\nUNION ALL\n".join(_digest_part(c[0]) for c in _CENSUS)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pennant.plans import evaluation, reports, standings
+from pennant.plans import evaluation, pages, reports, standings
 from pennant.plans import standings_sql as Q
 
 from frames import assert_same_rows, duck
@@ -35,9 +35,17 @@ CASES = [
     (evaluation.fold_scorecard, Q.FOLD_SCORECARD_SQL, ["season", "metric"]),
     (evaluation.milestone_metrics, Q.MILESTONE_METRICS_SQL, ["milestone"]),
     (evaluation.slice_vs_baseline, Q.SLICE_VS_BASELINE_SQL, ["season", "slice"]),
+    (reports.dataset_census, Q.DATASET_CENSUS_SQL, ["table_name"]),
+    (pages.dataset_fingerprint, Q.DATASET_FINGERPRINT_SQL, ["table_name"]),
 ]
 
 
+def test_quarantine_matches_reference_sql(spark, sf01):
+    got = standings.daily_quarantine(spark, sf01).toPandas()
+    expected = duck(sf01).execute(Q.DAILY_QUARANTINE_SQL).df()
+    assert len(got) == len(expected) and sorted(got.posted) == sorted(expected.posted)
+
+
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf01, job, sql, key):
     expected = duck(sf01).execute(sql).df()
