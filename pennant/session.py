@@ -8,7 +8,6 @@ intermediate tables from the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,10 +80,6 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["local_session", "ensure_checkpoint_dir", "scratch_dir", "apply_recommended",
-           "local_path", "RECOMMENDED_CONF", "os"]
-
-
 def materialize(df):
     """Cut a DataFrame's lineage by checkpointing it to the session's shared folder.
 
