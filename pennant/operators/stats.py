@@ -103,9 +103,11 @@ def team_table(raw: DataFrame, spec) -> DataFrame:
 
 def clean_player_batting(basic: DataFrame, detail: DataFrame) -> DataFrame:
     """Cleaned batting lines, one per (league, season, player_id, team), with detail columns."""
-    b = basic.withColumns({"team": C.trim_name("team"), "player_name": C.clean_name("player_name")})
+    # Deduplicate on raw cells first, so the name normalisation (the one Python step) runs only
+    # when a caller actually reads player_name; feature jobs prune it away.
+    b = basic.withColumn("team", C.trim_name("team"))
     b = one_per_key(b, PLAYER_KEY, [C.to_int("list_pos").asc_nulls_last(), F.col("player_name")])
-    b = b.select(*PLAYER_KEY, "player_name",
+    b = b.select(*PLAYER_KEY, C.clean_name("player_name").alias("player_name"),
                  *[clean_cell(c, k).alias(c) for c, k in PLAYER_BATTING_SPEC])
     d = detail.withColumn("team", C.trim_name("team"))
     d = one_per_key(d, PLAYER_KEY, [C.to_int("list_pos").asc_nulls_last(), F.col("player_name")])
@@ -117,9 +119,9 @@ def clean_player_batting(basic: DataFrame, detail: DataFrame) -> DataFrame:
 
 def clean_player_pitching(raw: DataFrame) -> DataFrame:
     """Cleaned pitching lines, one per (league, season, player_id, team)."""
-    p = raw.withColumns({"team": C.trim_name("team"), "player_name": C.clean_name("player_name")})
+    p = raw.withColumn("team", C.trim_name("team"))
     p = one_per_key(p, PLAYER_KEY, [C.to_int("list_pos").asc_nulls_last(), F.col("player_name")])
-    return p.select("league", "season", "player_id", "player_name", "team",
+    return p.select("league", "season", "player_id", C.clean_name("player_name").alias("player_name"), "team",
                     *[clean_cell(c, k).alias(c) for c, k in PLAYER_PITCHING_SPEC])
 
 

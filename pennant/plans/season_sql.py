@@ -58,8 +58,7 @@ def _players(name: str, spec, extra: str = "") -> str:
     return f"""SELECT league, season, player_id, name_t AS player_name, team_t AS team, {cols} FROM (
   SELECT *, trim(team) AS team_t, trim(nfc_normalize(player_name)) AS name_t FROM {name}
   QUALIFY row_number() OVER (PARTITION BY league, season, player_id, trim(team)
-                             ORDER BY TRY_CAST({_num('list_pos')} AS INTEGER) NULLS LAST,
-                                      trim(nfc_normalize(player_name))) = 1)"""
+                             ORDER BY TRY_CAST({_num('list_pos')} AS INTEGER) NULLS LAST, player_name) = 1)"""
 
 
 _DETAIL = ", ".join(f"{_cell(c, k)} AS {c}" for c, k in PLAYER_DETAIL_SPEC)
