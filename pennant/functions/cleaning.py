@@ -46,13 +46,19 @@ def to_date_lenient(c, formats=POSTED_DATE_FORMATS) -> Column:
     return F.coalesce(*parsed)
 
 
-def innings(c) -> Column:
+def innings(c, thirds_after_point: bool = False) -> Column:
     """Fractional innings as a double.
 
     ``'123 1/3'`` is 123.333..., ``'2/3'`` is 0.666..., any other text reads as
     a plain decimal (so ``'5.1'`` is 5.1) and ``'-'``, blank or junk is NULL.
+    With ``thirds_after_point`` the box-score spelling ``'5.1'`` / ``'5.2'``
+    means 5 1/3 and 5 2/3 innings.
     """
     s = F.trim(F.translate(_col(c), ",", ""))
+    if thirds_after_point:
+        pat = r"^(\d+)\.([012])$"
+        thirds = F.regexp_extract(s, pat, 1).try_cast("double") + F.regexp_extract(s, pat, 2).try_cast("double") / 3
+        return F.when(F.regexp_extract(s, pat, 0) != "", thirds).otherwise(innings(c))
     mixed = F.regexp_extract(s, r"^(\d+)\s+(\d+)/(\d+)$", 0) != ""
     frac = F.regexp_extract(s, r"^(\d+)/(\d+)$", 0) != ""
     whole = F.regexp_extract(s, r"^(\d+)\s+(\d+)/(\d+)$", 1).try_cast("double")
@@ -67,13 +73,16 @@ def innings(c) -> Column:
     )
 
 
-def record_counts(c, kind: str) -> dict[str, Column]:
+def record_counts(c, kind: str, decided_only: bool = False) -> dict[str, Column]:
     """Decode a win-draw-loss record into counts and a rate.
 
     ``kind='recent'`` reads ``'6승1무3패'`` (each count found on its own);
     ``kind='split'`` reads ``'5-1-2'`` (wins-draws-losses).  A NULL,
     unparseable or 0-0-0 record gives zeros and rate 0.  The rate counts
-    draws: wins / (wins + draws + losses).
+    draws: wins / (wins + draws + losses).  With ``decided_only`` the rate is
+    wins / (wins + losses) and a record without a decided game (or one that
+    cannot be read) gives a NULL rate, as the alternative blended model reads
+    records.
     """
     s = F.coalesce(_col(c), F.lit(""))
     if kind == "recent":
@@ -92,6 +101,9 @@ def record_counts(c, kind: str) -> dict[str, Column]:
         w, d, l = [F.when(bad, F.lit(0)).otherwise(x) for x in (w, d, l)]
     else:
         raise ValueError(f"unknown record kind {kind!r}")
+    if decided_only:
+        decided = w + l
+        return {"wins": w, "draws": d, "losses": l, "win_rate": F.when(decided > 0, w / decided)}
     total = w + d + l
     rate = F.when(total > 0, w / total).otherwise(F.lit(0.0))
     return {"wins": w, "draws": d, "losses": l, "win_rate": rate}

@@ -112,3 +112,10 @@ def pick_top(df: DataFrame, score_col: str, k: int = QUALIFYING_SLOTS, group: li
 def percent(c: Column, digits: int = 1) -> Column:
     """A probability as a percentage, rounded half to even."""
     return F.bround(c * 100, digits)
+
+
+def first_row_at_max_games(df: DataFrame, key: list[str], games_col: str = "games",
+                           date_col: str = "date") -> DataFrame:
+    """Per key, the earliest row among those with the key's largest games count."""
+    w = Window.partitionBy(*key).orderBy(F.col(games_col).desc_nulls_last(), F.col(date_col))
+    return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")

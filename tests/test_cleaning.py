@@ -65,3 +65,11 @@ def test_streaks(spark):
 def test_names_are_trimmed_and_composed(spark):
     decomposed = "\u1100\u1161"  # made up for the test: the syllable written as two jamo
     assert one(spark, "  " + decomposed + " ", C.clean_name) == "\uac00"
+
+
+def test_alternative_readings(spark):
+    assert abs(one(spark, "5.2", lambda c: C.innings(c, thirds_after_point=True)) - (5 + 2 / 3)) < 1e-12
+    assert one(spark, "5.5", lambda c: C.innings(c, thirds_after_point=True)) == 5.5
+    df = spark.createDataFrame([("5-1-2",), ("0-3-0",), ("n/a",)], "h string")
+    rate = C.record_counts("h", "split", decided_only=True)["win_rate"]
+    assert [r[0] for r in df.select(rate).collect()] == [5 / 7, None, None]
