@@ -167,12 +167,12 @@ FOLD_COLUMNS = ["season", "rows", "test_auc", "train_auc", "gap", "brier", "f1",
                 "accuracy"]
 
 
-def _fold(table: DataFrame, season: int, cfg: VoteConfig, earlier_only: bool):
+def fit_fold(table: DataFrame, season: int, cfg: VoteConfig, earlier_only: bool):
+    """Fit one fold and score its held-out season: (fold metrics row, out-of-fold scores)."""
     train = table.where(F.col("season") < season) if earlier_only else table.where(F.col("season") != season)
     test = table.where(F.col("season") == season)
     model = fit_vote(train, cfg)
-    oof = model.transform(test.where(F.col(LABEL).isNotNull()))
-    oof = prep_oof(oof, season)
+    oof = out_of_fold(model.transform(test.where(F.col(LABEL).isNotNull())))
     fitted = model.transform(weighted_rows(train).select(*table.columns))
     test_panel = oof.withColumnRenamed(LABEL, "label").withColumnRenamed("prob", "score")
     train_panel = fitted.withColumnRenamed(LABEL, "label").withColumnRenamed("prob", "score")
@@ -185,7 +185,8 @@ def _fold(table: DataFrame, season: int, cfg: VoteConfig, earlier_only: bool):
     return row, oof
 
 
-def prep_oof(scored: DataFrame, season: int) -> DataFrame:
+def out_of_fold(scored: DataFrame) -> DataFrame:
+    """The out-of-fold score columns of scored held-out rows."""
     return scored.select("season", "date", "league", "team", LABEL, "games_played_ratio", "prob")
 
 
@@ -200,7 +201,7 @@ def backtest(table: DataFrame, folds: list[int], cfg: VoteConfig | None = None,
     cfg = cfg or VoteConfig()
     spark = table.sparkSession
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda s: _fold(table, s, cfg, earlier_only), folds))
+        results = list(pool.map(lambda s: fit_fold(table, s, cfg, earlier_only), folds))
     schema = ("season int, rows bigint, test_auc double, train_auc double, gap double, brier double, "
               "f1 double, precision double, recall double, accuracy double")
     metrics = spark.createDataFrame([r for r, _ in results], schema)

@@ -290,7 +290,7 @@ def select_features(spark: SparkSession, base_dir: str, keep: int = 20, first_fo
         trees = V.VoteConfig(features=list(CANDIDATE_FEATURES), weights={"rf": 1.0, "gbt_a": 1.0, "gbt_b": 1.0})
         imp = tree_importance(V.fit_vote(train, trees), spark).where(F.col("rank") <= keep).collect()
         chosen = [r["feature"] for r in sorted(imp, key=lambda r: r["rank"])]
-        row, _ = V._fold(table, season, V.VoteConfig(features=chosen), False)
+        row, _ = V.fit_fold(table, season, V.VoteConfig(features=chosen), False)
         return [(season, r["feature"], r["rank"], row[2]) for r in imp]
 
     with ThreadPoolExecutor(max_workers=4) as pool:
