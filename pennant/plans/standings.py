@@ -86,8 +86,12 @@ def scored_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     Columns: the score columns plus ``label`` (postseason) and ``score``
     (the standing score).  Evaluation jobs take any panel of this shape.
     """
-    scores = S.with_standing_score(clean_daily(spark, base_dir)).select(*SCORE_COLUMNS)
-    lab = labels(spark, base_dir).select(*TEAM_SEASON, F.col("postseason").alias("label"))
+    all_labels = labels(spark, base_dir)
+    # Only labelled league-seasons can join a label, so the rest is dropped before any cleaning work.
+    raw = read_raw(spark, base_dir, "standings_daily").join(
+        all_labels.select("league", "season").distinct(), ["league", "season"], "left_semi")
+    scores = S.with_standing_score(ST.clean_daily_standings(raw)).select(*SCORE_COLUMNS)
+    lab = all_labels.select(*TEAM_SEASON, F.col("postseason").alias("label"))
     return scores.join(lab, TEAM_SEASON, "inner").withColumn("score", F.col("standing_score"))
 
 
