@@ -582,3 +582,36 @@ def _digest_part(name: str) -> str:
 
 
 DATASET_FINGERPRINT_SQL = "\nUNION ALL\n".join(_digest_part(c[0]) for c in _CENSUS)
+
+MEAN_ROC_SQL = "WITH " + PANEL_CTE + r""",
+s AS (
+  SELECT season, score AS threshold, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM panel WHERE score IS NOT NULL AND label IS NOT NULL GROUP BY season, score),
+t AS (SELECT season, sum(pos) AS P, sum(neg) AS N FROM s GROUP BY season HAVING sum(pos) > 0 AND sum(neg) > 0),
+c AS (
+  SELECT s.season, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, pos, neg
+  FROM s WINDOW w AS (PARTITION BY season ORDER BY threshold DESC)),
+seg AS (
+  SELECT c.season, c.fp::DOUBLE / t.N AS fpr, c.tp::DOUBLE / t.P AS tpr,
+    (c.fp - c.neg)::DOUBLE / t.N AS prev_fpr, (c.tp - c.pos)::DOUBLE / t.P AS prev_tpr
+  FROM c JOIN t ON t.season = c.season),
+grid AS (SELECT g, g::DOUBLE / 99.0::DOUBLE AS x FROM range(100) r(g)),
+cand AS (
+  SELECT seg.season, grid.g,
+    CASE WHEN seg.fpr = grid.x THEN seg.tpr WHEN seg.prev_fpr = grid.x THEN seg.prev_tpr
+         WHEN seg.prev_fpr < grid.x AND grid.x < seg.fpr
+         THEN seg.prev_tpr + (seg.tpr - seg.prev_tpr) * (grid.x - seg.prev_fpr) / (seg.fpr - seg.prev_fpr) END AS v
+  FROM seg JOIN grid ON seg.prev_fpr <= grid.x AND grid.x <= seg.fpr),
+per AS (SELECT season, g, CASE WHEN g = 0 THEN 0.0 ELSE max(v) END AS tpr FROM cand GROUP BY season, g),
+agg AS (
+  SELECT g, avg(tpr) AS mean_tpr, stddev_pop(tpr) AS std_tpr, count(DISTINCT season) AS seasons FROM per GROUP BY g),
+pinned AS (
+  SELECT g, g::DOUBLE / 99.0::DOUBLE AS fpr, CASE WHEN g = 99 THEN 1.0 ELSE mean_tpr END AS mean_tpr, std_tpr, seasons
+  FROM agg),
+area AS (
+  SELECT *, (fpr - lag(fpr) OVER (ORDER BY g)) * (mean_tpr + lag(mean_tpr) OVER (ORDER BY g)) / 2.0 AS seg_area
+  FROM pinned)
+SELECT g::INTEGER AS grid_point, fpr, mean_tpr, std_tpr, sum(seg_area) OVER () AS auc,
+  (max(seasons) OVER ())::INTEGER AS seasons
+FROM area
+"""

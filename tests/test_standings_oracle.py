@@ -36,6 +36,7 @@ CASES = [
     (evaluation.milestone_metrics, Q.MILESTONE_METRICS_SQL, ["milestone"]),
     (evaluation.slice_vs_baseline, Q.SLICE_VS_BASELINE_SQL, ["season", "slice"]),
     (reports.dataset_census, Q.DATASET_CENSUS_SQL, ["table_name"]),
+    (evaluation.mean_roc, Q.MEAN_ROC_SQL, ["grid_point"]),
     (pages.dataset_fingerprint, Q.DATASET_FINGERPRINT_SQL, ["table_name"]),
 ]
 
