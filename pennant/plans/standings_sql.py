@@ -615,3 +615,17 @@ SELECT g::INTEGER AS grid_point, fpr, mean_tpr, std_tpr, sum(seg_area) OVER () A
   (max(seasons) OVER ())::INTEGER AS seasons
 FROM area
 """
+
+ROSTER_FEED_SQL = r"""
+WITH f AS (
+  SELECT *, json_transform(payload, '{"rows": [{"row": [{"Text": "VARCHAR"}]}]}') AS p FROM roster_feed
+  QUALIFY row_number() OVER (PARTITION BY league, season ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+r AS (SELECT fetch_id, league, season, fetched_at, unnest(p.rows) AS r, generate_subscripts(p.rows, 1) AS pos FROM f),
+c AS (SELECT *, list_transform(r.row, lambda x: trim(x.Text)) AS cells FROM r),
+k AS (
+  SELECT * FROM c WHERE len(cells) >= 5 AND starts_with(cells[1], CAST(season AS VARCHAR)))
+SELECT league, season, (row_number() OVER (PARTITION BY fetch_id ORDER BY pos))::INTEGER AS row_no, fetched_at,
+  cells[1] AS event_date_text, try_strptime(cells[1], '%Y-%m-%d')::DATE AS event_date, cells[2] AS event_type,
+  cells[3] AS team, cells[4] AS player, CASE WHEN cells[5] <> '' THEN cells[5] END AS note
+FROM k
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -35,7 +36,10 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     if isinstance(v, pd.Timestamp):
+        v = v.tz_convert(None) if v.tzinfo is not None else v
         return v.date() if v.hour == 0 and v.minute == 0 and v.second == 0 else v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 

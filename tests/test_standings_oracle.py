@@ -2,7 +2,7 @@
 
 import pytest
 
-from pennant.plans import evaluation, pages, reports, standings
+from pennant.plans import evaluation, pages, reports, standings, streams
 from pennant.plans import standings_sql as Q
 
 from frames import assert_same_rows, duck
@@ -37,6 +37,7 @@ CASES = [
     (evaluation.slice_vs_baseline, Q.SLICE_VS_BASELINE_SQL, ["season", "slice"]),
     (reports.dataset_census, Q.DATASET_CENSUS_SQL, ["table_name"]),
     (evaluation.mean_roc, Q.MEAN_ROC_SQL, ["grid_point"]),
+    (streams.ingest_roster_feed, Q.ROSTER_FEED_SQL, ["league", "season", "row_no"]),
     (pages.dataset_fingerprint, Q.DATASET_FINGERPRINT_SQL, ["table_name"]),
 ]
 
