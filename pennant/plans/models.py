@@ -196,15 +196,20 @@ def learning_curve(spark: SparkSession, base_dir: str, steps: int = 15, min_rows
     train, val, feats = sparse_split(spark, base_dir)
     ordered = materialize(nested_ordinal(train, ["season", "team"], ["date", "league"], "_ord"))
     n = ordered.count()
-    out = []
-    for i in range(1, steps + 1):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def step(i: int):
         f = 0.1 + 0.9 * (i - 1) / (steps - 1)
         k = min(n, max(min_rows, int(n * f)))
         part = ordered.where(F.col("_ord") <= k).drop("_ord")
         model = SP.fit_sparse_logistic(part, feats)
-        tl = model.score(part).agg(SP.log_loss(None)).collect()[0][0]
-        vl = model.score(val).agg(SP.log_loss(None)).collect()[0][0]
-        out.append((i, k, tl, vl, vl - tl))
+        tl = model.score(part).agg(SP.log_loss()).collect()[0][0]
+        vl = model.score(val).agg(SP.log_loss()).collect()[0][0]
+        return (i, k, tl, vl, vl - tl)
+
+    # The refits are independent Spark jobs; a few run at once.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = list(pool.map(step, range(1, steps + 1)))
     return spark.createDataFrame(out, "step int, train_rows bigint, train_logloss double, val_logloss double, "
                                       "gap double")
 
@@ -320,29 +325,42 @@ def compare_configs(spark: SparkSession, base_dir: str, first_fold: int = FIRST_
     table = training_table(spark, base_dir)
     folds = V.labelled_seasons(table, first_fold)
 
-    def combos(df: DataFrame, weights: dict) -> F.Column:
+    def combo(weights: dict) -> F.Column:
         total = sum(weights.values())
         return sum(F.lit(w) * F.col("prob_" + m) for m, w in weights.items()) / F.lit(total)
 
+    def long_scores(probs: DataFrame, names: list[str]) -> DataFrame:
+        """One row per (config, scored row): the configs sharing a fit are scored in one pass."""
+        per_config = F.array(*[F.struct(F.lit(n).alias("config"), combo(COMPARE_CONFIGS[n]).alias("score"))
+                               for n in names])
+        return probs.select("*", F.explode(per_config).alias("_c")).select(
+            "*", F.col("_c.config").alias("config"), F.col("_c.score").alias("score")).drop("_c")
+
     def one(season: int):
         train = table.where(F.col("season") != season)
         test = table.where((F.col("season") == season) & F.col("postseason").isNotNull())
-        fitted = {"20": V.fit_vote(train, V.VoteConfig()),
-                  "36": V.fit_vote(train, V.VoteConfig(features=list(CANDIDATE_FEATURES)))}
         train_rows = V.weighted_rows(train).select(*table.columns)
+        fits = {"20": V.fit_vote(train, V.VoteConfig()),
+                "36": V.fit_vote(train, V.VoteConfig(features=list(CANDIDATE_FEATURES)))}
+        groups = {"20": [n for n in COMPARE_CONFIGS if n != "all36"], "36": ["all36"]}
+        te_parts, tr_parts = [], []
+        for key, model in fits.items():
+            te_parts.append(long_scores(materialize(model.model_probs(test)), groups[key]).select(
+                "league", "season", "date", "team", "games_played_ratio", "config", "score",
+                F.col("postseason").alias("label")))
+            tr_parts.append(long_scores(materialize(model.model_probs(train_rows)), groups[key]).select(
+                "config", "score", F.col("postseason").alias("label")))
+        te, tr = te_parts[0].unionByName(te_parts[1]), tr_parts[0].unionByName(tr_parts[1])
+        auc = {r["config"]: r["auc"] for r in M.roc_auc(te, ["config"]).collect()}
+        tr_auc = {r["config"]: r["auc"] for r in M.roc_auc(tr, ["config"]).collect()}
+        brier = {r["config"]: r["brier"] for r in M.binary_metrics(te, ["config"]).collect()}
         out = []
-        for name, weights in COMPARE_CONFIGS.items():
-            model = fitted["36" if name == "all36" else "20"]
-            te = model.model_probs(test).withColumn("score", combos(test, weights))
-            tr = model.model_probs(train_rows).withColumn("score", combos(train_rows, weights))
-            te = te.withColumnRenamed("postseason", "label")
-            tr = tr.withColumnRenamed("postseason", "label")
-            auc = M.roc_auc(te, []).collect()[0]["auc"]
-            tr_auc = M.roc_auc(tr, []).collect()[0]["auc"]
-            brier = M.binary_metrics(te, []).collect()[0]["brier"]
-            hits = EV.checkpoint_hits(te, [1.01]).agg(F.avg("hits")).collect()[0][0]
-            gap = None if auc is None or tr_auc is None else tr_auc - auc
-            out.append((name, season, auc, brier, gap, hits))
+        for name in COMPARE_CONFIGS:
+            part = te.where(F.col("config") == name)
+            hits = EV.checkpoint_hits(part, [1.01]).agg(F.avg("hits")).collect()[0][0]
+            a, b = auc.get(name), tr_auc.get(name)
+            gap = None if a is None or b is None else b - a
+            out.append((name, season, a, brier.get(name), gap, hits))
         return out
 
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -414,15 +432,22 @@ def model_search(spark: SparkSession, base_dir: str, splits: int = 3, out_dir: s
         from pyspark.ml.functions import vector_to_array
         return model.transform(df).withColumn("prob", vector_to_array(F.col("_p"))[1])
 
+    from concurrent.futures import ThreadPoolExecutor
+
+    def split_auc(task):
+        kind, params, s = task
+        m = fit(kind, params, rows.where(F.col("season") < s))
+        te = score(m, rows.where(F.col("season") == s)).select(
+            F.col("postseason").alias("label"), F.col("prob").alias("score"))
+        return M.roc_auc(te, []).collect()[0]["auc"]
+
+    tasks = [(kind, params, s) for kind, params in SEARCH_SPACE for s in folds]
+    # Candidate-split fits are independent Spark jobs; a few run at once.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        aucs = list(pool.map(split_auc, tasks))
     board = []
     for i, (kind, params) in enumerate(SEARCH_SPACE):
-        aucs = []
-        for s in folds:
-            m = fit(kind, params, rows.where(F.col("season") < s))
-            te = score(m, rows.where(F.col("season") == s)).select(
-                F.col("postseason").alias("label"), F.col("prob").alias("score"))
-            aucs.append(M.roc_auc(te, []).collect()[0]["auc"])
-        good = [a for a in aucs if a is not None]
+        good = [a for a in aucs[i * len(folds):(i + 1) * len(folds)] if a is not None]
         board.append((i + 1, kind, json.dumps(params, sort_keys=True), len(folds),
                       sum(good) / len(good) if good else None))
     df = spark.createDataFrame(board, "candidate int, model string, params string, folds int, mean_auc double")
