@@ -147,7 +147,11 @@ def fit_vote(train: DataFrame, cfg: VoteConfig | None = None) -> VoteModel:
         stats = [dict(r, mean=0.0, std=1.0) for r in stats]
     x = prep.apply_standardizer(rows, stats, cfg.features)
     x = x.select(*KEY, F.col(LABEL).cast("double").alias(LABEL), "forest_weight", "booster_weight",
-                 "logistic_weight", *cfg.features).persist()
+                 "logistic_weight", *cfg.features)
+    # Tree bagging and subsampling draw per partition, so rows are placed and ordered by their key:
+    # the same input and seed then give the same models whatever the upstream partitioning.
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    x = x.repartition(parts, *KEY).sortWithinPartitions(*KEY).persist()
     try:
         n = x.count()
         est = _estimators(cfg, float(n))
