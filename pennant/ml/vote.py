@@ -65,7 +65,7 @@ def _estimators(cfg: VoteConfig, n_rows: float) -> dict:
         est["lr"] = LogisticRegression(
             featuresCol="features", labelCol=LABEL, weightCol="logistic_weight",
             regParam=1.0 / (cfg.lr_c * max(n_rows, 1.0)), elasticNetParam=0.0, standardization=False,
-            maxIter=100, tol=1e-6, probabilityCol="p_lr", rawPredictionCol="raw_lr",
+            maxIter=300, tol=1e-10, probabilityCol="p_lr", rawPredictionCol="raw_lr",
             predictionCol="pred_lr")
     if "rf" in cfg.models():
         est["rf"] = RandomForestClassifier(

@@ -75,3 +75,13 @@ def test_backtest_folds_are_disjoint(spark):
     assert {r.season for r in oof.select("season").distinct().collect()} == {2027, 2028}
     for r in rows:
         assert 0.0 <= r.test_auc <= 1.0 and abs(r.gap - (r.train_auc - r.test_auc)) < 1e-12
+
+
+def test_same_input_and_seed_give_same_scores(spark):
+    table = planted(spark, seasons=(2026, 2027))
+    a = V.fit_vote(table.repartition(1)).transform(table).select("league", "season", "date", "team", "prob")
+    b = V.fit_vote(table.repartition(7)).transform(table).select("league", "season", "date", "team", "prob")
+    got = {tuple(r[:4]): r[4] for r in a.collect()}
+    for r in b.collect():
+        # Sums inside the fits may combine partitions in any order, so allow rounding noise.
+        assert abs(got[tuple(r[:4])] - r[4]) < 1e-6
