@@ -119,14 +119,14 @@ class VoteModel:
     def save(self, path: str) -> None:
         """Save the pipeline and the standardiser statistics under ``path``."""
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         spark.createDataFrame(self.stats, "feature string, median double, mean double, std double").write.mode(
             "overwrite").parquet(f"{path}/stats")
 
 
 def load_vote(path: str, cfg: VoteConfig | None = None) -> VoteModel:
     """Reload a saved vote; it scores exactly as the fitted one did."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     stats = [r.asDict() for r in spark.read.parquet(f"{path}/stats").collect()]
     return VoteModel(stats, PipelineModel.load(f"{path}/pipeline"), cfg or VoteConfig())
 

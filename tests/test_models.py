@@ -85,3 +85,13 @@ def test_same_input_and_seed_give_same_scores(spark):
     for r in b.collect():
         # Sums inside the fits may combine partitions in any order, so allow rounding noise.
         assert abs(got[tuple(r[:4])] - r[4]) < 1e-6
+
+
+def test_saved_vote_reloads_and_scores_identically(spark, tmp_path):
+    table = planted(spark, seasons=(2026, 2027))
+    model = V.fit_vote(table)
+    model.save(str(tmp_path / "vote"))
+    again = V.load_vote(str(tmp_path / "vote"))
+    a = {tuple(r[:4]): r[4] for r in model.transform(table).select("league", "season", "date", "team", "prob").collect()}
+    for r in again.transform(table).select("league", "season", "date", "team", "prob").collect():
+        assert a[tuple(r[:4])] == r[4]
