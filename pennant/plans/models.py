@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pennant.config import FINAL_FEATURES, LEAGUE_DAY, QUALIFYING_SLOTS
+from pennant.config import FINAL_FEATURES, QUALIFYING_SLOTS
 from pennant.ml import prep
 from pennant.ml import vote as V
 from pennant.operators import scores as S
