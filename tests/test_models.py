@@ -95,3 +95,28 @@ def test_saved_vote_reloads_and_scores_identically(spark, tmp_path):
     a = {tuple(r[:4]): r[4] for r in model.transform(table).select("league", "season", "date", "team", "prob").collect()}
     for r in again.transform(table).select("league", "season", "date", "team", "prob").collect():
         assert a[tuple(r[:4])] == r[4]
+
+
+def test_shapley_values_add_up(spark):
+    from pennant.ml import sparse as SP
+    table = planted(spark, seasons=(2026, 2027)).na.fill(0.5, ["win_rate"])
+    feats = list(FINAL_FEATURES)
+    model = SP.fit_sparse_logistic(table, feats)
+    key = ["league", "season", "date", "team"]
+    background = table.orderBy(*key).limit(10)
+    explained = table.orderBy(F.col("date").desc(), "team").limit(4)
+    values = SP.shapley_values(model, background, explained, key, permutations=3, seed=7)
+    sums = {tuple(r[:4]): r[4] for r in values.groupBy(*key).agg(F.sum("shap_value")).collect()}
+    base = model.score(background).agg(F.avg("prob")).first()[0]
+    probs = {tuple(r[:4]): r[4] for r in model.score(explained).select(*key, "prob").collect()}
+    assert len(sums) == 4
+    for k, s in sums.items():
+        assert abs(s - (probs[k] - base)) < 1e-6
+
+
+def test_team_pca_components_are_centred_and_uncorrelated(spark, sf01):
+    from pennant.plans import models
+    rows = models.team_pca(spark, sf01).toPandas()
+    assert abs(rows.pc1.mean()) < 1e-9 and abs(rows.pc2.mean()) < 1e-9
+    assert abs(np.corrcoef(rows.pc1, rows.pc2)[0, 1]) < 1e-6
+    assert set(rows.tier) <= {"top", "middle", "bottom"}
