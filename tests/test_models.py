@@ -120,3 +120,31 @@ def test_team_pca_components_are_centred_and_uncorrelated(spark, sf01):
     assert abs(rows.pc1.mean()) < 1e-9 and abs(rows.pc2.mean()) < 1e-9
     assert abs(np.corrcoef(rows.pc1, rows.pc2)[0, 1]) < 1e-6
     assert set(rows.tier) <= {"top", "middle", "bottom"}
+
+
+def test_importance_laws(spark):
+    from pennant.plans import models
+    table = planted(spark, seasons=(2026, 2027))
+    trees = V.VoteConfig(weights={"rf": 1.0, "gbt_a": 1.0, "gbt_b": 1.0})
+    imp = models.tree_importance(V.fit_vote(table, trees), spark).collect()
+    assert sorted(r.feature for r in imp) == sorted(FINAL_FEATURES)
+    assert all(r.importance >= 0 for r in imp) and abs(sum(r.importance for r in imp) - 1) < 1e-9
+    assert sorted(r.rank for r in imp) == list(range(1, len(FINAL_FEATURES) + 1))
+    for r in imp:
+        want = next((p for p in ("prev", "dyn", "avg3yr", "trend") if r.feature.startswith(p + "_")), "current")
+        assert r.family == want
+
+
+def test_forecast_normalises_and_ranks_each_day(spark):
+    from pennant.plans import models
+    table = planted(spark, seasons=(2026, 2027, 2028))
+    train = table.where(F.col("season") < 2028)
+    score = table.where(F.col("season") == 2028).drop("postseason")
+    out, _ = models.forecast(train, score)
+    rows = out.toPandas()
+    assert rows.prob_raw.between(0, 1).all()
+    for _, day in rows.groupby(["league", "season", "date"]):
+        expected = np.minimum(1.0, 5 * day.prob_raw / day.prob_raw.sum())
+        assert np.allclose(day.prob_norm.values, expected.values, atol=1e-12)
+        order = day.sort_values(["prob_norm", "team"], ascending=[False, True])
+        assert list(order.pred_rank) == list(range(1, len(day) + 1))
