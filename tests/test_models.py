@@ -148,3 +148,12 @@ def test_forecast_normalises_and_ranks_each_day(spark):
         assert np.allclose(day.prob_norm.values, expected.values, atol=1e-12)
         order = day.sort_values(["prob_norm", "team"], ascending=[False, True])
         assert list(order.pred_rank) == list(range(1, len(day) + 1))
+
+
+def test_boosting_loss_curve_laws(spark, sf001):
+    from pennant.plans import models
+    rows = models.boosting_loss_curve(spark, sf001).collect()
+    assert [r["round"] for r in rows] == list(range(1, 41))
+    assert sum(r.is_best for r in rows) == 1
+    assert all(r.train_logloss > 0 and r.val_logloss > 0 for r in rows)
+    assert all(abs(r.gap - (r.val_logloss - r.train_logloss)) < 1e-12 for r in rows)
