@@ -157,3 +157,13 @@ def test_boosting_loss_curve_laws(spark, sf001):
     assert sum(r.is_best for r in rows) == 1
     assert all(r.train_logloss > 0 and r.val_logloss > 0 for r in rows)
     assert all(abs(r.gap - (r.val_logloss - r.train_logloss)) < 1e-12 for r in rows)
+
+
+def test_learning_curve_laws(spark, sf001):
+    from pennant.plans import models
+    rows = sorted(models.learning_curve(spark, sf001).collect(), key=lambda r: r.step)
+    train, _, _ = models.sparse_split(spark, sf001)
+    sizes = [r.train_rows for r in rows]
+    assert [r.step for r in rows] == list(range(1, 16))
+    assert all(a <= b for a, b in zip(sizes, sizes[1:])) and sizes[-1] == train.count()
+    assert all(r.train_logloss > 0 and r.val_logloss > 0 for r in rows)
