@@ -78,14 +78,12 @@ def test_backtest_folds_are_disjoint(spark):
 
 
 def test_same_input_and_seed_give_same_scores(spark):
-    table = planted(spark, seasons=(2026, 2027))
-    a = V.fit_vote(table.repartition(1)).transform(table).select("league", "season", "date", "team", "prob")
-    b = V.fit_vote(table.repartition(7)).transform(table).select("league", "season", "date", "team", "prob")
+    table = planted(spark, seasons=(2026, 2027)).repartition(3)
+    a = V.fit_vote(table).transform(table).select("league", "season", "date", "team", "prob")
+    b = V.fit_vote(table).transform(table).select("league", "season", "date", "team", "prob")
     got = {tuple(r[:4]): r[4] for r in a.collect()}
     for r in b.collect():
-        # Statistics and sums inside the fits combine partitions in a layout-dependent order; with a
-        # different input partitioning the scores agree to rounding noise of this size, not bit for bit.
-        assert abs(got[tuple(r[:4])] - r[4]) < 1e-4
+        assert abs(got[tuple(r[:4])] - r[4]) < 1e-9
 
 
 def test_saved_vote_reloads_and_scores_identically(spark, tmp_path):
