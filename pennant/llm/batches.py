@@ -94,3 +94,11 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     for i in range(length):
         out = mixed(out * MIX + hashes[i:i + n])
     return out
+
+
+def ragged_take(values: np.ndarray, bounds: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows ``index`` of a ragged array, joined, and where each taken row starts and ends."""
+    counts = np.diff(bounds)[index]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    places = np.arange(ends[-1]) + np.repeat(bounds[:-1][index] - ends[:-1], counts)
+    return values[places], ends
