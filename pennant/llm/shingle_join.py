@@ -7,8 +7,8 @@ linked, and every document gets the smallest id of its group.  No link is lost:
 2. Two similar sets share one of the first quarter of their shingles in any common order.
    These shingles are the join keys; shingles that many documents share come last in the
    order, so common passages seldom serve as keys.
-3. Each set is compared with the smallest set under the same key.  Sets already in one
-   group need no further comparison, which spares the pairs within a group of near copies.
+3. Each set is first compared with one leader, the smallest set under one of its keys.  Sets
+   already in one group need no further comparison, which spares the pairs within a group of near copies.
 4. The other sets meet the rest of their key inside size-banded tiles.  The bit counts of
    hashed bitmap signatures bound the overlap from above, and pairs that pass are decided by
    exact intersection of the sorted shingle arrays.
@@ -23,7 +23,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,8 @@ SHINGLE_WORDS = 5
 SIGNATURE = [f"bits{i}" for i in range(16)]
 # Shingles known to be common (16 bytes each); they only improve the order, never the result.
 COMMON_SHINGLES = 100_000
+# Ids of documents to compare (8 bytes each) that are sent to every executor; more are joined by shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -52,23 +54,29 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def _set_id(shingles: np.ndarray) -> int:
-    return int(mixed(np.array([mixed(shingles * MIX).sum() ^ np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
+def set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """One number per non-empty set, equal for equal sets in every task."""
+    if not sets:
+        return np.zeros(0, np.int64)
+    sizes = np.array([len(s) for s in sets])
+    sums = np.add.reduceat(mixed(np.concatenate(sets) * MIX), np.cumsum(sizes) - sizes)
+    return mixed(mixed(sums ^ sizes.astype(np.uint64))).view(np.int64)
 
 
 def _describe(batches):
     """``doc_id``, set size and set id per document, and the commonest shingles of each slice on its first row."""
     for part in slices(batches):
         sets = shingle_sets(part.column("text"))
+        sizes = np.array([len(s) for s in sets], np.int64)
+        ids = np.zeros(len(sets), np.int64)
+        ids[sizes > 0] = set_ids([s for s in sets if len(s)])
         found, docs = np.unique(np.concatenate(sets), return_counts=True)
         often = np.argsort(-docs, kind="stable")[:1000]
         often = often[docs[often] > 3]
-        common = [list(zip(found[often].view(np.int64).tolist(), docs[often].tolist()))]
+        common = [{"shingle": s, "docs": d} for s, d in zip(found[often].view(np.int64).tolist(), docs[often].tolist())]
         yield pa.RecordBatch.from_arrays([
-            part.column("doc_id"),
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-            pa.array([[{"shingle": s, "docs": d} for s, d in c] for c in common] + [None] * (len(sets) - 1),
+            part.column("doc_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0),
+            pa.array([common] + [None] * (len(sets) - 1),
                      pa.list_(pa.struct([("shingle", pa.int64()), ("docs", pa.int64())]))),
         ], ["doc_id", "n_shingles", "set_id", "common"])
 
@@ -78,25 +86,21 @@ def _keys_of(common: np.ndarray):
 
     def keys(batches):
         for part in slices(batches):
-            ids, sizes, found = [], [], []
-            for s in shingle_sets(part.column("text")):
-                if not len(s):
-                    continue
+            sets = [s for s in shingle_sets(part.column("text")) if len(s)]
+            found = []
+            for s in sets:
                 take = len(s) - math.ceil(0.75 * len(s)) + 1
                 if len(common):
                     at = np.minimum(np.searchsorted(common["shingle"], s), len(common) - 1)
                     place = np.where(common["shingle"][at] == s, common["place"][at], 0)
-                    first = np.argsort(place, kind="stable")[:take]
+                    found.append(s[np.argsort(place, kind="stable")[:take]])
                 else:
-                    first = slice(take)
-                found.append(s[first])
-                ids.append(_set_id(s))
-                sizes.append(len(s))
+                    found.append(s[:take])
             counts = [len(f) for f in found]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64()),
-                pa.array(np.repeat(np.array(ids, np.int64), counts)),
-                pa.array(np.repeat(np.array(sizes, np.int64), counts)),
+                pa.array(np.repeat(set_ids(sets), counts)),
+                pa.array(np.repeat(np.array([len(s) for s in sets], np.int64), counts)),
             ], ["key", "set_id", "size"])
 
     return keys
@@ -113,7 +117,7 @@ def _signatures(batches):
         ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays([
-            pa.array([_set_id(s) for s in sets], pa.int64()), pa.array(np.diff(ends).astype(np.int64)),
+            pa.array(set_ids(sets)), pa.array(np.diff(ends).astype(np.int64)),
             pa.ListArray.from_arrays(ends, flat), *[pa.array(packed[:, i]) for i in range(len(SIGNATURE))],
         ], ["set_id", "size", "shingles", *SIGNATURE])
 
@@ -137,6 +141,13 @@ def _may_overlap(a: str, b: str) -> Column:
     return different * 7 <= F.col(f"{a}.size") + F.col(f"{b}.size")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows written to and read from the shared folder, which takes less room than a checkpoint."""
+    path = scratch_dir(rows.sparkSession, "shingle-join")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _sizes_fit(a: Column, b: Column) -> Column:
     return (F.least(a, b) * 4 >= F.greatest(a, b) * 3)
 
@@ -171,23 +182,24 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     common.sort(order="shingle")
 
     # Keys that at least two different sets have; the smallest set of each key leads.
-    same_key = F.min("set_id").over(_window("key")) != F.max("set_id").over(_window("key"))
+    per_key = Window.partitionBy("key")
     keyed = texts.select("text").mapInArrow(_keys_of(common), "key long, set_id long, size long")
-    tiles = materialize(keyed.select("*", same_key.alias("shared"),
-                                     F.min(F.struct("size", "set_id")).over(_window("key")).alias("lead"))
-                        .where("shared").select("key", "set_id", "size", "lead").distinct())
+    tiles = _stored(keyed.select(
+        "*", (F.min("set_id").over(per_key) != F.max("set_id").over(per_key)).alias("shared"),
+        F.min(F.struct("size", "set_id")).over(per_key).alias("lead"))
+        .where("shared").select("key", "set_id", "size", F.col("lead.set_id").alias("lead")).distinct())
 
     # Sorted shingles and bitmaps of one document per set that has such a key.
     owners = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = owners.join(tiles.select("set_id").distinct(), "set_id", "left_semi").select("doc_id")
-    path = scratch_dir(docs.sparkSession, "shingle-sets")
+    wanted = materialize(owners.join(tiles.select("set_id").distinct(), "set_id", "left_semi").select("doc_id"))
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     columns = ", ".join(f"{c} long" for c in SIGNATURE)
-    (texts.join(wanted, "doc_id", "left_semi").select("text")
-     .mapInArrow(_signatures, f"set_id long, size long, shingles array<long>, {columns}").write.parquet(path))
-    sets = docs.sparkSession.read.parquet(path)
+    sets = _stored(texts.join(wanted, "doc_id", "left_semi").select("text")
+                   .mapInArrow(_signatures, f"set_id long, size long, shingles array<long>, {columns}"))
 
-    led = tiles.where(_sizes_fit(F.col("size"), F.col("lead.size")) & (F.col("set_id") != F.col("lead.set_id")))
-    first = materialize(_linked(led.select(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), sets))
+    led = tiles.groupBy("set_id").agg(F.min("lead").alias("lead")).where(F.col("set_id") != F.col("lead"))
+    first = materialize(_linked(led.select(F.col("lead").alias("a"), F.col("set_id").alias("b")), sets))
     links = first.union(_linked(_unsettled(tiles, connected_components(first), sets), sets))
     roots = connected_components(links)
 
@@ -200,11 +212,6 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _window(key: str):
-    from pyspark.sql import Window
-    return Window.partitionBy(key)
-
-
 def _unsettled(tiles: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs under one key that are not in one group yet and whose bitmaps leave room for a link.
 
@@ -213,14 +220,12 @@ def _unsettled(tiles: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame
     or the next.
     """
     band = F.floor(F.log("size") / math.log(4 / 3)).cast("int")
-    group = roots.select(F.col("node"), F.col("root"))
-    known = (tiles.join(group, F.col("set_id") == F.col("node"), "left")
-             .select("key", "set_id", "size", "lead", F.coalesce("root", "set_id").alias("group"))
-             .join(group.select(F.col("node").alias("lead_node"), F.col("root").alias("lead_root")),
-                   F.col("lead.set_id") == F.col("lead_node"), "left")
-             .select("key", "set_id", "size", "group", band.alias("band"),
-                     (F.coalesce("lead_root", "lead.set_id") != F.col("group")).alias("open")))
-    known = materialize(known)
+    of_set = roots.select(F.col("node").alias("set_id"), F.col("root").alias("set_root"))
+    of_lead = roots.select(F.col("node").alias("lead"), F.col("root").alias("lead_root"))
+    known = _stored(tiles.join(of_set, "set_id", "left").join(of_lead, "lead", "left")
+                    .withColumn("group", F.coalesce("set_root", "set_id"))
+                    .select("key", "set_id", "size", "group", band.alias("band"),
+                            (F.coalesce("lead_root", "lead") != F.col("group")).alias("open")))
     bits = sets.select(F.col("set_id").alias("of_set"), *SIGNATURE)
     open_keys = known.where("open").select("key").distinct()
     signed = (known.join(open_keys, "key", "left_semi").join(bits, F.col("set_id") == F.col("of_set")).drop("of_set"))
