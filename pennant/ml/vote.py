@@ -48,6 +48,8 @@ class VoteConfig:
     gbt_a_min_leaf: int = 30
     gbt_b_min_leaf: int = 50
     seed: int = 42
+    # Bagging and subsampling draw per partition, so the number of partitions is part of the model.
+    fit_partitions: int = 8
 
     def models(self) -> list[str]:
         return [m for m, w in self.weights.items() if w > 0]
@@ -141,17 +143,20 @@ def fit_vote(train: DataFrame, cfg: VoteConfig | None = None) -> VoteModel:
     """Fit the vote on labelled training rows."""
     cfg = cfg or VoteConfig()
     rows = weighted_rows(train)
-    stats = [r.asDict() for r in prep.fit_standardizer(rows, cfg.features).collect()]
+    # Sums depend on the order of rows in their last digits, which could move a value across a tree's
+    # split; statistics and weights are rounded above that.
+    stats = [{k: float(f"{v:.9g}") if isinstance(v, float) else v for k, v in r.asDict().items()}
+             for r in prep.fit_standardizer(rows, cfg.features).collect()]
     if not cfg.lr_scaled:
         # Unscaled presets only fill NULLs with the training medians.
         stats = [dict(r, mean=0.0, std=1.0) for r in stats]
     x = prep.apply_standardizer(rows, stats, cfg.features)
-    x = x.select(*KEY, F.col(LABEL).cast("double").alias(LABEL), "forest_weight", "booster_weight",
-                 "logistic_weight", *cfg.features)
+    x = x.select(*KEY, F.col(LABEL).cast("double").alias(LABEL),
+                 *[F.round(w, 9).alias(w) for w in ("forest_weight", "booster_weight", "logistic_weight")],
+                 *cfg.features)
     # Tree bagging and subsampling draw per partition, so rows are placed and ordered by their key:
     # the same input and seed then give the same models whatever the upstream partitioning.
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    x = x.repartition(parts, *KEY).sortWithinPartitions(*KEY).persist()
+    x = x.repartition(cfg.fit_partitions, *KEY).sortWithinPartitions(*KEY).persist()
     try:
         n = x.count()
         est = _estimators(cfg, float(n))

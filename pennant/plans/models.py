@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -162,7 +164,7 @@ def sparse_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shapley_importance(spark: SparkSession, base_dir: str, background: int = 100, explained: int = 500,
-                       permutations: int = 4, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+                       permutations: int = 8, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Permutation Shapley values of the sparse model on sampled validation rows.
 
     Background rows are a seeded sample of ``background`` training rows and
@@ -391,7 +393,7 @@ SEARCH_SPACE = [
 ]
 
 
-def model_search(spark: SparkSession, base_dir: str, splits: int = 3, out_dir: str | None = None) -> DataFrame:
+def model_search(spark: SparkSession, base_dir: str, splits: int = 5, out_dir: str | None = None) -> DataFrame:
     """Score a bounded candidate list by AUC over expanding season splits and keep the winner.
 
     Each split validates on one of the last ``splits`` labelled seasons and
@@ -457,7 +459,9 @@ def model_search(spark: SparkSession, base_dir: str, splits: int = 3, out_dir: s
     best = min(board, key=lambda r: (-(r[4] if r[4] is not None else -1), r[0]))
     winner = fit(best[1], json.loads(best[2]), rows)
     out_dir = out_dir or scratch_dir(spark, "model-search")
-    if not isinstance(winner, SP.SparseLogistic):
+    if isinstance(winner, SP.SparseLogistic):
+        winner.save(f"{out_dir}/winner")
+    else:
         winner.write().overwrite().save(f"{out_dir}/winner")
     return df
 
@@ -465,12 +469,13 @@ def model_search(spark: SparkSession, base_dir: str, splits: int = 3, out_dir: s
 def publish_forecast(spark: SparkSession, base_dir: str, version: str = "1", out_dir: str | None = None) -> DataFrame:
     """Publish series, rank, importance and latest tables, then the manifest; returns the manifest.
 
-    The manifest is written last, so a reader never takes a partial publish
-    for a complete one.
+    Every publish has a new folder under ``out_dir`` and writes its manifest
+    last, so a reader never takes a partial publish for a complete one and an
+    earlier publish stays whole.
     """
     from pennant.plans import pages as PG
     from pennant.operators import evaluation as EV
-    out_dir = out_dir or scratch_dir(spark, "publish")
+    out_dir = f"{out_dir or scratch_dir(spark, 'publish')}/publish-{uuid.uuid4().hex[:12]}"
     train, score = both_tables(spark, base_dir)
     series, model = forecast(train, score, model_dir=f"{out_dir}/model")
     series = materialize(series)

@@ -8,6 +8,7 @@ intermediate tables from the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -49,11 +50,14 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str | None = None) -> str:
     """Return the session's checkpoint folder, setting one only when none is set.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is.  Only a local session without one gets a fresh folder of its own.
+    is.  Only a local session without one gets a fresh folder of its own; other
+    sessions get an error, because executors do not see each other's disks.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if path is None and not re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = path or tempfile.mkdtemp(prefix="pennant-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

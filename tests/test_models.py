@@ -77,10 +77,10 @@ def test_backtest_folds_are_disjoint(spark):
         assert 0.0 <= r.test_auc <= 1.0 and abs(r.gap - (r.train_auc - r.test_auc)) < 1e-12
 
 
-def test_same_input_and_seed_give_same_scores(spark):
-    table = planted(spark, seasons=(2026, 2027)).repartition(3)
-    a = V.fit_vote(table).transform(table).select("league", "season", "date", "team", "prob")
-    b = V.fit_vote(table).transform(table).select("league", "season", "date", "team", "prob")
+def test_same_rows_and_seed_give_same_scores_in_any_layout(spark):
+    table = planted(spark, seasons=(2026, 2027))
+    a = V.fit_vote(table.repartition(3)).transform(table).select("league", "season", "date", "team", "prob")
+    b = V.fit_vote(table.repartition(7, "team")).transform(table).select("league", "season", "date", "team", "prob")
     got = {tuple(r[:4]): r[4] for r in a.collect()}
     for r in b.collect():
         assert abs(got[tuple(r[:4])] - r[4]) < 1e-9
