@@ -85,6 +85,20 @@ def error_analysis(panel: DataFrame, k: int = QUALIFYING_SLOTS) -> DataFrame:
                        F.col("predicted").cast("int").alias("predicted"), outcome.alias("outcome"))
 
 
+def error_totals(outcomes: DataFrame) -> DataFrame:
+    """False alarms and misses of ``error_analysis`` rows, per season and per team."""
+    def totals(scope: str, *group: str) -> DataFrame:
+        rows = outcomes.groupBy(*group).agg(
+            F.count(F.lit(1)).alias("team_seasons"), F.count_if(F.col("outcome") == "FP").alias("false_alarms"),
+            F.count_if(F.col("outcome") == "FN").alias("misses"))
+        keys = [F.col(k) if k in group else F.lit(None).cast(outcomes.schema[k].dataType).alias(k)
+                for k in ("season", "league", "team")]
+        return rows.select(F.lit(scope).alias("scope"), *keys, "team_seasons", "false_alarms", "misses",
+                           (F.col("false_alarms") + F.col("misses")).alias("errors"))
+
+    return totals("season", "season").unionByName(totals("team", "league", "team"))
+
+
 def checkpoint_hits(panel: DataFrame, checkpoints: list[float] = CHECKPOINTS,
                     k: int = QUALIFYING_SLOTS) -> DataFrame:
     """At each point of season progress, hits of the score's top k among actual qualifiers.

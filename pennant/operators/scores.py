@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.config import LEAGUE_DAY, LEAGUE_SEASON, QUALIFYING_SLOTS
+from pennant.config import LEAGUE_DAY, LEAGUE_SEASON, QUALIFYING_SLOTS, TEAM_SEASON
 
 
 def clip01(c: Column) -> Column:
@@ -73,6 +73,15 @@ def forecast_rank(df: DataFrame, prob_col: str = "prob_norm", out_col: str = "pr
     return df.withColumn(out_col, F.row_number().over(w))
 
 
+def forecast_movers(series: DataFrame) -> DataFrame:
+    """Change of each team's probability and forecast rank since its forecast day before."""
+    w = Window.partitionBy(*TEAM_SEASON).orderBy("date")
+    return series.select(
+        *LEAGUE_SEASON, "date", "team", F.lag("date").over(w).alias("prev_date"), "prob_norm",
+        (F.col("prob_norm") - F.lag("prob_norm").over(w)).alias("prob_change"), "pred_rank",
+        (F.lag("pred_rank").over(w) - F.col("pred_rank")).cast("int").alias("rank_change"))
+
+
 def latest_values(df: DataFrame, key: list[str], value_cols: list[str], date_col: str = "date") -> DataFrame:
     """Per key, each column's value on the latest date where it is non-null.
 

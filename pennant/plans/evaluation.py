@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pennant.operators import evaluation as EV
 from pennant.operators import metrics as M
 from pennant.plans import standings as PS
+from pennant.session import materialize
 
 BINARY_COLUMNS = ["season", "rows", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall",
                   "f1", "brier", "log_loss"]
@@ -75,6 +76,11 @@ def error_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return EV.error_analysis(PS.scored_panel(spark, base_dir))
 
 
+def error_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the final top-five picks err: false alarms and misses by season and by team."""
+    return EV.error_totals(materialize(error_analysis(spark, base_dir)))
+
+
 def milestone_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standing rows at 36, 72, 108 and 144 games."""
     return EV.milestone_rows(PS.clean_daily(spark, base_dir))

@@ -110,6 +110,11 @@ def forecast_running_season(spark: SparkSession, base_dir: str, cfg: V.VoteConfi
     return out
 
 
+def forecast_movers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who moved: day-over-day change of every running-season forecast."""
+    return S.forecast_movers(forecast_running_season(spark, base_dir))
+
+
 def family(name: str) -> F.Column:
     c = F.col(name)
     return (F.when(c.startswith("prev_"), "prev").when(c.startswith("dyn_"), "dyn")

@@ -80,6 +80,18 @@ def movement_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return movement_summary(scan_roster_files(spark, base_dir))
 
 
+def movement_timeline(events: DataFrame) -> DataFrame:
+    """Roster movements per month, team and event type; month is NULL where the date cannot be read."""
+    return events.groupBy("league", "season", F.coalesce("team", F.lit("-")).alias("team"),
+                          F.coalesce("event_type", F.lit("-")).alias("event_type"),
+                          F.month("event_date").alias("month")).agg(F.count(F.lit(1)).alias("events"))
+
+
+def movement_timeline_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table behind the movement chart, from the delivered files."""
+    return movement_timeline(scan_roster_files(spark, base_dir))
+
+
 MERGE_LEFT = ["league", "season", "list_pos", "player_id", "player_name", "team", "avg", "pa", "hr", "ops"]
 
 
