@@ -7,8 +7,8 @@ linked, and every document gets the smallest id of its group.  No link is lost:
 2. Two similar sets share one of the first quarter of their shingles in any common order.
    These shingles are the join keys; shingles that many documents share come last in the
    order, so common passages seldom serve as keys.
-3. Each set is first compared with one leader, the smallest set under one of its keys.  Sets
-   already in one group need no further comparison, which spares the pairs within a group of near copies.
+3. Each set is first compared with a few leaders, arbitrary sets of its size
+   band that share most of its keys.  Sets already in one group need no further comparison, which spares the pairs within a group of near copies.
 4. The other sets meet the rest of their key inside size-banded tiles.  The bit counts of
    hashed bitmap signatures bound the overlap from above, and pairs that pass are decided by
    exact intersection of the sorted shingle arrays.
@@ -20,6 +20,7 @@ words form one shingle.  Documents without an id join the group of their exact c
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,14 @@ from pennant.llm.components import connected_components
 from pennant.session import materialize, scratch_dir
 
 SHINGLE_WORDS = 5
+# Sets that each set is compared with first; more of them leave fewer pairs of near copies to compare later.
+LEADERS = 3
 # Bitmap signatures have 64 bits for each of these columns.
-SIGNATURE = [f"bits{i}" for i in range(16)]
+SIGNATURE = [f"bits{i}" for i in range(8)]
+# Candidate pairs are checked again with bitmaps this many times as wide, which long texts need.
+WIDE = 8
 # Shingles known to be common (16 bytes each); they only improve the order, never the result.
-COMMON_SHINGLES = 100_000
+COMMON_SHINGLES, COMMON_PER_SLICE = 200_000, 5_000
 # Ids of documents to compare (8 bytes each) that are sent to every executor; more are joined by shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -71,8 +76,8 @@ def _describe(batches):
         ids = np.zeros(len(sets), np.int64)
         ids[sizes > 0] = set_ids([s for s in sets if len(s)])
         found, docs = np.unique(np.concatenate(sets), return_counts=True)
-        often = np.argsort(-docs, kind="stable")[:1000]
-        often = often[docs[often] > 3]
+        often = np.argsort(-docs, kind="stable")[:COMMON_PER_SLICE]
+        often = often[docs[often] > 1]
         common = [{"shingle": s, "docs": d} for s, d in zip(found[often].view(np.int64).tolist(), docs[often].tolist())]
         yield pa.RecordBatch.from_arrays([
             part.column("doc_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0),
@@ -107,19 +112,27 @@ def _keys_of(common: np.ndarray):
 
 
 def _signatures(batches):
-    """Set id, size, sorted shingles and parity bitmap per text."""
+    """Set id, size, sorted shingles and parity bitmaps per text; the short bitmap is the wide one folded."""
+    short = 64 * len(SIGNATURE)
     for part in slices(batches):
         sets = [s for s in shingle_sets(part.column("text")) if len(s)]
-        bits = np.zeros((len(sets), 64 * len(SIGNATURE)), np.uint8)
+        bits = np.zeros((len(sets), WIDE * short), np.uint8)
         for row, s in zip(bits, sets):
             row[:] = np.bincount((s % np.uint64(len(row))).astype(np.int64), minlength=len(row)) & 1
-        packed = np.packbits(bits, axis=1).view(np.int64)
+        folded = np.packbits(np.bitwise_xor.reduce(bits.reshape(len(sets), WIDE, short), axis=1), axis=1).view(np.int64)
+        wide = np.packbits(bits, axis=1).view(np.int64)
         ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays([
-            pa.array(set_ids(sets)), pa.array(np.diff(ends).astype(np.int64)),
-            pa.ListArray.from_arrays(ends, flat), *[pa.array(packed[:, i]) for i in range(len(SIGNATURE))],
-        ], ["set_id", "size", "shingles", *SIGNATURE])
+            pa.array(set_ids(sets)), pa.array(np.diff(ends).astype(np.int64)), pa.ListArray.from_arrays(ends, flat),
+            pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * wide.shape[1], wide.ravel()),
+            *[pa.array(folded[:, i]) for i in range(len(SIGNATURE))],
+        ], ["set_id", "size", "shingles", "wide", *SIGNATURE])
+
+
+# Each band of set sizes is a third wider than the last, so similar sets are at most one band apart.
+def size_band(size: str) -> Column:
+    return F.floor(F.log(size) / math.log(4 / 3)).cast("int")
 
 
 @F.arrow_udf(T.LongType())
@@ -152,17 +165,32 @@ def _sizes_fit(a: Column, b: Column) -> Column:
     return (F.least(a, b) * 4 >= F.greatest(a, b) * 3)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of candidate pairs (``a``, ``b``), those whose sets are similar enough."""
-    rough = sets.select("set_id", "size", *SIGNATURE)
-    near = (pairs.join(rough.alias("x"), F.col("a") == F.col("x.set_id"))
-            .join(rough.alias("y"), (F.col("b") == F.col("y.set_id")) & _may_overlap("x", "y")).select("a", "b"))
-    exact = sets.select("set_id", "size", "shingles")
-    both = (near.join(exact.alias("x"), F.col("a") == F.col("x.set_id"))
-            .join(exact.alias("y"), F.col("b") == F.col("y.set_id"))
-            .select("a", "b", (F.col("x.size") + F.col("y.size")).alias("sizes"),
-                    shared_shingles("x.shingles", "y.shingles").alias("shared")))
-    return both.where(F.col("shared") * 7 >= F.col("sizes") * 3).select("a", "b")
+def _only(rows: DataFrame, wanted: DataFrame, ident: str) -> DataFrame:
+    """Rows whose ``ident`` is among ``wanted`` ids, without moving the others where the ids are few enough."""
+    wanted = materialize(wanted.distinct())
+    return rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, ident, "left_semi")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Of candidate pairs (``a``, ``b``), those whose sets are similar enough.
+
+    Only sets that pass the wide bitmaps have their shingles made again, by ``shingles_of``.
+    """
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+
+    def both(pairs: DataFrame, used: DataFrame) -> DataFrame:
+        return (pairs.join(used.alias("x"), F.col("a") == F.col("x.set_id"))
+                .join(used.alias("y"), F.col("b") == F.col("y.set_id")))
+
+    pairs = materialize(pairs)
+    different = F.aggregate(F.zip_with("x.wide", "y.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    near = materialize(both(pairs, _only(sets.select("set_id", "size", "wide"), ends(pairs), "set_id"))
+                       .where(different * 7 <= F.col("x.size") + F.col("y.size")).select("a", "b"))
+    exact = both(near, shingles_of(ends(near))).select(
+        "a", "b", (F.col("x.size") + F.col("y.size")).alias("sizes"), shared_shingles("x.shingles", "y.shingles").alias("shared"))
+    return exact.where(F.col("shared") * 7 >= F.col("sizes") * 3).select("a", "b")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -181,26 +209,35 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     common = common.astype([("shingle", np.uint64), ("place", np.int64)])
     common.sort(order="shingle")
 
-    # Keys that at least two different sets have; the smallest set of each key leads.
+    # Keys that at least two different sets have.
     per_key = Window.partitionBy("key")
     keyed = texts.select("text").mapInArrow(_keys_of(common), "key long, set_id long, size long")
-    tiles = _stored(keyed.select(
-        "*", (F.min("set_id").over(per_key) != F.max("set_id").over(per_key)).alias("shared"),
-        F.min(F.struct("size", "set_id")).over(per_key).alias("lead"))
-        .where("shared").select("key", "set_id", "size", F.col("lead.set_id").alias("lead")).distinct())
-
-    # Sorted shingles and bitmaps of one document per set that has such a key.
-    owners = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = materialize(owners.join(tiles.select("set_id").distinct(), "set_id", "left_semi").select("doc_id"))
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    tiles = _stored(keyed.withColumn("shared", F.min("set_id").over(per_key) != F.max("set_id").over(per_key))
+                    .where("shared").select("key", "set_id", "size", size_band("size").alias("band")).distinct())
+
+    owners = described.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     columns = ", ".join(f"{c} long" for c in SIGNATURE)
-    sets = _stored(texts.join(wanted, "doc_id", "left_semi").select("text")
-                   .mapInArrow(_signatures, f"set_id long, size long, shingles array<long>, {columns}"))
 
-    led = tiles.groupBy("set_id").agg(F.min("lead").alias("lead")).where(F.col("set_id") != F.col("lead"))
-    first = materialize(_linked(led.select(F.col("lead").alias("a"), F.col("set_id").alias("b")), sets))
-    links = first.union(_linked(_unsettled(tiles, connected_components(first), sets), sets))
+    def signed_sets(wanted: DataFrame) -> DataFrame:
+        """Sorted shingles and bitmaps of one document for each wanted set."""
+        ids = owners.join(wanted.distinct(), "set_id", "left_semi").select("doc_id")
+        return _only(texts, ids, "doc_id").select("text").mapInArrow(
+            _signatures, f"set_id long, size long, shingles array<long>, wide array<long>, {columns}").dropDuplicates(["set_id"])
+
+    def shingles_of(wanted: DataFrame) -> DataFrame:
+        return _stored(signed_sets(wanted).select("set_id", "size", "shingles"))
+
+    sets = _stored(signed_sets(tiles.select("set_id")).drop("shingles"))
+
+    tile = Window.partitionBy("key", "band")
+    drawn = {f"lead{i}": F.min(F.struct(F.xxhash64("set_id", F.lit(i)), "set_id")).over(tile)["set_id"] for i in range(LEADERS)}
+    led = (tiles.withColumns(drawn).select("set_id", F.posexplode(F.array(*drawn)).alias("draw", "lead"))
+           .where(F.col("set_id") != F.col("lead"))
+           .groupBy("set_id", "draw", "lead").agg(F.count("*").alias("keys"))
+           .groupBy("set_id", "draw").agg(F.max(F.struct("keys", "lead"))["lead"].alias("lead"))
+           .select("set_id", "lead").distinct())
+    first = materialize(_linked(led.select(F.col("lead").alias("a"), F.col("set_id").alias("b")), sets, shingles_of))
+    links = first.union(_linked(_unsettled(tiles, connected_components(first), sets), sets, shingles_of))
     roots = connected_components(links)
 
     grouped = (described.select("doc_id", "n_shingles", "set_id")
@@ -215,23 +252,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 def _unsettled(tiles: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs under one key that are not in one group yet and whose bitmaps leave room for a link.
 
-    Only sets outside their leader's group look for partners.  A tile is one key and one
-    band of sizes, each band a third wider than the last, so partners are in the same band
-    or the next.
+    Only sets outside the key's largest group look for partners.  A tile is one key and one
+    band of sizes, and partners are in the same band or the next.
     """
-    band = F.floor(F.log("size") / math.log(4 / 3)).cast("int")
-    of_set = roots.select(F.col("node").alias("set_id"), F.col("root").alias("set_root"))
-    of_lead = roots.select(F.col("node").alias("lead"), F.col("root").alias("lead_root"))
-    known = _stored(tiles.join(of_set, "set_id", "left").join(of_lead, "lead", "left")
-                    .withColumn("group", F.coalesce("set_root", "set_id"))
-                    .select("key", "set_id", "size", "group", band.alias("band"),
-                            (F.coalesce("lead_root", "lead") != F.col("group")).alias("open")))
-    bits = sets.select(F.col("set_id").alias("of_set"), *SIGNATURE)
-    open_keys = known.where("open").select("key").distinct()
-    signed = (known.join(open_keys, "key", "left_semi").join(bits, F.col("set_id") == F.col("of_set")).drop("of_set"))
-    seekers = signed.where("open").withColumn("tile", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
-    a, b = seekers.alias("x"), signed.alias("y")
-    return (a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.tile") == F.col("y.band"))
+    group = roots.select(F.col("node").alias("set_id"), "root")
+    known = _stored(tiles.join(group, "set_id", "left").withColumn("group", F.coalesce("root", "set_id")).drop("root"))
+    parts = known.groupBy("key", "group").agg(F.count("*").alias("sets"))
+    mixed_keys = (parts.groupBy("key").agg(F.count("*").alias("groups"), F.max(F.struct("sets", "group"))["group"].alias("largest"))
+                  .where(F.col("groups") > 1).select("key", "largest"))
+    bits = sets.select("set_id", *SIGNATURE)
+    signed = known.join(mixed_keys, "key").withColumn("open", F.col("group") != F.col("largest")).join(bits, "set_id")
+    a, b = signed.where("open").alias("x"), signed.alias("y")
+    return (a.join(b, (F.col("x.key") == F.col("y.key")) & (F.abs(F.col("x.band") - F.col("y.band")) <= 1)
                    & (F.col("x.group") != F.col("y.group"))
                    & _sizes_fit(F.col("x.size"), F.col("y.size")) & _may_overlap("x", "y"))
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
