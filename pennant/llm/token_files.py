@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -33,6 +34,9 @@ END_ID = 1
 BLOCK_IDS = 1 << 20
 # Words whose ids a task keeps between batches; beyond it starts anew.
 KNOWN_WORDS = 500_000
+# Printable ASCII words, and the tokenizer's pre-token pattern as it reads for them in lower case.
+PLAIN_WORD = re.compile(r"[!-~]+")
+PLAIN_PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class WordTokenizer:
@@ -53,16 +57,38 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.parts: dict[str, list[int]] = {}
         self.ids, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
+    def _ids_of(self, words: list[str]) -> list[list[int]]:
+        """Ids of single words.
+
+        Printable ASCII words are cut by the tokenizer's own pattern here and only merged by
+        its model; Unicode normalisation would not change them.  Others take the whole way.
+        """
+        plain = [PLAIN_WORD.fullmatch(w) is not None for w in words]
+        rest = iter(self.tokenizer.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        merge, parts, out = self.tokenizer.model.tokenize, self.parts, []
+        for word, is_plain in zip(words, plain):
+            if not is_plain:
+                out.append(next(rest).ids)
+                continue
+            ids: list[int] = []
+            for part in PLAIN_PART.findall(word.lower()):
+                found = parts.get(part)
+                if found is None:
+                    found = parts[part] = [t.id for t in merge(part)]
+                ids += found
+            out.append(ids)
+        return out
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed with ``end_id``, and the bounds of each text."""
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         words, known, before = Words(texts), self.known, len(self.known)
         places = np.array([known.setdefault(w, len(known)) for w in words.distinct.to_pylist()], np.int64)
-        new = [e.ids for e in self.tokenizer.encode_batch(
-            list(itertools.islice(known, before, None)), add_special_tokens=False)]
+        new = self._ids_of(list(itertools.islice(known, before, None)))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(e) for e in new], dtype=np.int64)])
         self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(new), np.int64)])
         ids, bounds = ragged_take(self.ids, self.starts, places[words.codes])
@@ -79,7 +105,7 @@ def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, lengths array<long>, vocabulary int, "
+BLOCK_SCHEMA = ("shard int, block int, shard_start long, doc_ids array<long>, lengths array<long>, vocabulary int, "
                 "checksum long, payload binary")
 
 
@@ -92,12 +118,12 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_path: str | None =
 
     def blocks(batches):
         tokenizer, shard, number = _tokenizer(definition.value), TaskContext.get().partitionId(), itertools.count()
-        docs, rows, held = [], [], 0
+        docs, rows, held, written = [], [], 0, 0
 
         def block():
             ids = np.concatenate(rows)
             return pa.RecordBatch.from_pylist([{
-                "shard": shard, "block": next(number), "doc_ids": list(docs), "lengths": [len(r) for r in rows],
+                "shard": shard, "block": next(number), "shard_start": written, "doc_ids": list(docs), "lengths": [len(r) for r in rows],
                 "vocabulary": tokenizer.vocabulary, "checksum": _checksum(ids),
                 "payload": encode_block(ids, tokenizer.vocabulary)}], schema)
 
@@ -106,14 +132,14 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_path: str | None =
             for doc, start, stop in zip(part.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
                 if rows and held + stop - start > block_ids:
                     yield block()
-                    docs, rows, held = [], [], 0
+                    docs, rows, held, written = [], [], 0, written + held
                 docs.append(doc)
                 rows.append(ids[start:stop])
                 held += stop - start
         if rows:
             yield block()
 
-    schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+    schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("shard_start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("lengths", pa.list_(pa.int64())), ("vocabulary", pa.int32()), ("checksum", pa.int64()),
                         ("payload", pa.binary())])
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -142,13 +168,11 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` are little-endian unsigned 32-bit integers.
     """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    sizes = blocks.select("shard", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("ids"))
-    # One row per shard, so ordering them all in one task is cheap.
-    shards = sizes.groupBy("shard").agg(F.sum("ids").alias("ids"))
-    shards = shards.select("shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("shard_start"))
-    starts = (sizes.join(shards, "shard").select("shard", "block", (
-        F.col("shard_start") + F.sum("ids").over(Window.partitionBy("shard").orderBy("block")) - F.col("ids")).alias("start")))
-    return (blocks.join(starts, ["shard", "block"])
+    # One small row per written file, whatever its size, so ordering and broadcasting them is cheap.
+    sizes = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
+    shards = blocks.groupBy("shard").agg(F.sum(sizes).alias("ids"))
+    shards = shards.select("shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("before"))
+    return (blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("before") + F.col("shard_start"))
             .select("shard", "block", "doc_ids", "lengths", "vocabulary", "checksum", "payload", "start")
             .mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids binary"))
 
