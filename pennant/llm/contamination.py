@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennant.llm.joins import counted
 from pennant.session import materialize
 
 # Template words per window, a power of two.
@@ -99,9 +100,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_coverage: float =
         .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("found")))
     # Only documents with a match are read again for the words in their placeholders.
-    touched = matches.select("doc_id").distinct()
+    touched = docs.join(counted(matches.select("doc_id")), "doc_id", "left_semi")
     aligned = (matches
-               .join(doc_words.join(touched, "doc_id", "left_semi").withColumnRenamed("words", "doc_words"), "doc_id")
+               .join(touched.select("doc_id", slot_words(F.col("text")).alias("doc_words")), "doc_id")
                .join(item_words.withColumnRenamed("words", "item_words"), "item_id"))
     pairs = _value_pairs(F.col("item_words"), F.col("doc_words"), F.array_min("found") + 1,
                          F.array_max("found") + WINDOW, F.col("shift"))
@@ -124,5 +125,5 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents without those that hold a benchmark item; documents without an id are kept."""
-    found = find_contamination(docs, items).select("doc_id").distinct()
+    found = counted(find_contamination(docs, items).select("doc_id"))
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from pennant.llm.batches import MIX, Words, mixed, slices, window_hashes
 from pennant.llm.components import connected_components
+from pennant.llm.joins import counted
 from pennant.session import materialize, scratch_dir
 
 SHINGLE_WORDS = 5
@@ -41,8 +42,6 @@ SIGNATURE = [f"bits{i}" for i in range(8)]
 WIDE = 8
 # Shingles known to be common (16 bytes each); they only improve the order, never the result.
 COMMON_SHINGLES, COMMON_PER_SLICE = 200_000, 5_000
-# Ids of documents to compare (8 bytes each) that are sent to every executor; more are joined by shuffle.
-BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -165,12 +164,6 @@ def _sizes_fit(a: Column, b: Column) -> Column:
     return (F.least(a, b) * 4 >= F.greatest(a, b) * 3)
 
 
-def _only(rows: DataFrame, wanted: DataFrame, ident: str) -> DataFrame:
-    """Rows whose ``ident`` is among ``wanted`` ids, without moving the others where the ids are few enough."""
-    wanted = materialize(wanted.distinct())
-    return rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, ident, "left_semi")
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Of candidate pairs (``a``, ``b``), those whose sets are similar enough.
 
@@ -186,7 +179,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, shingles_of: Callable[[DataFrame]
     pairs = materialize(pairs)
     different = F.aggregate(F.zip_with("x.wide", "y.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, n: total + n)
-    near = materialize(both(pairs, _only(sets.select("set_id", "size", "wide"), ends(pairs), "set_id"))
+    near = materialize(both(pairs, sets.select("set_id", "size", "wide").join(counted(ends(pairs)), "set_id", "left_semi"))
                        .where(different * 7 <= F.col("x.size") + F.col("y.size")).select("a", "b"))
     exact = both(near, shingles_of(ends(near))).select(
         "a", "b", (F.col("x.size") + F.col("y.size")).alias("sizes"), shared_shingles("x.shingles", "y.shingles").alias("shared"))
@@ -221,7 +214,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     def signed_sets(wanted: DataFrame) -> DataFrame:
         """Sorted shingles and bitmaps of one document for each wanted set."""
         ids = owners.join(wanted.distinct(), "set_id", "left_semi").select("doc_id")
-        return _only(texts, ids, "doc_id").select("text").mapInArrow(
+        return texts.join(counted(ids), "doc_id", "left_semi").select("text").mapInArrow(
             _signatures, f"set_id long, size long, shingles array<long>, wide array<long>, {columns}").dropDuplicates(["set_id"])
 
     def shingles_of(wanted: DataFrame) -> DataFrame:
@@ -281,4 +274,4 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Documents without an id are kept.
     """
     extra = similar_groups(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(counted(extra), "doc_id", "left_anti").select(docs.columns)
