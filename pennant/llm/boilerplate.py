@@ -6,8 +6,9 @@ site's page total, and lines above the boilerplate ratio are dropped from that s
 pages.  The same line survives on sites where it is rare.
 
 Lines are compared without surrounding white space; blank lines are never dropped.
-A page that consists of nothing but boilerplate lines is a copy of other pages rather than
-a page with boilerplate; it keeps its text and is left to document deduplication.
+A page whose text is mostly boilerplate lines is a copy of other pages, perhaps with a few
+edited lines, rather than a page with boilerplate.  It keeps its whole text, so that document
+deduplication can recognise the copies and keep one of them.
 A null site forms a site of its own, a null text stays null, and an empty text stays
 empty.  A page counts once per line however often it repeats it, and repeated rows are
 pages of their own.
@@ -24,6 +25,8 @@ from pennant.session import materialize
 BOILERPLATE_RATIO = 0.02
 # ... and on at least this many of them, so that a site of a few pages keeps its text.
 MIN_PAGES = 3
+# A page with a smaller share of its characters in other lines is a copy and stays whole.
+OWN_SHARE = 0.5
 # Boilerplate lines (8 bytes each) that are sent to every executor; more are joined by shuffle.
 BROADCAST_LINES = 1_000_000
 
@@ -36,6 +39,10 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _characters(lines: Column) -> Column:
+    return F.char_length(F.array_join(F.transform(lines, F.trim), ""))
+
+
 def boilerplate_lines(pages: DataFrame, text: str, site: str, ratio: float = BOILERPLATE_RATIO,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """``site`` and the hashes of its boilerplate lines, for sites that have any.
@@ -68,10 +75,10 @@ def drop_boilerplate(pages: DataFrame, text: str = "text", site: str = "source",
                         F.col(site).eqNullSafe(found["site"]), "left")
     lines = _lines(F.col(text))
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(found["lines"], _key(x)))
-    has_any = found.isNotNull() & F.exists(kept, lambda x: F.trim(x) != "")
-    columns = {text: F.when(has_any, F.array_join(kept, "\n")).otherwise(F.col(text))}
+    mostly_own = found.isNotNull() & (_characters(kept) >= OWN_SHARE * _characters(lines))
+    columns = {text: F.when(mostly_own, F.array_join(kept, "\n")).otherwise(F.col(text))}
     if dropped:
-        columns[dropped] = F.when(has_any, F.size(lines) - F.size(kept)).otherwise(0)
+        columns[dropped] = F.when(mostly_own, F.size(lines) - F.size(kept)).otherwise(0)
     return joined.withColumns(columns).drop("boilerplate of site")
 
 

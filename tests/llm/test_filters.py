@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from pennant.llm import boilerplate, contamination, quality
+from pennant.llm.shingle_join import keep_one_of_each_group
 
 WORDS = "river stone light window garden paper morning silver bridge winter table letter forest market".split()
 
@@ -55,6 +56,21 @@ def test_lines_common_on_a_site_go_from_that_site_only(spark):
     assert {r.doc_id: r.text for r in got if r.source == "b"} == {r[0]: r[1] for r in rows if r[2] == "b"}
 
 
+def test_near_copies_on_one_site_are_reduced_to_one_whole_copy(spark):
+    original = text(5000, 10).split("\n")
+    rows = []
+    for i in range(30):
+        lines = list(original)
+        lines[i % 10] = f"{lines[i % 10]} edit{i}"
+        rows.append((i, "\n".join(lines), "a"))
+    copies = {r[1] for r in rows}
+    rows += [(1000 + i, text(1000 + i), "a") for i in range(300)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {r[0]: r[1] for r in rows}
+    left = [r.text for r in keep_one_of_each_group(got).collect() if r.doc_id < 1000]
+    assert len(left) == 1 and left[0] in copies
+
+
 def test_line_dedup_of_odd_documents(odd_docs, no_docs):
     got = boilerplate.drop_boilerplate(odd_docs)
     assert got.columns == odd_docs.columns
