@@ -3,8 +3,9 @@
 Numbers, names and units are replaced with typed placeholders, so a benchmark question
 that returns with other numbers or names has the same template.  Hashed windows of
 template words are joined between documents and benchmark items.  Where they match, the
-words that stand in the placeholders are compared: within one alignment an item's value
-must always be replaced by the same document value, else the match is an accident.
+words that stand in the placeholders are compared: within the matching windows of one
+alignment an item's value should always be replaced by the same document value.  One
+contradiction, or a few in an item with many values, is an edit; more are an accident.
 
 A document is contaminated by an item when consistent alignments cover at least
 ``MIN_COVERAGE`` of the item's windows.  Null and empty texts match nothing, and items
@@ -24,10 +25,13 @@ from pennant.session import materialize
 WINDOW = 8
 # Share of an item's windows that must be found in a document.
 MIN_COVERAGE = 0.5
+# Share of an item's values that may contradict each other in one alignment; one always may.
+CONTRADICTIONS = 0.25
 # Benchmark windows (about 40 bytes each) that are sent to every executor; more are joined by shuffle.
 BROADCAST_WINDOWS = 1_000_000
 # What separates words: white space and punctuation, ASCII and general, but for the name mark.
 NO_WORD = r"[\x00-/:-?\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f\u3000-\u3002]+"
+SPACE = r"\p{IsWhite_Space}"
 # Words that name a unit of measure, time or money.
 UNITS = [
     "mm", "cm", "km", "metre", "metres", "meter", "meters", "mile", "miles", "inch", "inches", "feet", "ft",
@@ -40,7 +44,7 @@ UNITS = [
 
 def slot_words(text: Column) -> Column:
     """Words in lower case; a capitalised word inside a sentence, taken as a name, starts with ``@``."""
-    named = F.regexp_replace(text, r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )", " @")
+    named = F.regexp_replace(text, rf"{SPACE}(?<=[\p{{Ll}}\p{{N}},;]{SPACE}){SPACE}*(?=\p{{Lu}}\p{{Ll}})", " @")
     apart = F.regexp_replace(F.lower(named), r"([0-9])(?=\p{L})", "$1 ")
     return F.array_remove(F.split(apart, NO_WORD), "")
 
@@ -76,10 +80,11 @@ def _exploded(rows: DataFrame, ident: str, key: str, position: str) -> DataFrame
     return rows.select(F.col(ident), F.posexplode(_windows(F.col("words"))).alias(position, key))
 
 
-def _value_pairs(item_words: Column, doc_words: Column, first: Column, last: Column, shift: Column) -> Column:
-    """(item value, document value) for every placeholder between two item positions (from 1)."""
-    pairs = F.transform(F.sequence(first, last), lambda i: F.struct(
-        F.get(item_words, i - 1).alias("item"), F.get(doc_words, i - 1 + shift).alias("doc")))
+def _value_pairs(item_words: Column, doc_words: Column, found: Column, shift: Column) -> Column:
+    """(item value, document value) for every placeholder in the windows found at these item positions."""
+    places = F.array_distinct(F.flatten(F.transform(found, lambda i: F.sequence(i, i + (WINDOW - 1)))))
+    pairs = F.transform(places, lambda i: F.struct(
+        F.get(item_words, i).alias("item"), F.get(doc_words, i + shift).alias("doc")))
     return F.array_distinct(F.filter(pairs, lambda p: placeholder(p["item"]) != p["item"]))
 
 
@@ -104,10 +109,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_coverage: float =
     aligned = (matches
                .join(touched.select("doc_id", slot_words(F.col("text")).alias("doc_words")), "doc_id")
                .join(item_words.withColumnRenamed("words", "item_words"), "item_id"))
-    pairs = _value_pairs(F.col("item_words"), F.col("doc_words"), F.array_min("found") + 1,
-                         F.array_max("found") + WINDOW, F.col("shift"))
+    pairs = _value_pairs(F.col("item_words"), F.col("doc_words"), F.col("found"), F.col("shift"))
+    contradictions = F.size("pairs") - F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
     consistent = aligned.withColumn("pairs", pairs).where(
-        F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))) == F.size("pairs"))
+        contradictions <= F.greatest(F.lit(1), CONTRADICTIONS * F.size("pairs")))
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("found"))))
     return (consistent.groupBy("doc_id", "item_id").agg(
                 (covered / (F.max(F.size("item_words")) - WINDOW + 1)).alias("coverage"),

@@ -95,6 +95,16 @@ def test_reworded_question_is_found_and_inconsistent_one_is_not(spark):
     assert {r.doc_id for r in contamination.drop_contaminated(docs, items).collect()} == {3, 4}
 
 
+def test_one_changed_value_or_a_line_break_does_not_hide_a_question(spark):
+    texts = {1: QUESTION.replace("12 baskets", "17 baskets"), 2: QUESTION.replace("does Ann", "does\nAnn"),
+             3: QUESTION.replace("does Ann", "does \t\n Ann").replace("12 cents", "15 cents")}
+    docs = spark.createDataFrame([(i, f"{text(i)} {t} {text(10 + i)}") for i, t in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(9, QUESTION)], "item_id long, text string")
+    got = {r.doc_id: r for r in contamination.find_contamination(docs, items).collect()}
+    assert {i: r.reworded for i, r in got.items()} == {1: True, 2: False, 3: True}
+    assert all(r.coverage == 1.0 for r in got.values())
+
+
 def test_decontamination_of_odd_documents(spark, odd_docs, no_docs):
     items = odd_docs.select(F.col("doc_id").alias("item_id"), "text").where("doc_id in (1, 2, 3, 4, 8)")
     assert contamination.find_contamination(odd_docs, items).count() == 0
