@@ -10,6 +10,10 @@ Cell width and chances follow the distance at which neighbours are found, measur
 bounded number of queries against all vectors.  Data with close neighbours need a few
 cells; data whose neighbours are hardly nearer than everything else need many.
 
+A query that finds too few neighbours, or whose last one lies beyond the distance the cells
+were laid for, stands in a sparser region.  Such queries are searched again with cells laid
+for them, and the last few are compared with every vector.
+
 Vectors that are null, all zero or hold null or non-finite components take no part, and so
 do vectors of another length than the commonest.  Equal distances are ordered by the
 smaller id.
@@ -17,6 +21,7 @@ smaller id.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +48,7 @@ class Grid:
     spread: float  # standard deviation of a neighbour's projection, in cells
     success: float  # chance to cover in each table
     tiles: int
+    reach: float  # distance up to which neighbours are found reliably
 
     def projected(self, vectors: np.ndarray, table: int) -> np.ndarray:
         return vectors @ self.directions[table] + self.offsets[table]
@@ -115,10 +121,16 @@ def fit_grid(rows: DataFrame, queries: DataFrame, functions: int = 8, tables: in
     summary = found.withColumn("place", place).where(F.col("place") <= NEIGHBOURS).where(
         F.col("distance") < float("inf")).groupBy("query").agg(F.max("distance").alias("distance"))
     reach = summary.agg(F.percentile("distance", 0.75)).first()[0] or 1.0
-    cell = width * max(reach, 1e-9)
+    reach = max(reach, 1e-9)
+    cell = width * reach
     rng = np.random.default_rng(seed)
     return Grid(rng.normal(size=(tables, points.shape[1], functions)) / cell, rng.uniform(size=(tables, functions)),
-                1 / width, success, max(1, round(rows.count() * tables / TILE_ROWS)))
+                1 / width, success, max(1, round(rows.count() * tables / TILE_ROWS)), reach)
+
+
+def one_cell(length: int) -> Grid:
+    """A grid without directions: all vectors share its cell, so every query meets every vector."""
+    return Grid(np.zeros((1, length, 0)), np.zeros((1, 0)), 1.0, 1.0, 1, np.inf)
 
 
 def _tile(cells: np.ndarray, tiles: int) -> np.ndarray:
@@ -128,14 +140,37 @@ def _tile(cells: np.ndarray, tiles: int) -> np.ndarray:
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, **options) -> DataFrame:
     """The ``k`` nearest ``rows`` found for each of ``queries`` (both ``vec_id`` and ``vector``), without itself.
 
+    A query has fewer than ``k`` rows only if there are no more.
+    """
+    grid = fit_grid(rows, queries, **options)
+    if grid is None:
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    parts, waiting = [], queries.count()
+    while waiting:
+        found = materialize(_search(rows, queries, grid, k))
+        if grid.reach == np.inf:
+            parts.append(found)
+            break
+        settled = found.where((F.col("rank") == k) & (F.col("score") <= grid.reach)).select("query_id")
+        parts.append(found.join(settled, "query_id", "left_semi"))
+        queries = materialize(queries.join(settled, F.col("vec_id") == F.col("query_id"), "left_anti"))
+        before, waiting = waiting, queries.count()
+        # Cells that settle less than half of the queries do not pay.
+        if waiting <= PILOT_QUERIES or 2 * waiting > before:
+            grid = one_cell(grid.directions.shape[1])
+        else:
+            grid = fit_grid(rows, queries, **options)
+    return functools.reduce(DataFrame.union, parts)
+
+
+def _search(rows: DataFrame, queries: DataFrame, grid: Grid, k: int) -> DataFrame:
+    """The ``k`` nearest of the rows in the cells that each query visits.
+
     Cells are dealt to tiles.  A tile with many vectors or queries, such as one with a
     large group of near copies, is cut into blocks of ``TILE_ROWS``, each a task of its own,
     that returns at most ``k`` rows per query.
     """
     result = "query_id long, vec_id long, score double"
-    grid = fit_grid(rows, queries, **options)
-    if grid is None:
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
     def hashed(batches):
         for batch in batches:

@@ -95,6 +95,28 @@ def test_neighbours_reach_recall_and_exact_scores(spark):
     assert hits / (10 * len(found)) >= 0.9
 
 
+def test_neighbours_are_found_in_dense_and_sparse_regions(spark):
+    rng = np.random.default_rng(8)
+    points = np.concatenate([rng.normal(size=(1000, 12)) * 0.01, 50 + rng.normal(size=(200, 12)), rng.normal(size=(60, 12)) * 100 - 900])
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(rows, rows.where("vec_id % 3 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    recall = {}
+    for q in range(0, len(points), 3):
+        distance = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        distance[q] = np.inf
+        assert len(found[q]) == 10
+        recall.setdefault((q >= 1000) + (q >= 1200), []).append(len(found[q] & set(np.argsort(distance)[:10].tolist())) / 10)
+    assert all(np.mean(r) >= 0.9 for r in recall.values())
+
+
+def test_few_vectors_are_all_returned(spark):
+    rows = spark.createDataFrame([(i, [float(10**i), 1.0]) for i in range(6)], "vec_id long, vector array<double>")
+    got = neighbours.nearest_neighbours(rows, rows).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(a, b) for a in range(6) for b in range(6) if a != b}
+
+
 def test_unusable_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, None), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [None, 1.0]),
