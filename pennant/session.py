@@ -28,6 +28,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Folders named by scratch_dir; remove_scratch deletes no others.
+_SCRATCH: set[str] = set()
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "pennant",
                   checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for tests and examples (no web UI)."""
@@ -66,8 +70,18 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str | None = None) -> str:
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the session's shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _SCRATCH.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_dir` named in this process, once nothing reads it any more."""
+    if path not in _SCRATCH:
+        raise ValueError(f"{path} is not a scratch folder of this process")
+    _SCRATCH.discard(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def apply_recommended(spark: SparkSession) -> None:
