@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -469,35 +467,3 @@ def model_search(spark: SparkSession, base_dir: str, splits: int = 5, out_dir: s
     else:
         winner.write().overwrite().save(f"{out_dir}/winner")
     return df
-
-
-def publish_forecast(spark: SparkSession, base_dir: str, version: str = "1", out_dir: str | None = None) -> DataFrame:
-    """Publish series, rank, importance and latest tables, then the manifest; returns the manifest.
-
-    Every publish has a new folder under ``out_dir`` and writes its manifest
-    last, so a reader never takes a partial publish for a complete one and an
-    earlier publish stays whole.
-    """
-    from pennant.plans import pages as PG
-    from pennant.operators import evaluation as EV
-    out_dir = f"{out_dir or scratch_dir(spark, 'publish')}/publish-{uuid.uuid4().hex[:12]}"
-    train, score = both_tables(spark, base_dir)
-    series, model = forecast(train, score, model_dir=f"{out_dir}/model")
-    series = materialize(series)
-    series.write.mode("overwrite").partitionBy("season").parquet(f"{out_dir}/series")
-    EV.latest_row_per_team(series).write.mode("overwrite").parquet(f"{out_dir}/rank")
-    tree_importance(model, spark).write.mode("overwrite").parquet(f"{out_dir}/importance")
-    last_day = series.groupBy("league", "season").agg(F.max("date").alias("date"))
-    series.join(last_day, ["league", "season", "date"], "left_semi").write.mode("overwrite").parquet(
-        f"{out_dir}/latest")
-    # The manifest is metadata: one digest per raw table and two summary numbers.
-    digests = {r["table_name"]: str(r["digest"]) for r in PG.dataset_fingerprint(spark, base_dir).collect()}
-    summary = series.agg(F.max("date").alias("as_of_date"), F.count(F.lit(1)).alias("series_rows")).collect()[0]
-    import datetime as _dt
-    manifest = spark.createDataFrame(
-        [(version, _dt.datetime.now(_dt.timezone.utc), summary["as_of_date"], QUALIFYING_SLOTS,
-          list(model.cfg.features), digests, summary["series_rows"])],
-        "version string, created_at timestamp, as_of_date date, top_k int, features array<string>, "
-        "input_digests map<string,string>, series_rows bigint")
-    manifest.write.mode("overwrite").json(f"{out_dir}/manifest")
-    return manifest

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pennant.config import POWER_EVENT_TYPES
+from pennant.operators import records as REC
 from pennant.operators import sets as SETS
 from pennant.sources import pages as PG
 from pennant.sources import roster as RO
-from pennant.session import scratch_dir
+from pennant.session import materialize, scratch_dir
 from pennant.sources.sinks import write_and_read
 from pennant.sources.tables import RAW_TABLES, read_raw
 
@@ -23,6 +24,18 @@ def extract_stat_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return PG.extract_stat_tables(_pages(spark, base_dir))
 
 
+def assemble_record_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batting and pitching tables of each league-season from the stored record lists.
+
+    Each is written by season under ``out_dir``; returns both.
+    """
+    lists = _pages(spark, base_dir).where(REC.list_kind("url").isNotNull())
+    records = materialize(REC.assemble_records(PG.extract_record_rows(lists)))
+    out_dir = out_dir or scratch_dir(spark, "record-tables")
+    batting, pitching = (write_and_read(records.where(F.col("kind") == kind), f"{out_dir}/{kind}") for kind in REC.LIST_PATHS)
+    return batting.unionByName(pitching)
+
+
 def extract_profile_sections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sectioned profile tables in long form."""
     return PG.extract_profile_sections(_pages(spark, base_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pennant.config import TEAM_SEASON
 from pennant.functions import cleaning as C
+from pennant.operators import identity as ID
 from pennant.operators import season as SE
 from pennant.operators import stats as STT
 from pennant.plans import standings as PS
@@ -72,6 +73,13 @@ def top_contributors(spark: SparkSession, base_dir: str) -> DataFrame:
                                ingest_player_pitching(spark, base_dir))
 
 
+def team_identity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A stable id for every team-season, which follows a team through a change of display name."""
+    players = [read_raw(spark, base_dir, t).select("league", "season", C.trim_name("team").alias("team"), "player_id")
+               for t in ("player_batting", "player_pitching")]
+    return ID.team_identity(PS.ingest_daily_standings(spark, base_dir), players[0].union(players[1]))
+
+
 PRIOR_PROFILE_COLUMNS = (
     ["prev_final_rank", "prev_postseason"]
     + ["prev_" + c for c in ("runs_per_game", "hr_per_game", "rbi_per_game", "runs_allowed_per_game",
