@@ -6,9 +6,8 @@ site's page total, and lines above the boilerplate ratio are dropped from that s
 pages.  The same line survives on sites where it is rare.
 
 Lines are compared without surrounding white space; blank lines are never dropped.
-A page whose text is mostly boilerplate lines is a copy of other pages, perhaps with a few
-edited lines, rather than a page with boilerplate.  It keeps its whole text, so that document
-deduplication can recognise the copies and keep one of them.
+Near copies of one page also share most of their lines.  Where document deduplication follows, it should see
+them whole: ``keep_copies`` leaves a page as it is if most of its text would go.
 A null site forms a site of its own, a null text stays null, and an empty text stays
 empty.  A page counts once per line however often it repeats it, and repeated rows are
 pages of their own.
@@ -25,7 +24,7 @@ from pennant.session import materialize
 BOILERPLATE_RATIO = 0.02
 # ... and on at least this many of them, so that a site of a few pages keeps its text.
 MIN_PAGES = 3
-# A page with a smaller share of its characters in other lines is a copy and stays whole.
+# With ``keep_copies``, a page with a smaller share of its characters in other lines stays whole.
 OWN_SHARE = 0.5
 # Boilerplate lines (8 bytes each) that are sent to every executor; more are joined by shuffle.
 BROADCAST_LINES = 1_000_000
@@ -62,7 +61,7 @@ def boilerplate_lines(pages: DataFrame, text: str, site: str, ratio: float = BOI
 
 
 def drop_boilerplate(pages: DataFrame, text: str = "text", site: str = "source", dropped: str | None = None,
-                     ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+                     ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES, keep_copies: bool = False) -> DataFrame:
     """The same pages with boilerplate lines removed from ``text``.
 
     ``dropped`` names an optional new column with the number of lines removed.
@@ -75,10 +74,12 @@ def drop_boilerplate(pages: DataFrame, text: str = "text", site: str = "source",
                         F.col(site).eqNullSafe(found["site"]), "left")
     lines = _lines(F.col(text))
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(found["lines"], _key(x)))
-    mostly_own = found.isNotNull() & (_characters(kept) >= OWN_SHARE * _characters(lines))
-    columns = {text: F.when(mostly_own, F.array_join(kept, "\n")).otherwise(F.col(text))}
+    cleaned = found.isNotNull()
+    if keep_copies:
+        cleaned &= _characters(kept) >= OWN_SHARE * _characters(lines)
+    columns = {text: F.when(cleaned, F.array_join(kept, "\n")).otherwise(F.col(text))}
     if dropped:
-        columns[dropped] = F.when(mostly_own, F.size(lines) - F.size(kept)).otherwise(0)
+        columns[dropped] = F.when(cleaned, F.size(lines) - F.size(kept)).otherwise(0)
     return joined.withColumns(columns).drop("boilerplate of site")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pennant.llm.batches import MIX, SLICE_BYTES, Words, mixed, slices, window_hashes
+from pennant.llm.batches import MIX, Words, mixed, slices, window_hashes
 from pennant.session import materialize
 
 # Share of words (or characters) that ordinary prose is expected to show; a text is
@@ -42,6 +42,10 @@ USUAL_SHARES = {
 STATISTICS = ["words", "word_length", "variety", *USUAL_SHARES]
 PRIOR_WEIGHT = 20.0
 KEEP_SCORE = 0.7
+# Text bytes measured at once; every word takes some dozens of numbers of 8 bytes meanwhile.
+MEASURED_BYTES = 1 << 20
+# The filter learns from at most this many labelled documents, drawn by a hash of their ids (16 bytes each are sent to every executor).
+LEARNING_DOCUMENTS = 200_000
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
@@ -101,7 +105,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def text_statistics(texts: pa.Array) -> pa.Array:
     parts = [document_statistics(s.column(0)) for s in
-             slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", SLICE_BYTES)]
+             slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", MEASURED_BYTES)]
     flat = np.concatenate(parts) if parts else np.zeros((0, len(STATISTICS)))
     return pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * len(STATISTICS), flat.ravel())
 
@@ -185,18 +189,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def learning_rows(stats: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics of labelled documents outside the held-out quarter."""
-    known = labels.select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label"))
-    return (stats.join(known.where(~held_out(F.col("labelled_id"))), F.col("doc_id") == F.col("labelled_id"))
-            .select("stats", "label"))
+def learning_labels(labels: DataFrame) -> DataFrame:
+    """Labels of documents outside the held-out quarter."""
+    return labels.select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label")).where(~held_out(F.col("labelled_id")))
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score and decision of every document, learnt from the labels of the other quarters."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     stats = materialize(docs.select("doc_id", text_statistics("text").alias("stats")))
-    model = fit(learning_rows(stats, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    known = learning_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    model = fit(stats.join(known, F.col("doc_id") == F.col("labelled_id")))
     scored = stats.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                           score_of(model, F.col("stats")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
@@ -204,5 +207,7 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents that score at least ``KEEP_SCORE``, unchanged."""
-    model = fit(learning_rows(docs.select("doc_id", text_statistics("text").alias("stats")), labels))
+    drawn = learning_labels(labels).orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(LEARNING_DOCUMENTS)
+    known = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id"))
+    model = fit(known.select(text_statistics("text").alias("stats"), "label"))
     return docs.where(score_of(model, text_statistics("text")) >= KEEP_SCORE)

@@ -29,10 +29,11 @@ def test_junk_is_told_from_prose_on_held_out_documents(spark):
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, quality int")
     stats = docs.select("doc_id", quality.text_statistics("text").alias("stats"))
-    model = quality.fit(quality.learning_rows(stats, labels))
+    model = quality.fit(stats.join(quality.learning_labels(labels), F.col("doc_id") == F.col("labelled_id")))
     judged = stats.where(quality.held_out(F.col("doc_id"))).select(
         "doc_id", quality.score_of(model, F.col("stats")).alias("score")).collect()
     assert len(judged) > 50
+    assert {r.doc_id for r in quality.keep_good_documents(docs, labels).collect()} >= {r.doc_id for r in judged if r.score > 0.71}
     assert sum((r.score >= quality.KEEP_SCORE) == (r.doc_id % 4 != 0) for r in judged) / len(judged) > 0.95
 
 
@@ -65,12 +66,33 @@ def test_near_copies_on_one_site_are_reduced_to_one_whole_copy(spark):
         rows.append((i, "\n".join(lines), "a"))
     copies = {r[1] for r in rows}
     rows += [(1000 + i, text(1000 + i), "a") for i in range(300)]
-    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), keep_copies=True)
     assert {r.doc_id: r.text for r in got.collect()} == {r[0]: r[1] for r in rows}
     left = [r.text for r in keep_one_of_each_group(got).collect() if r.doc_id < 1000]
     assert len(left) == 1 and left[0] in copies
 
 
+def test_pages_that_are_mostly_menu_lose_the_menu(spark):
+    menu = [f"Menu entry {i} of this site" for i in range(8)]
+    rows = [(i, "\n".join([*menu, text(i, 1)]), "a") for i in range(300)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), dropped="gone")
+    assert {r.doc_id: (r.text, r.gone) for r in got.collect()} == {i: (text(i, 1), 8) for i in range(300)}
+
+
+def test_line_dedup_equals_counting_by_hand(spark):
+    rng = random.Random(8)
+    rows = [(i, "\n".join(f" line {int(rng.paretovariate(0.7))} " for _ in range(rng.randrange(6))), rng.choice(["a", "b", None])) for i in range(400)]
+    pages, held = {}, {}
+    for _, t, site in rows:
+        pages[site] = pages.get(site, 0) + 1
+        for line in {x.strip() for x in t.split("\n")}:
+            held[site, line] = held.get((site, line), 0) + 1
+    gone = {k for k, n in held.items() if n >= boilerplate.MIN_PAGES and n > boilerplate.BOILERPLATE_RATIO * pages[k[0]] and k[1]}
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {
+        i: "\n".join(x for x in t.split("\n") if (site, x.strip()) not in gone) for i, t, site in rows}
+
+
 def test_line_dedup_of_odd_documents(odd_docs, no_docs):
     got = boilerplate.drop_boilerplate(odd_docs)
     assert got.columns == odd_docs.columns
