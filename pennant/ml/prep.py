@@ -16,6 +16,8 @@ from pennant.operators.reports import long_form
 from pennant.session import materialize
 
 KEY = ["league", "season", "date", "team"]
+# Parts of a feature's range in which values are ranked on their own.
+MEDIAN_BUCKETS = 1024
 
 
 def sample_weights(train: DataFrame, label: str = "postseason") -> DataFrame:
@@ -50,7 +52,7 @@ def sample_weights(train: DataFrame, label: str = "postseason") -> DataFrame:
     })
 
 
-def feature_medians(train: DataFrame, features: list[str], buckets: int = 1024) -> DataFrame:
+def feature_medians(train: DataFrame, features: list[str], buckets: int = MEDIAN_BUCKETS) -> DataFrame:
     """Exact median of each feature over its non-null training values.
 
     The median of an even count is the mean of the two middle values.  Values
@@ -87,6 +89,36 @@ def fit_standardizer(train: DataFrame, features: list[str]) -> DataFrame:
     return med.join(stats, "feature")
 
 
+def fit_fold_standardizers(table: DataFrame, features: list[str], folds: dict[int, list[int]]) -> dict[int, list[dict]]:
+    """The statistics of :func:`fit_standardizer` for many sets of training seasons in one go.
+
+    ``folds`` names the training seasons of each fold.  Rows are counted once per season and distinct value; every
+    fold then adds up the counts of its own seasons, so a fold never sees a value from outside them.
+    """
+    spark = table.sparkSession
+    counts = materialize(long_form(table, ["season"], features).groupBy("season", "feature", F.col("value").alias("s"))
+                         .agg(F.count(F.lit(1)).alias("cnt")))
+    pairs = spark.createDataFrame([(f, s) for f, seasons in folds.items() for s in seasons], "fold int, season int")
+    by = ["fold", "feature"]
+    values = materialize(counts.join(F.broadcast(pairs), "season").groupBy(*by, "s").agg(F.sum("cnt").alias("cnt")))
+    known = values.where(F.col("s").isNotNull())
+    known = known.join(known.groupBy(*by).agg(F.min("s").alias("_lo"), F.max("s").alias("_hi")), by)
+    width = F.col("_hi") - F.col("_lo")
+    place = F.when(width > 0, (F.col("s") - F.col("_lo")) / width).otherwise(F.lit(0.0))
+    known = known.select(*by, "s", "cnt", F.least(F.floor(place * MEDIAN_BUCKETS), F.lit(MEDIAN_BUCKETS - 1)).cast("int").alias("_b"))
+    median = M.quantile_edges(known, by, [0.5], bucket_col="_b").groupBy(*by).agg(F.max("q0").alias("median"))
+    filled = materialize(values.join(median, by, "left").select(
+        *by, F.coalesce("median", F.lit(0.0)).alias("median"), F.coalesce("s", "median", F.lit(0.0)).alias("s"), "cnt"))
+    mean = filled.groupBy(*by).agg(F.max("median").alias("median"), (F.sum(F.col("s") * F.col("cnt")) / F.sum("cnt")).alias("mean"))
+    away = F.sum(F.col("cnt") * (F.col("s") - F.col("mean")) ** 2) / F.sum("cnt")
+    stats = filled.drop("median").join(mean, by).groupBy(*by).agg(
+        F.max("median").alias("median"), F.max("mean").alias("mean"), F.sqrt(away).alias("std"))
+    out: dict[int, list[dict]] = {f: [] for f in folds}
+    for r in stats.collect():
+        out[r["fold"]].append({"feature": r["feature"], "median": r["median"], "mean": r["mean"], "std": r["std"] or 1.0})
+    return out
+
+
 def apply_standardizer(df: DataFrame, stats_rows: list, features: list[str]) -> DataFrame:
     """Fill and z-score ``features`` with fitted (feature, median, mean, std) rows.
 

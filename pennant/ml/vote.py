@@ -10,21 +10,26 @@ cross-validators of ``pyspark.ml`` do with their ``parallelism`` setting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.config import FINAL_FEATURES
 from pennant.ml import prep
 from pennant.operators import metrics as M
+from pennant.session import materialize
 
 LABEL = "postseason"
+# Folds fitted at the same time; each fits its models at the same time too.
+FOLDS_AT_ONCE = 8
 KEY = prep.KEY
 
 
@@ -48,8 +53,9 @@ class VoteConfig:
     gbt_a_min_leaf: int = 30
     gbt_b_min_leaf: int = 50
     seed: int = 42
-    # Bagging and subsampling draw per partition, so the number of partitions is part of the model.
-    fit_partitions: int = 8
+    # Bagging and subsampling draw per partition, so the rows of a partition are part of the model.  A boosting
+    # round is a few Spark jobs of one task per partition, so many small partitions cost more than they save.
+    partition_rows: int = 50_000
 
     def models(self) -> list[str]:
         return [m for m, w in self.weights.items() if w > 0]
@@ -118,6 +124,13 @@ class VoteModel:
         names = [m for m in ("lr", "rf", "gbt_a", "gbt_b") if m in self.cfg.models()]
         return self.pipeline.stages[1 + names.index(name)]
 
+    def losses(self, name: str, df: DataFrame) -> list[float]:
+        """Mean log loss of labelled rows after each round of one of the boosted models."""
+        x = prep.apply_standardizer(df, self.stats, self.cfg.features).withColumns(
+            {LABEL: F.col(LABEL).cast("double"), "booster_weight": F.lit(1.0)})
+        # The boosted model's loss is twice the logistic log loss.
+        return [v / 2.0 for v in self.model(name).evaluateEachIteration(self.pipeline.stages[0].transform(x))]
+
     def save(self, path: str) -> None:
         """Save the pipeline and the standardiser statistics under ``path``."""
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
@@ -139,26 +152,37 @@ def weighted_rows(train: DataFrame) -> DataFrame:
     return train.where(F.col(LABEL).isNotNull()).join(w, KEY, "inner")
 
 
-def fit_vote(train: DataFrame, cfg: VoteConfig | None = None) -> VoteModel:
-    """Fit the vote on labelled training rows."""
+def exact_weight(name: str) -> Column:
+    """A weight rounded to a multiple of 2^-20.
+
+    Sums of such weights are exact in any order up to billions of rows.  Sums of others differ in their
+    last digits with the order in which tasks finish, which decides near ties between a forest's splits.
+    """
+    return F.round(F.col(name) * 2**20) / 2**20
+
+
+def fit_vote(train: DataFrame, cfg: VoteConfig | None = None, stats: list[dict] | None = None) -> VoteModel:
+    """Fit the vote on labelled training rows; pass their feature statistics if they are known."""
     cfg = cfg or VoteConfig()
     rows = weighted_rows(train)
+    if stats is None:
+        stats = [r.asDict() for r in prep.fit_standardizer(rows, cfg.features).collect()]
     # Sums depend on the order of rows in their last digits, which could move a value across a tree's
     # split; statistics and weights are rounded above that.
-    stats = [{k: float(f"{v:.9g}") if isinstance(v, float) else v for k, v in r.asDict().items()}
-             for r in prep.fit_standardizer(rows, cfg.features).collect()]
+    stats = [{k: float(f"{v:.9g}") if isinstance(v, float) else v for k, v in s.items()}
+             for s in stats if s["feature"] in cfg.features]
     if not cfg.lr_scaled:
         # Unscaled presets only fill NULLs with the training medians.
         stats = [dict(r, mean=0.0, std=1.0) for r in stats]
     x = prep.apply_standardizer(rows, stats, cfg.features)
     x = x.select(*KEY, F.col(LABEL).cast("double").alias(LABEL),
-                 *[F.round(w, 9).alias(w) for w in ("forest_weight", "booster_weight", "logistic_weight")],
+                 *[exact_weight(w).alias(w) for w in ("forest_weight", "booster_weight", "logistic_weight")],
                  *cfg.features)
     # Tree bagging and subsampling draw per partition, so rows are placed and ordered by their key:
     # the same input and seed then give the same models whatever the upstream partitioning.
-    x = x.repartition(cfg.fit_partitions, *KEY).sortWithinPartitions(*KEY).persist()
+    n = train.where(F.col(LABEL).isNotNull()).count()
+    x = x.repartition(max(1, -(-n // cfg.partition_rows)), *KEY).sortWithinPartitions(*KEY).persist()
     try:
-        n = x.count()
         est = _estimators(cfg, float(n))
         assembler = VectorAssembler(inputCols=cfg.features, outputCol="features", handleInvalid="keep")
         assembled = assembler.transform(x)
@@ -176,22 +200,38 @@ FOLD_COLUMNS = ["season", "rows", "test_auc", "train_auc", "gap", "brier", "f1",
                 "accuracy"]
 
 
-def fit_fold(table: DataFrame, season: int, cfg: VoteConfig, earlier_only: bool):
-    """Fit one fold and score its held-out season: (fold metrics row, out-of-fold scores)."""
-    train = table.where(F.col("season") < season) if earlier_only else table.where(F.col("season") != season)
-    test = table.where(F.col("season") == season)
-    model = fit_vote(train, cfg)
-    oof = out_of_fold(model.transform(test.where(F.col(LABEL).isNotNull())))
-    fitted = model.transform(weighted_rows(train).select(*table.columns))
-    test_panel = oof.withColumnRenamed(LABEL, "label").withColumnRenamed("prob", "score")
-    train_panel = fitted.withColumnRenamed(LABEL, "label").withColumnRenamed("prob", "score")
-    bm = M.binary_metrics(test_panel, []).collect()[0]
-    test_auc = M.roc_auc(test_panel, []).collect()[0]["auc"]
-    train_auc = M.roc_auc(train_panel, []).collect()[0]["auc"]
-    gap = None if test_auc is None or train_auc is None else train_auc - test_auc
-    row = (season, bm["rows"], test_auc, train_auc, gap, bm["brier"], bm["f1"], bm["precision"],
-           bm["recall"], bm["accuracy"])
-    return row, oof
+def training_seasons(seasons: list[int], folds: list[int], earlier_only: bool = False) -> dict[int, list[int]]:
+    """The seasons each held-out season's fit trains on: all others, or only the earlier ones."""
+    return {f: [s for s in seasons if s < f or (s > f and not earlier_only)] for f in folds}
+
+
+def fit_folds(table: DataFrame, training: dict[int, list[int]], cfg_of: Callable[[int], VoteConfig],
+              stats: dict[int, list[dict]], parallelism: int = FOLDS_AT_ONCE) -> dict[int, VoteModel]:
+    """One vote per held-out season.  The fits are independent Spark jobs, so several run at once."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(zip(training, pool.map(
+            lambda f: fit_vote(table.where(F.col("season").isin(training[f])), cfg_of(f), stats[f]), training)))
+
+
+def score_folds(rows: DataFrame, training: dict[int, list[int]],
+                score: Callable[[int, DataFrame], DataFrame]) -> DataFrame:
+    """Every fold's scores of its training and held-out rows, stacked; ``held_out`` tells them apart.
+
+    ``score`` scores rows with a fold's model.  Metrics can then be taken of all folds in one job.
+    """
+    parts = [score(f, rows.where(F.col("season").isin(*seasons, f))).withColumns(
+        {"fold": F.lit(f), "held_out": F.col("season") == f}) for f, seasons in training.items()]
+    return materialize(reduce(DataFrame.unionByName, parts))
+
+
+def fold_metrics(scored: DataFrame, by: list[str], score: str = "prob") -> DataFrame:
+    """Test metrics, training AUC and their gap for each group of stacked fold scores."""
+    test, train = scored.where("held_out"), scored.where("NOT held_out")
+    kept = ["rows", "brier", "f1", "precision", "recall", "accuracy"]
+    return (M.binary_metrics(test, by, LABEL, score).select(*by, *kept)
+            .join(M.roc_auc(test, by, LABEL, score).select(*by, F.col("auc").alias("test_auc")), by, "left")
+            .join(M.roc_auc(train, by, LABEL, score).select(*by, F.col("auc").alias("train_auc")), by, "left")
+            .withColumn("gap", F.col("train_auc") - F.col("test_auc")))
 
 
 def out_of_fold(scored: DataFrame) -> DataFrame:
@@ -200,24 +240,20 @@ def out_of_fold(scored: DataFrame) -> DataFrame:
 
 
 def backtest(table: DataFrame, folds: list[int], cfg: VoteConfig | None = None, earlier_only: bool = False,
-             parallelism: int = 4):
+             parallelism: int = FOLDS_AT_ONCE):
     """Fit and score one vote per fold; returns (fold metrics, out-of-fold scores).
 
     ``earlier_only`` trains each fold on earlier seasons only (walk-forward);
-    otherwise on every other labelled season.  Fold metrics are a handful of
-    numbers per fold and are gathered into a small DataFrame.
+    otherwise on every other labelled season.
     """
     cfg = cfg or VoteConfig()
-    spark = table.sparkSession
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda s: fit_fold(table, s, cfg, earlier_only), folds))
-    schema = ("season int, rows bigint, test_auc double, train_auc double, gap double, brier double, "
-              "f1 double, precision double, recall double, accuracy double")
-    metrics = spark.createDataFrame([r for r, _ in results], schema)
-    oof = None
-    for _, o in results:
-        oof = o if oof is None else oof.unionByName(o)
-    return metrics, oof
+    rows = table.where(F.col(LABEL).isNotNull())
+    training = training_seasons(labelled_seasons(rows), folds, earlier_only)
+    stats = prep.fit_fold_standardizers(rows, cfg.features, training)
+    models = fit_folds(rows, training, lambda _: cfg, stats, parallelism)
+    scored = score_folds(rows, training, lambda f, part: models[f].transform(part))
+    metrics = fold_metrics(scored, ["fold"]).withColumnRenamed("fold", "season").select(*FOLD_COLUMNS)
+    return metrics, out_of_fold(scored.where("held_out"))
 
 
 def labelled_seasons(table: DataFrame, first: int | None = None) -> list[int]:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pennant.config import FINAL_FEATURES, QUALIFYING_SLOTS
+from pennant.config import CANDIDATE_FEATURES, FINAL_FEATURES, QUALIFYING_SLOTS
 from pennant.ml import prep
+from pennant.ml import stopping as ST
 from pennant.ml import vote as V
+from pennant.operators import evaluation as EV
+from pennant.operators import metrics as M
 from pennant.operators import scores as S
 from pennant.plans import model_tables as MT
 from pennant.session import materialize, scratch_dir
@@ -83,6 +89,11 @@ def walk_forward(spark: SparkSession, base_dir: str, cfg: V.VoteConfig | None =
     return metrics.select(*V.FOLD_COLUMNS)
 
 
+def backtest_early_stopping(spark: SparkSession, base_dir: str, first_fold: int = FIRST_FOLD) -> DataFrame:
+    """Held-out metrics of the three tree models with all candidate features and boosting stopped in time."""
+    return ST.backtest_with_stopping(training_table(spark, base_dir), ST.StoppingConfig(), first_fold)
+
+
 FORECAST_COLUMNS = ["league", "season", "date", "team", "games_played_ratio", "prob_raw", "prob_norm",
                     "pred_rank"]
 
@@ -119,21 +130,22 @@ def family(name: str) -> F.Column:
             .when(c.startswith("avg3yr_"), "avg3yr").when(c.startswith("trend_"), "trend").otherwise("current"))
 
 
-def tree_importance(model: V.VoteModel, spark: SparkSession) -> DataFrame:
-    """Averaged, normalised importances of the vote's tree models, ranked."""
-    feats = model.cfg.features
-    rows = []
+def mean_importance(model: V.VoteModel) -> list[tuple[str, float]]:
+    """Each feature's share of importance, averaged over the vote's tree models; largest first, ties by name."""
     trees = [m for m in ("rf", "gbt_a", "gbt_b") if m in model.cfg.models()]
+    shares = dict.fromkeys(model.cfg.features, 0.0)
     for m in trees:
-        imp = model.model(m).featureImportances.toArray()
-        total = float(imp.sum())
-        for f, v in zip(feats, imp):
-            rows.append((m, f, float(v) / total if total > 0 else 1.0 / len(feats)))
-    df = spark.createDataFrame(rows, "model string, feature string, share double")
-    avg = df.groupBy("feature").agg((F.sum("share") / F.lit(float(len(trees)))).alias("importance"))
-    w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
-    return avg.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"),
-                      family("feature").alias("family"))
+        importance = model.model(m).featureImportances.toArray()
+        total = float(importance.sum())
+        for f, v in zip(model.cfg.features, importance):
+            shares[f] += (float(v) / total if total > 0 else 1.0 / len(shares)) / len(trees)
+    return sorted(shares.items(), key=lambda p: (-p[1], p[0]))
+
+
+def tree_importance(model: V.VoteModel, spark: SparkSession) -> DataFrame:
+    """Averaged, normalised importances of the vote's tree models, ranked."""
+    rows = [(f, v, i) for i, (f, v) in enumerate(mean_importance(model), 1)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int").withColumn("family", family("feature"))
 
 
 def ensemble_importance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,7 +159,6 @@ def ensemble_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sparse_split(spark: SparkSession, base_dir: str):
     """Rows of the sparse model: fill-ruled candidates of labelled seasons, split before the last season."""
-    from pennant.config import CANDIDATE_FEATURES
     # Training rows fill from their own seasons' means, so the scoring side is not needed here.
     rows = prep.fill_prev_with_season_means(training_table(spark, base_dir).withColumn("side", F.lit("train")))
     rows = rows.where(F.col("postseason").isNotNull())
@@ -228,17 +239,8 @@ def boosting_loss_curve(spark: SparkSession, base_dir: str, cfg: V.VoteConfig |
                        gbt_depth=cfg.gbt_depth, gbt_rate=cfg.gbt_rate, seed=cfg.seed)
     train = table.where(F.col("season") < last)
     model = V.fit_vote(train, one)
-    gbt = model.model("gbt_a")
-
-    def losses(df: DataFrame) -> list[float]:
-        x = prep.apply_standardizer(df, model.stats, one.features).withColumn(
-            "postseason", F.col("postseason").cast("double")).withColumn("booster_weight", F.lit(1.0))
-        x = model.pipeline.stages[0].transform(x)
-        # The boosted model's loss is twice the logistic log loss.
-        return [v / 2.0 for v in gbt.evaluateEachIteration(x)]
-
-    tr = losses(train)
-    va = losses(table.where(F.col("season") == last))
+    tr = model.losses("gbt_a", train)
+    va = model.losses("gbt_a", table.where(F.col("season") == last))
     best = min(range(len(va)), key=lambda i: (va[i], i))
     rows = [(i + 1, tr[i], va[i], va[i] - tr[i], i == best) for i in range(len(va))]
     return spark.createDataFrame(rows, "round int, train_logloss double, val_logloss double, gap double, "
@@ -290,22 +292,26 @@ def preseason_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, base_dir: str, keep: int = 20, first_fold: int = FIRST_FOLD) -> DataFrame:
     """Per fold, the most important candidates chosen on the fold's training rows, then revalidated."""
-    from concurrent.futures import ThreadPoolExecutor
-    from pennant.config import CANDIDATE_FEATURES
-    table = training_table(spark, base_dir)
-    folds = V.labelled_seasons(table, first_fold)
-
-    def one(season: int):
-        train = table.where(F.col("season") != season)
-        trees = V.VoteConfig(features=list(CANDIDATE_FEATURES), weights={"rf": 1.0, "gbt_a": 1.0, "gbt_b": 1.0})
-        imp = tree_importance(V.fit_vote(train, trees), spark).where(F.col("rank") <= keep).collect()
-        chosen = [r["feature"] for r in sorted(imp, key=lambda r: r["rank"])]
-        row, _ = V.fit_fold(table, season, V.VoteConfig(features=chosen), False)
-        return [(season, r["feature"], r["rank"], row[2]) for r in imp]
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = [r for part in pool.map(one, folds) for r in part]
-    return spark.createDataFrame(rows, "season int, feature string, rank int, test_auc double")
+    return choose_features(training_table(spark, base_dir), keep, first_fold)
+
+
+def choose_features(table: DataFrame, keep: int = 20, first_fold: int = FIRST_FOLD,
+                    candidates: list[str] = CANDIDATE_FEATURES, cfg: V.VoteConfig | None = None) -> DataFrame:
+    """``season``, ``feature``, ``rank`` and ``test_auc`` of the ``keep`` features chosen in each fold."""
+    spark, cfg = table.sparkSession, cfg or V.VoteConfig()
+    rows = table.where(F.col("postseason").isNotNull())
+    training = V.training_seasons(V.labelled_seasons(rows), V.labelled_seasons(rows, first_fold))
+    stats = prep.fit_fold_standardizers(rows, candidates, training)
+    trees = replace(cfg, features=list(candidates), weights={m: 1.0 for m in ("rf", "gbt_a", "gbt_b")})
+    judges = V.fit_folds(rows, training, lambda _: trees, stats)
+    chosen = {f: [name for name, _ in mean_importance(m)[:keep]] for f, m in judges.items()}
+    models = V.fit_folds(rows, training, lambda f: replace(cfg, features=chosen[f]), stats)
+    held_out = {f: [] for f in training}
+    scored = V.score_folds(rows, held_out, lambda f, part: models[f].transform(part).select("season", "postseason", "prob"))
+    auc = M.roc_auc(scored, ["season"], "postseason", "prob").select("season", F.col("auc").alias("test_auc"))
+    ranks = spark.createDataFrame([(f, name, i) for f, names in chosen.items() for i, name in enumerate(names, 1)],
+                                  "season int, feature string, rank int")
+    return ranks.join(auc, "season", "left")
 
 
 COMPARE_CONFIGS = {
@@ -318,65 +324,47 @@ COMPARE_CONFIGS = {
 
 
 def compare_configs(spark: SparkSession, base_dir: str, first_fold: int = FIRST_FOLD) -> DataFrame:
-    """Feature sets and model presets on the same season folds, against the baseline.
+    """Feature sets and model presets on the same season folds, against the baseline."""
+    return config_comparison(training_table(spark, base_dir), first_fold)
 
-    Presets that re-weight the same four models share one fit per fold; only
-    the 36-feature set needs fits of its own.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-    from pennant.config import CANDIDATE_FEATURES
-    from pennant.operators import evaluation as EV
-    from pennant.operators import metrics as M
-    table = training_table(spark, base_dir)
-    folds = V.labelled_seasons(table, first_fold)
 
-    def combo(weights: dict) -> F.Column:
-        total = sum(weights.values())
-        return sum(F.lit(w) * F.col("prob_" + m) for m, w in weights.items()) / F.lit(total)
-
-    def long_scores(probs: DataFrame, names: list[str]) -> DataFrame:
-        """One row per (config, scored row): the configs sharing a fit are scored in one pass."""
-        per_config = F.array(*[F.struct(F.lit(n).alias("config"), combo(COMPARE_CONFIGS[n]).alias("score"))
-                               for n in names])
-        return probs.select("*", F.explode(per_config).alias("_c")).select(
-            "*", F.col("_c.config").alias("config"), F.col("_c.score").alias("score")).drop("_c")
-
-    def one(season: int):
-        train = table.where(F.col("season") != season)
-        test = table.where((F.col("season") == season) & F.col("postseason").isNotNull())
-        train_rows = V.weighted_rows(train).select(*table.columns)
-        fits = {"20": V.fit_vote(train, V.VoteConfig()),
-                "36": V.fit_vote(train, V.VoteConfig(features=list(CANDIDATE_FEATURES)))}
-        groups = {"20": [n for n in COMPARE_CONFIGS if n != "all36"], "36": ["all36"]}
-        te_parts, tr_parts = [], []
-        for key, model in fits.items():
-            te_parts.append(long_scores(materialize(model.model_probs(test)), groups[key]).select(
-                "league", "season", "date", "team", "games_played_ratio", "config", "score",
-                F.col("postseason").alias("label")))
-            tr_parts.append(long_scores(materialize(model.model_probs(train_rows)), groups[key]).select(
-                "config", "score", F.col("postseason").alias("label")))
-        te, tr = te_parts[0].unionByName(te_parts[1]), tr_parts[0].unionByName(tr_parts[1])
-        auc = {r["config"]: r["auc"] for r in M.roc_auc(te, ["config"]).collect()}
-        tr_auc = {r["config"]: r["auc"] for r in M.roc_auc(tr, ["config"]).collect()}
-        brier = {r["config"]: r["brier"] for r in M.binary_metrics(te, ["config"]).collect()}
-        out = []
-        for name in COMPARE_CONFIGS:
-            part = te.where(F.col("config") == name)
-            hits = EV.checkpoint_hits(part, [1.01]).agg(F.avg("hits")).collect()[0][0]
-            a, b = auc.get(name), tr_auc.get(name)
-            gap = None if a is None or b is None else b - a
-            out.append((name, season, a, brier.get(name), gap, hits))
-        return out
+def config_comparison(table: DataFrame, first_fold: int = FIRST_FOLD, candidates: list[str] = CANDIDATE_FEATURES,
+                      cfg: V.VoteConfig | None = None) -> DataFrame:
+    """Mean fold metrics of every preset in ``COMPARE_CONFIGS`` and their difference from the baseline.
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = [r for part in pool.map(one, folds) for r in part]
-    per = spark.createDataFrame(rows, "config string, season int, test_auc double, brier double, gap double, "
-                                      "hits double")
-    agg = per.groupBy("config").agg(F.avg("test_auc").alias("mean_test_auc"), F.avg("brier").alias("mean_brier"),
-                                    F.avg("gap").alias("mean_gap"), F.avg("hits").alias("mean_hits"))
+    Presets that re-weight the same four models share one fit per fold; only the full feature set needs
+    fits of its own.
+    """
+    cfg = cfg or V.VoteConfig()
+    rows = table.where(F.col("postseason").isNotNull())
+    training = V.training_seasons(V.labelled_seasons(rows), V.labelled_seasons(rows, first_fold))
+    stats = prep.fit_fold_standardizers(rows, list(dict.fromkeys([*candidates, *cfg.features])), training)
+
+    def scores(configs: list[str], preset: V.VoteConfig) -> DataFrame:
+        models = V.fit_folds(rows, training, lambda _: preset, stats)
+
+        def combined(weights: dict) -> F.Column:
+            return sum(F.lit(w) * F.col("prob_" + m) for m, w in weights.items()) / F.lit(sum(weights.values()))
+
+        per_config = F.inline(F.array(*[F.struct(F.lit(n).alias("config"), combined(COMPARE_CONFIGS[n]).alias("prob"))
+                                        for n in configs]))
+        keys = ["league", "season", "date", "team", "games_played_ratio", "postseason"]
+        return V.score_folds(rows, training, lambda f, part: models[f].model_probs(part).select(*keys, per_config))
+
+    scored = scores([n for n in COMPARE_CONFIGS if n != "all36"], cfg).unionByName(
+        scores(["all36"], replace(cfg, features=list(candidates))))
+    per = V.fold_metrics(scored, ["config", "fold"])
+    panel = scored.where("held_out").select("league", "season", "date", "team", "games_played_ratio", "config",
+                                            F.col("prob").alias("score"), F.col("postseason").alias("label"))
+    hits = reduce(DataFrame.unionByName, [
+        EV.checkpoint_hits(panel.where(F.col("config") == n), [1.01]).groupBy("season").agg(F.avg("hits").alias("hits"))
+        .select(F.lit(n).alias("config"), F.col("season").alias("fold"), "hits") for n in COMPARE_CONFIGS])
+    agg = per.join(hits, ["config", "fold"], "left").groupBy("config").agg(
+        F.avg("test_auc").alias("mean_test_auc"), F.avg("brier").alias("mean_brier"),
+        F.avg("gap").alias("mean_gap"), F.avg("hits").alias("mean_hits"))
     # One row per config: a small table, so a window over all of it is cheap.
     everything = Window.partitionBy()
-    out = agg.withColumns({
+    out = materialize(agg).withColumns({
         "_ba": F.max(F.when(F.col("config") == "baseline", F.col("mean_test_auc"))).over(everything),
         "_bb": F.max(F.when(F.col("config") == "baseline", F.col("mean_brier"))).over(everything),
     })
@@ -408,7 +396,6 @@ def model_search(spark: SparkSession, base_dir: str, splits: int = 5, out_dir: s
     from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pennant.ml import sparse as SP
-    from pennant.operators import metrics as M
     train_all, val, feats = sparse_split(spark, base_dir)
     rows = materialize(train_all.unionByName(val))
     seasons = V.labelled_seasons(rows)
