@@ -8,9 +8,10 @@ alignment an item's value should always be replaced by the same document value.
 contradiction, or a few in an item with many values, is an edit; more are an accident.
 
 A document is contaminated by an item when consistent alignments cover at least
-``MIN_COVERAGE`` of the item's windows.  Null and empty texts match nothing, and items
-shorter than one window are too short to recognise and are never reported.  Repeated
-rows of one document or item count once.
+``MIN_COVERAGE`` of the item's windows.  Items shorter than a window are one window of their own
+length and must stand word for word in the document; items of fewer than ``SHORTEST`` words are common
+phrases and never reported.  Null and empty texts match nothing.  Repeated rows of one document or
+item count once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pennant.session import materialize
 
 # Template words per window, a power of two.
 WINDOW = 8
+# Items with fewer words are never reported.
+SHORTEST = 4
 # Share of an item's windows that must be found in a document.
 MIN_COVERAGE = 0.5
 # Share of an item's values that may contradict each other in one alignment; one always may.
@@ -31,7 +34,6 @@ CONTRADICTIONS = 0.25
 BROADCAST_WINDOWS = 1_000_000
 # What separates words: white space and punctuation, ASCII and general, but for the name mark.
 NO_WORD = r"[\x00-/:-?\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f\u3000-\u3002]+"
-SPACE = r"\p{IsWhite_Space}"
 # Words that name a unit of measure, time or money.
 UNITS = [
     "mm", "cm", "km", "metre", "metres", "meter", "meters", "mile", "miles", "inch", "inches", "feet", "ft",
@@ -43,8 +45,11 @@ UNITS = [
 
 
 def slot_words(text: Column) -> Column:
-    """Words in lower case; a capitalised word inside a sentence, taken as a name, starts with ``@``."""
-    named = F.regexp_replace(text, rf"{SPACE}(?<=[\p{{Ll}}\p{{N}},;]{SPACE}){SPACE}*(?=\p{{Lu}}\p{{Ll}})", " @")
+    """Words in lower case; a capitalised word, taken as a name, starts with ``@``.
+
+    The first word of a sentence is one too: it may be a name, and if not, it is the same word in every copy.
+    """
+    named = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})", " @")
     apart = F.regexp_replace(F.lower(named), r"([0-9])(?=\p{L})", "$1 ")
     return F.array_remove(F.split(apart, NO_WORD), "")
 
@@ -104,22 +109,51 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_coverage: float =
         _exploded(doc_words, "doc_id", "window", "doc_at").join(index, "window")
         .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("found")))
-    # Only documents with a match are read again for the words in their placeholders.
+    # Only documents with a match are read again for the words in their placeholders, once for all alignments with an item.
     touched = docs.join(counted(matches.select("doc_id")), "doc_id", "left_semi")
-    aligned = (matches
+    aligned = (matches.groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("shift", "found")).alias("alignments"))
                .join(touched.select("doc_id", slot_words(F.col("text")).alias("doc_words")), "doc_id")
                .join(item_words.withColumnRenamed("words", "item_words"), "item_id"))
-    pairs = _value_pairs(F.col("item_words"), F.col("doc_words"), F.col("found"), F.col("shift"))
-    contradictions = F.size("pairs") - F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
-    consistent = aligned.withColumn("pairs", pairs).where(
-        contradictions <= F.greatest(F.lit(1), CONTRADICTIONS * F.size("pairs")))
-    covered = F.size(F.array_distinct(F.flatten(F.collect_list("found"))))
-    return (consistent.groupBy("doc_id", "item_id").agg(
-                (covered / (F.max(F.size("item_words")) - WINDOW + 1)).alias("coverage"),
-                (F.min(F.col("shift") + F.array_min("found"))).cast("long").alias("start_word"),
-                (F.max(F.col("shift") + F.array_max("found")) + WINDOW).cast("long").alias("end_word"),
-                F.max(F.exists("pairs", lambda p: p["item"] != p["doc"])).alias("reworded"))
-            .where(F.col("coverage") >= min_coverage))
+    compared = F.transform("alignments", lambda a: F.struct(
+        a["shift"].alias("shift"), a["found"].alias("found"),
+        _value_pairs(F.col("item_words"), F.col("doc_words"), a["found"], a["shift"]).alias("pairs")))
+    consistent = aligned.withColumn("compared", compared).withColumn("kept", F.filter("compared", _is_consistent))
+    covered = F.size(F.array_distinct(F.flatten(F.col("kept.found"))))
+    found = consistent.select(
+        "doc_id", "item_id", (covered / (F.size("item_words") - WINDOW + 1)).alias("coverage"),
+        F.array_min(F.transform("kept", lambda a: a["shift"] + F.array_min(a["found"]))).cast("long").alias("start_word"),
+        (F.array_max(F.transform("kept", lambda a: a["shift"] + F.array_max(a["found"]))) + WINDOW).cast("long").alias("end_word"),
+        F.exists("kept", lambda a: F.exists(a["pairs"], lambda p: p["item"] != p["doc"])).alias("reworded"))
+    return (found.where(F.col("coverage") >= min_coverage).unionByName(_short_items(doc_words, item_words))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "start_word", "end_word", "reworded")).alias("best"))
+            .select("doc_id", "item_id", "best.*"))
+
+
+def _is_consistent(alignment: Column) -> Column:
+    """Whether few enough item values stand for several document values."""
+    values = F.size(F.array_distinct(F.transform(alignment["pairs"], lambda p: p["item"])))
+    return F.size(alignment["pairs"]) - values <= F.greatest(F.lit(1), CONTRADICTIONS * values)
+
+
+def _short_items(doc_words: DataFrame, item_words: DataFrame) -> DataFrame:
+    """Documents that hold an item shorter than a window word for word, capitals aside."""
+    unmarked = F.transform("words", lambda w: F.ltrim(w, F.lit("@")))
+    short = item_words.where(F.size("words").between(SHORTEST, WINDOW - 1)).withColumn("words", unmarked)
+    lengths = sorted(r["n"] for r in short.select(F.size("words").alias("n")).distinct().collect())
+
+    def runs(words: Column, n: int) -> Column:
+        """Every run of ``n`` words with its length and place."""
+        return F.transform(F.sequence(F.lit(0), F.size(words) - n), lambda i: F.struct(
+            F.lit(n).alias("n"), F.xxhash64(F.slice(words, i + 1, n)).alias("run"), i.cast("long").alias("start_word")))
+
+    none = F.array().cast("array<struct<n:int,run:bigint,start_word:bigint>>")
+    every = F.concat(none, *[F.when(F.size("words") >= n, runs(F.col("words"), n)).otherwise(none) for n in lengths])
+    wanted = counted(short.select("item_id", F.size("words").alias("n"), F.xxhash64("words").alias("run")))
+    held = doc_words.withColumn("words", unmarked) if lengths else doc_words.where("false")
+    held = held.select("doc_id", F.inline(every))
+    return held.join(wanted, ["n", "run"]).select(
+        "doc_id", "item_id", F.lit(1.0).alias("coverage"), "start_word", (F.col("start_word") + F.col("n")).alias("end_word"),
+        F.lit(False).alias("reworded"))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -129,8 +129,30 @@ def test_one_changed_value_or_a_line_break_does_not_hide_a_question(spark):
 
 def test_decontamination_of_odd_documents(spark, odd_docs, no_docs):
     items = odd_docs.select(F.col("doc_id").alias("item_id"), "text").where("doc_id in (1, 2, 3, 4, 8)")
-    assert contamination.find_contamination(odd_docs, items).count() == 0
+    # Only the item of more than a few words is found, in its copy.
+    assert [(r.doc_id, r.item_id) for r in contamination.find_contamination(odd_docs, items).collect()] == [(8, 8)]
     kept = contamination.drop_contaminated(odd_docs, items)
-    assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
+    assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count() - 2
     assert contamination.find_contamination(no_docs, items).count() == 0
     assert contamination.find_contamination(odd_docs, items.where("false")).count() == 0
+
+
+def test_names_that_begin_sentences_and_short_questions(spark):
+    item = ("Tina has 3 dogs. Tina walks every dog 2 times a day for 10 minutes. Tina rests on Sunday. "
+            "How many minutes does Tina walk in 6 days?")
+    other = item.replace("Tina", "Marco").replace("10", "25").replace(" 3 ", " 5 ")
+    items = spark.createDataFrame([(1, item), (2, "What is the capital of France?"), (3, "Yes it is")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"{text(1, 3)} {other} {text(2, 3)}"), (2, f"{text(3, 2)}\nwhat is the capital of France? Paris."),
+        (3, "What is the capital of Spain? Yes it is Madrid."), (4, text(4, 20))], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.coverage, r.reworded) for r in contamination.find_contamination(docs, items).collect()}
+    assert got == {(1, 1): (1.0, True), (2, 2): (1.0, False)}
+
+
+def test_long_runs_of_numbers_align_many_times_in_reasonable_time(spark):
+    import time
+    items = spark.createDataFrame([(1, "1 2 3 4 5 6 7 8 9 10")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(map(str, range(4000))))], "doc_id long, text string")
+    start = time.perf_counter()
+    contamination.find_contamination(docs, items).collect()
+    assert time.perf_counter() - start < 30
