@@ -37,7 +37,9 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p
            r"|[" + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Pre-tokens whose ids a task keeps between batches; beyond it starts anew.
-KNOWN_PRE_TOKENS = 500_000
+KNOWN_PRE_TOKENS = 200_000
+# Text bytes encoded at once; Python keeps every pre-token of them as an object meanwhile.
+ENCODED_BYTES = 1 << 20
 
 
 def _field(number: int, payload: bytes | int | float) -> bytes:
@@ -133,7 +135,7 @@ class BytePairs:
         @F.arrow_udf(T.ArrayType(T.IntegerType()))
         def ids_of(texts: pa.Array) -> pa.Array:
             parts = []
-            for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=ENCODED_BYTES):
                 ids, bounds = _codec(ranks.value).encode(part.column(0).to_pylist())
                 parts.append(pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
             return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))

@@ -42,6 +42,8 @@ SIGNATURE = [f"bits{i}" for i in range(8)]
 WIDE = 8
 # Shingles known to be common (16 bytes each); they only improve the order, never the result.
 COMMON_SHINGLES, COMMON_PER_SLICE = 200_000, 5_000
+# Text bytes whose keys or signatures are made at once; a word takes about 60 bytes meanwhile.
+SIGNED_BYTES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -89,7 +91,7 @@ def _keys_of(common: np.ndarray):
     """Function for the join keys of each text: the first quarter of its shingles, common ones last."""
 
     def keys(batches):
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=SIGNED_BYTES):
             sets = [s for s in shingle_sets(part.column("text")) if len(s)]
             found = []
             for s in sets:
@@ -113,7 +115,7 @@ def _keys_of(common: np.ndarray):
 def _signatures(batches):
     """Set id, size, sorted shingles and parity bitmaps per text; the short bitmap is the wide one folded."""
     short = 64 * len(SIGNATURE)
-    for part in slices(batches):
+    for part in slices(batches, max_bytes=SIGNED_BYTES):
         sets = [s for s in shingle_sets(part.column("text")) if len(s)]
         bits = np.zeros((len(sets), WIDE * short), np.uint8)
         for row, s in zip(bits, sets):
