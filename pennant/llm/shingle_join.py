@@ -41,8 +41,8 @@ SIGNATURE = [f"bits{i}" for i in range(8)]
 # Candidate pairs are checked again with bitmaps this many times as wide, which long texts need.
 WIDE = 8
 # Shingles known to be common (16 bytes each); they only improve the order, never the result.
-COMMON_SHINGLES, COMMON_PER_SLICE = 200_000, 5_000
-# Text bytes whose keys or signatures are made at once; a word takes about 60 bytes meanwhile.
+COMMON_SHINGLES, COMMON_PER_SLICE = 200_000, 2_500
+# Text bytes whose keys or signatures are made at once (twice as many for set ids); a word takes about 60 bytes meanwhile.
 SIGNED_BYTES = 1 << 20
 
 
@@ -71,7 +71,7 @@ def set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 def _describe(batches):
     """``doc_id``, set size and set id per document, and the commonest shingles of each slice on its first row."""
-    for part in slices(batches):
+    for part in slices(batches, max_bytes=2 * SIGNED_BYTES):
         sets = shingle_sets(part.column("text"))
         sizes = np.array([len(s) for s in sets], np.int64)
         ids = np.zeros(len(sets), np.int64)
