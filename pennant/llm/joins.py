@@ -11,7 +11,7 @@ from pennant.session import materialize
 BROADCAST_IDS = 2_000_000
 
 
-def counted(ids: DataFrame) -> DataFrame:
-    """Distinct ids, marked for broadcast if they are few; either way a join has the same result."""
+def counted(ids: DataFrame, few: int = BROADCAST_IDS) -> DataFrame:
+    """Distinct ids, marked for broadcast if at most ``few``; either way a join has the same result."""
     ids = materialize(ids.distinct())
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return F.broadcast(ids) if ids.count() <= few else ids

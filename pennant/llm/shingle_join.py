@@ -4,14 +4,15 @@ Documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or
 linked, and every document gets the smallest id of its group.  No link is lost:
 
 1. Equal sets become one set, so copies cost nothing afterwards.
-2. Two similar sets share one of the first quarter of their shingles in any common order.
-   These shingles are the join keys; shingles that many documents share come last in the
-   order, so common passages seldom serve as keys.
-3. Each set is first compared with a few leaders, arbitrary sets of its size
-   band that share most of its keys.  Sets already in one group need no further comparison, which spares the pairs within a group of near copies.
-4. The other sets meet the rest of their key inside size-banded tiles.  The bit counts of
-   hashed bitmap signatures bound the overlap from above, and pairs that pass are decided by
-   exact intersection of the sorted shingle arrays.
+2. A few rounds compare each set with one leader: sets whose smallest shingle under a hash
+   function is the same meet the first of them.  That settles most near copies with work in
+   proportion to their number.  Sets already in one group need no further comparison.
+3. Two similar sets share one of the first quarter of their shingles in any common order,
+   the smaller set even one of its first seventh.  These shingles are the join keys; shingles
+   that many documents share come last in the order, so common passages seldom serve as keys.
+4. Sets of different groups under one key meet inside size-banded tiles.  The places of the
+   key in both sets and the bit counts of hashed bitmap signatures bound the overlap from
+   above, and pairs that pass are decided by exact intersection of the sorted shingle arrays.
 
 Null, empty and blank texts have no shingles and link with nothing.  Shorter texts than five
 words form one shingle.  Documents without an id join the group of their exact copies only.
@@ -24,26 +25,29 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pennant.llm.batches import MIX, Words, mixed, slices, window_hashes
 from pennant.llm.components import connected_components
-from pennant.llm.joins import counted
+from pennant.llm.joins import BROADCAST_IDS, counted
 from pennant.session import materialize, scratch_dir
 
 SHINGLE_WORDS = 5
-# Sets that each set is compared with first; more of them leave fewer pairs of near copies to compare later.
+# Rounds in which each set is compared with a leader; more of them leave fewer pairs of near copies to compare later.
 LEADERS = 3
+# Followers of one leader that are compared in one place; a larger crowd is divided.
+FOLLOWERS = 1_000
 # Bitmap signatures have 64 bits for each of these columns.
 SIGNATURE = [f"bits{i}" for i in range(8)]
 # Candidate pairs are checked again with bitmaps this many times as wide, which long texts need.
 WIDE = 8
 # Shingles known to be common (16 bytes each); they only improve the order, never the result.
 COMMON_SHINGLES, COMMON_PER_SLICE = 200_000, 2_500
-# Text bytes whose keys or signatures are made at once (twice as many for set ids); a word takes about 60 bytes meanwhile.
+# Text bytes whose sets are made at once; a word takes about 60 bytes meanwhile.
 SIGNED_BYTES = 1 << 20
+LEAST = [f"least{i}" for i in range(LEADERS)]
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -69,31 +73,59 @@ def set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return mixed(mixed(sums ^ sizes.astype(np.uint64))).view(np.int64)
 
 
+def smallest_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """For each non-empty set, its smallest shingle under each round's hash function."""
+    if not sets:
+        return np.zeros((0, LEADERS), np.int64)
+    flat, ends = np.concatenate(sets), np.cumsum([len(s) for s in sets])
+    starts = np.concatenate([[0], ends[:-1]])
+    return np.stack([np.minimum.reduceat((flat ^ MIX) * (MIX + np.uint64(2 * i)), starts) for i in range(LEADERS)], axis=1).view(np.int64)
+
+
 def _describe(batches):
-    """``doc_id``, set size and set id per document, and the commonest shingles of each slice on its first row."""
-    for part in slices(batches, max_bytes=2 * SIGNED_BYTES):
+    """``doc_id``, set size, set id and smallest shingles per document, and the commonest shingles of each slice on its first row."""
+    for part in slices(batches, max_bytes=SIGNED_BYTES):
         sets = shingle_sets(part.column("text"))
         sizes = np.array([len(s) for s in sets], np.int64)
-        ids = np.zeros(len(sets), np.int64)
-        ids[sizes > 0] = set_ids([s for s in sets if len(s)])
+        ids, least = np.zeros(len(sets), np.int64), np.zeros((len(sets), LEADERS), np.int64)
+        filled = [s for s in sets if len(s)]
+        ids[sizes > 0], least[sizes > 0] = set_ids(filled), smallest_shingles(filled)
         found, docs = np.unique(np.concatenate(sets), return_counts=True)
         often = np.argsort(-docs, kind="stable")[:COMMON_PER_SLICE]
         often = often[docs[often] > 1]
         common = [{"shingle": s, "docs": d} for s, d in zip(found[often].view(np.int64).tolist(), docs[often].tolist())]
         yield pa.RecordBatch.from_arrays([
-            part.column("doc_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0),
+            part.column("doc_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0), *[pa.array(c) for c in least.T],
             pa.array([common] + [None] * (len(sets) - 1),
                      pa.list_(pa.struct([("shingle", pa.int64()), ("docs", pa.int64())]))),
-        ], ["doc_id", "n_shingles", "set_id", "common"])
+        ], ["doc_id", "n_shingles", "set_id", *LEAST, "common"])
+
+
+def _links_to_leaders(batches):
+    """Links between leaders and their followers, given the texts of each leader before those of its followers."""
+    leader, led = None, None
+    for part in slices(batches, max_bytes=SIGNED_BYTES):
+        rows = [(s, *ids) for s, *ids in zip(shingle_sets(part.column("text")), part.column("set_id").to_pylist(),
+                                             part.column("lead").to_pylist()) if len(s)]
+        found = []
+        for known, (s, set_id, lead) in zip(set_ids([r[0] for r in rows]).tolist(), rows):
+            if known != set_id:  # another text with the same doc_id
+                continue
+            if set_id == lead:
+                leader, led = lead, s
+            elif lead == leader and 7 * len(np.intersect1d(s, led, assume_unique=True)) >= 3 * (len(s) + len(led)):
+                found.append((lead, set_id))
+        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
 def _keys_of(common: np.ndarray):
-    """Function for the join keys of each text: the first quarter of its shingles, common ones last."""
+    """Function for the join keys of each text: the first quarter of its shingles, common ones last, and their places."""
 
     def keys(batches):
         for part in slices(batches, max_bytes=SIGNED_BYTES):
-            sets = [s for s in shingle_sets(part.column("text")) if len(s)]
-            found = []
+            sets = shingle_sets(part.column("text"))
+            full = np.flatnonzero([len(s) > 0 for s in sets])
+            sets, found = [sets[i] for i in full], []
             for s in sets:
                 take = len(s) - math.ceil(0.75 * len(s)) + 1
                 if len(common):
@@ -103,11 +135,14 @@ def _keys_of(common: np.ndarray):
                 else:
                     found.append(s[:take])
             counts = [len(f) for f in found]
+            group = part.column("group").to_numpy(zero_copy_only=False)[full]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64()),
                 pa.array(np.repeat(set_ids(sets), counts)),
-                pa.array(np.repeat(np.array([len(s) for s in sets], np.int64), counts)),
-            ], ["key", "set_id", "size"])
+                pa.array(np.repeat(group, counts), pa.int64()),
+                pa.array(np.repeat(np.array([len(s) for s in sets], np.int32), counts)),
+                pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in counts]) if found else [], pa.int32()),
+            ], ["key", "set_id", "group", "size", "place"])
 
     return keys
 
@@ -188,14 +223,37 @@ def _linked(pairs: DataFrame, sets: DataFrame, shingles_of: Callable[[DataFrame]
     return exact.where(F.col("shared") * 7 >= F.col("sizes") * 3).select("a", "b")
 
 
+def _follow_leaders(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of the groups that comparisons with leaders find."""
+    roots = None
+    for least in LEAST:
+        known = sets.select("set_id", "doc_id", "size", F.col(least).alias("least"), size_band("size").alias("band"))
+        known = (known.withColumn("group", F.col("set_id")) if roots is None else
+                 known.join(roots, F.col("set_id") == F.col("node"), "left")
+                 .withColumn("group", F.coalesce("root", "set_id")).drop("node", "root"))
+        leads = known.groupBy("least", "band").agg(
+            F.min_by(F.struct(F.col("set_id").alias("lead"), F.col("doc_id").alias("lead_doc"), F.col("group").alias("lead_group")),
+                     F.xxhash64("set_id", F.lit(least))).alias("first"), F.count("*").alias("crowd")).where("crowd > 1")
+        pairs = materialize(known.join(leads, ["least", "band"]).select("set_id", "doc_id", "group", "first.*", "crowd")
+                            .where(F.col("group") != F.col("lead_group"))
+                            .select("set_id", "doc_id", "lead", "lead_doc",
+                                    F.pmod(F.hash("set_id"), F.ceil(F.col("crowd") / FOLLOWERS)).cast("int").alias("part")))
+        wanted = (pairs.select("doc_id", "set_id", "lead", "part", F.lit(True).alias("follows"))
+                  .union(pairs.select("lead_doc", "lead", "lead", "part", F.lit(False)).distinct()))
+        links = (texts.join(counted(wanted, BROADCAST_IDS // 2), "doc_id").repartition("lead", "part")
+                 .sortWithinPartitions("lead", "part", "follows").select("text", "set_id", "lead")
+                 .mapInArrow(_links_to_leaders, "a long, b long"))
+        roots = connected_components(links if roots is None else links.union(roots))
+    return roots
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id of the linked group) per document."""
     texts = docs.select("doc_id", "text")
-    described = materialize(texts.mapInArrow(
-        _describe, T.StructType([texts.schema["doc_id"], T.StructField("n_shingles", T.LongType()),
-                                 T.StructField("set_id", T.LongType()),
-                                 T.StructField("common", T.ArrayType(T.StructType([
-                                     T.StructField("shingle", T.LongType()), T.StructField("docs", T.LongType())])))])))
+    described = _stored(texts.mapInArrow(_describe, T.StructType(
+        [texts.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in ("n_shingles", "set_id", *LEAST)],
+         T.StructField("common", T.ArrayType(T.StructType([
+             T.StructField("shingle", T.LongType()), T.StructField("docs", T.LongType())])))])))
     often = (described.where(F.col("common").isNotNull()).select(F.inline("common"))
              .groupBy("shingle").agg(F.sum("docs").alias("docs")).orderBy(F.desc("docs"), "shingle")
              .limit(COMMON_SHINGLES).collect())
@@ -204,36 +262,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     common = common.astype([("shingle", np.uint64), ("place", np.int64)])
     common.sort(order="shingle")
 
-    # Keys that at least two different sets have.
-    per_key = Window.partitionBy("key")
-    keyed = texts.select("text").mapInArrow(_keys_of(common), "key long, set_id long, size long")
-    tiles = _stored(keyed.withColumn("shared", F.min("set_id").over(per_key) != F.max("set_id").over(per_key))
-                    .where("shared").select("key", "set_id", "size", size_band("size").alias("band")).distinct())
-
-    owners = described.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    columns = ", ".join(f"{c} long" for c in SIGNATURE)
+    # One document stands for all with the same set.
+    sets = _stored(described.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), *[F.min(c).alias(c) for c in LEAST]))
+    roots = _follow_leaders(texts, sets)
 
     def signed_sets(wanted: DataFrame) -> DataFrame:
         """Sorted shingles and bitmaps of one document for each wanted set."""
-        ids = owners.join(wanted.distinct(), "set_id", "left_semi").select("doc_id")
+        ids = sets.join(wanted.distinct(), "set_id", "left_semi").select("doc_id")
+        columns = ", ".join(f"{c} long" for c in SIGNATURE)
         return texts.join(counted(ids), "doc_id", "left_semi").select("text").mapInArrow(
             _signatures, f"set_id long, size long, shingles array<long>, wide array<long>, {columns}").dropDuplicates(["set_id"])
 
     def shingles_of(wanted: DataFrame) -> DataFrame:
         return _stored(signed_sets(wanted).select("set_id", "size", "shingles"))
 
-    sets = _stored(signed_sets(tiles.select("set_id")).drop("shingles"))
-
-    tile = Window.partitionBy("key", "band")
-    drawn = {f"lead{i}": F.min(F.struct(F.xxhash64("set_id", F.lit(i)), "set_id")).over(tile)["set_id"] for i in range(LEADERS)}
-    led = (tiles.withColumns(drawn).select("set_id", F.posexplode(F.array(*drawn)).alias("draw", "lead"))
-           .where(F.col("set_id") != F.col("lead"))
-           .groupBy("set_id", "draw", "lead").agg(F.count("*").alias("keys"))
-           .groupBy("set_id", "draw").agg(F.max(F.struct("keys", "lead"))["lead"].alias("lead"))
-           .select("set_id", "lead").distinct())
-    first = materialize(_linked(led.select(F.col("lead").alias("a"), F.col("set_id").alias("b")), sets, shingles_of))
-    links = first.union(_linked(_unsettled(tiles, connected_components(first), sets), sets, shingles_of))
-    roots = connected_components(links)
+    tiles = _tiles(texts, sets, roots, common)
+    signed = _stored(signed_sets(tiles.select("set_id")).drop("shingles"))
+    links = _linked(_unsettled(tiles, signed), signed, shingles_of)
+    roots = connected_components(links.union(roots))
 
     grouped = (described.select("doc_id", "n_shingles", "set_id")
                .join(roots, F.col("set_id") == F.col("node"), "left")
@@ -244,25 +291,33 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _unsettled(tiles: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs under one key that are not in one group yet and whose bitmaps leave room for a link.
+def _tiles(texts: DataFrame, sets: DataFrame, roots: DataFrame, common: np.ndarray) -> DataFrame:
+    """``key``, ``set_id``, ``group``, ``size``, ``place`` and ``band`` under the keys that sets of different groups share."""
+    groups = sets.join(roots, F.col("set_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("root", "set_id").alias("group"))
+    keyed = texts.join(counted(groups, BROADCAST_IDS // 2), "doc_id").select("text", "group").mapInArrow(
+        _keys_of(common), "key long, set_id long, group long, size int, place int")
+    shared = (keyed.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("greatest"))
+              .where("least != greatest").select("key"))
+    return _stored(keyed.join(counted(shared), "key", "left_semi").withColumn("band", size_band("size")))
+
+
+def _unsettled(tiles: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs of sets in different groups under one key whose places and bitmaps leave room for a link.
 
-    Only sets outside the key's largest group look for partners.  A tile is one key and one
-    band of sizes, and partners are in the same band or the next.
+    A tile is one key and one band of sizes, and partners are in the same band or the next.
+    From the first key that two similar sets share on, both still hold all that they share.
     """
-    group = roots.select(F.col("node").alias("set_id"), "root")
-    known = _stored(tiles.join(group, "set_id", "left").withColumn("group", F.coalesce("root", "set_id")).drop("root"))
-    parts = known.groupBy("key", "group").agg(F.count("*").alias("sets"))
-    mixed_keys = (parts.groupBy("key").agg(F.count("*").alias("groups"), F.max(F.struct("sets", "group"))["group"].alias("largest"))
-                  .where(F.col("groups") > 1).select("key", "largest"))
-    bits = sets.select("set_id", *SIGNATURE)
-    signed = known.join(mixed_keys, "key").withColumn("open", F.col("group") != F.col("largest")).join(bits, "set_id")
-    a, b = signed.where("open").alias("x"), signed.alias("y")
-    return (a.join(b, (F.col("x.key") == F.col("y.key")) & (F.abs(F.col("x.band") - F.col("y.band")) <= 1)
+    known = tiles.join(signed.select("set_id", *SIGNATURE), "set_id")
+    # The smaller set of a pair shares one of the first seventh of its shingles.
+    x, y = known.where("place * 7 <= size").alias("x"), known.alias("y")
+    left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("y.band") - F.col("x.band")).between(0, 1)
                    & (F.col("x.group") != F.col("y.group"))
-                   & _sizes_fit(F.col("x.size"), F.col("y.size")) & _may_overlap("x", "y"))
-            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-            .distinct())
+                   & ((F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.set_id") < F.col("y.set_id"))))
+                   & _sizes_fit(F.col("x.size"), F.col("y.size"))
+                   & (left * 7 >= (F.col("x.size") + F.col("y.size")) * 3) & _may_overlap("x", "y"))
+            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
 
 
 def join_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
