@@ -5,8 +5,8 @@ linked, and every document gets the smallest id of its group.  No link is lost:
 
 1. Equal sets become one set, so copies cost nothing afterwards.
 2. A few rounds compare each set with one leader: sets whose smallest shingle under a hash
-   function is the same meet the first of them.  That settles most near copies with work in
-   proportion to their number.  Sets already in one group need no further comparison.
+   function is the same meet the most typical of them.  That settles most near copies with
+   work in proportion to their number.  Sets already in one group need no further comparison.
 3. Two similar sets share one of the first quarter of their shingles in any common order,
    the smaller set even one of its first seventh.  These shingles are the join keys; shingles
    that many documents share come last in the order, so common passages seldom serve as keys.
@@ -36,7 +36,7 @@ from pennant.session import materialize, scratch_dir
 
 SHINGLE_WORDS = 5
 # Rounds in which each set is compared with a leader; more of them leave fewer pairs of near copies to compare later.
-LEADERS = 3
+LEADERS = 5
 # Followers of one leader that are compared in one place; a larger crowd is divided.
 FOLLOWERS = 1_000
 # Bitmap signatures have 64 bits for each of these columns.
@@ -223,17 +223,30 @@ def _linked(pairs: DataFrame, sets: DataFrame, shingles_of: Callable[[DataFrame]
     return exact.where(F.col("shared") * 7 >= F.col("sizes") * 3).select("a", "b")
 
 
+def _typical(sets: DataFrame) -> DataFrame:
+    """``sets`` with ``typical``: how many sets share their smallest shingles, summed over the rounds.
+
+    Of near copies, those with the fewest changes of their own have the highest sum and are similar to most others.
+    """
+    drawn = sets.select("set_id", size_band("size").alias("band"), F.posexplode(F.array(*LEAST)).alias("round", "least"))
+    crowds = drawn.groupBy("round", "least", "band").count().where("count > 1")
+    totals = drawn.join(crowds, ["round", "least", "band"]).groupBy("set_id").agg(F.sum("count").alias("typical"))
+    return sets.join(totals, "set_id", "left")
+
+
 def _follow_leaders(texts: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the groups that comparisons with leaders find."""
     roots = None
+    # Sets that share no smallest shingle with another have no leader.
+    crowded = _stored(_typical(sets).where("typical is not null"))
     for least in LEAST:
-        known = sets.select("set_id", "doc_id", "size", F.col(least).alias("least"), size_band("size").alias("band"))
+        known = crowded.select("set_id", "doc_id", "typical", F.col(least).alias("least"), size_band("size").alias("band"))
         known = (known.withColumn("group", F.col("set_id")) if roots is None else
                  known.join(roots, F.col("set_id") == F.col("node"), "left")
                  .withColumn("group", F.coalesce("root", "set_id")).drop("node", "root"))
         leads = known.groupBy("least", "band").agg(
-            F.min_by(F.struct(F.col("set_id").alias("lead"), F.col("doc_id").alias("lead_doc"), F.col("group").alias("lead_group")),
-                     F.xxhash64("set_id", F.lit(least))).alias("first"), F.count("*").alias("crowd")).where("crowd > 1")
+            F.max_by(F.struct(F.col("set_id").alias("lead"), F.col("doc_id").alias("lead_doc"), F.col("group").alias("lead_group")),
+                     F.struct("typical", F.xxhash64("set_id", F.lit(least)))).alias("first"), F.count("*").alias("crowd")).where("crowd > 1")
         pairs = materialize(known.join(leads, ["least", "band"]).select("set_id", "doc_id", "group", "first.*", "crowd")
                             .where(F.col("group") != F.col("lead_group"))
                             .select("set_id", "doc_id", "lead", "lead_doc",
