@@ -15,11 +15,10 @@ from pennant.session import materialize
 
 def write_by_season(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("season",)) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions present."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # Rebalance on the partition columns: few files per partition, and adaptive
     # execution splits a partition that holds far more rows than the others.
-    df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -83,13 +82,30 @@ def upsert(store: DataFrame, delivery: DataFrame, key: list[str], digits: int =
     return merged.select(*cols)
 
 
+def _versions(spark: SparkSession, store_path: str) -> list[int]:
+    """Numbers of the complete versions of a store, oldest first."""
+    fs, folder = _fs_path(spark, f"{store_path}/_versions")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(n) for n in names if table_exists(spark, f"{store_path}/_versions/{n}/_SUCCESS"))
+
+
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The newest complete version of a store that :func:`upsert_table` maintains, or the table it began with."""
+    versions = _versions(spark, store_path)
+    return spark.read.parquet(f"{store_path}/_versions/{versions[-1]}" if versions else store_path)
+
+
 def upsert_table(spark: SparkSession, store_path: str, delivery: DataFrame, key: list[str],
                  digits: int = 4) -> DataFrame:
-    """Rewrite the stored table at ``store_path`` with the delivery merged in; return the new table."""
-    store = spark.read.parquet(store_path)
-    merged = materialize(upsert(store, delivery, key, digits))
-    merged.write.mode("overwrite").parquet(store_path)
-    return spark.read.parquet(store_path)
+    """Merge the delivery into the stored table at ``store_path``; return the new table.
+
+    The merged table becomes a new version beside the earlier ones, which stay as they are, so a run that
+    stops midway changes nothing for readers.  Read the store with :func:`read_store`.
+    """
+    number = max(_versions(spark, store_path), default=0) + 1
+    merged = upsert(read_store(spark, store_path), delivery, key, digits)
+    merged.write.mode("overwrite").parquet(f"{store_path}/_versions/{number}")
+    return read_store(spark, store_path)
 
 
 def write_and_read(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("season",)) -> DataFrame:

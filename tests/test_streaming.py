@@ -2,9 +2,14 @@
 
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from pennant.plans import standings, streams
 from pennant.sources import roster as RO
+from pennant.sources import sinks
 from pennant.sources.tables import read_raw
+from pennant.streaming import refresh
 
 
 def test_nightly_refresh_equals_batch_and_restart_is_harmless(spark, sf001):
@@ -21,3 +26,39 @@ def test_roster_feed_stream_keeps_newest_fetch(spark, sf001):
     got = streams.ingest_roster_feed(spark, sf001, store)
     want = RO.current_feed_events(read_raw(spark, sf001, "roster_feed"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stopped_refresh_leaves_earlier_tables_and_replay_completes_it(spark, sf001, tmp_path, monkeypatch):
+    store, raw = str(tmp_path), read_raw(spark, sf001, "standings_daily")
+    season = raw.agg(F.min("season")).first()[0]
+    one = raw.where(F.col("season") == season)
+    half = one.where(F.xxhash64(*one.columns) % 2 == 0)
+    refresh.refresh_standings_batch(half, store, 0)
+    before = {name: refresh.refreshed_table(spark, store, name).collect() for name in ("clean", "features")}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(refresh, "_release", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.refresh_standings_batch(one, store, 1)
+    for name, rows in before.items():
+        assert sorted(map(str, refresh.refreshed_table(spark, store, name).collect())) == sorted(map(str, rows))
+    refresh.refresh_standings_batch(one, store, 1)
+    got = refresh.refreshed_table(spark, store, "features")
+    want = standings.build_daily_features(spark, sf001).where(F.col("season") == season).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stopped_upsert_keeps_the_store(spark, tmp_path):
+    path = f"{tmp_path}/store"
+    spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b")], "id int, x double, y string").write.parquet(path)
+    delivery = spark.createDataFrame([(2, None), (3, 3.00005)], "id int, x double")
+    broken = delivery.withColumn("x", F.raise_error(F.lit("stopped")).cast("double"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.upsert_table(spark, path, broken, ["id"])
+    assert {tuple(r) for r in sinks.read_store(spark, path).collect()} == {(1, 1.0, "a"), (2, 2.0, "b")}
+    want = {(1, 1.0, "a"), (2, None, "b"), (3, 3.0, None)}
+    for _ in range(2):
+        assert {tuple(r) for r in sinks.upsert_table(spark, path, delivery, ["id"]).collect()} == want
