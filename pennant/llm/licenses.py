@@ -5,7 +5,8 @@ one with the smaller hash is a fingerprint, so any four words in a row hold at l
 An inverted index leads from a fingerprint to its templates and places.  Where a document
 holds a fingerprint, the template is aligned with the words around it inside a narrow band,
 which tolerates changed, missing and extra words, and the share of matched words and the span
-in the text are reported.  Of overlapping findings the best one counts.
+in the text are reported.  Of overlapping findings the one with most matched words counts,
+so the part in which two licenses differ decides.
 
 Words are compared in lower case without punctuation.  Null and empty texts hold no license.
 """
@@ -27,6 +28,12 @@ GRAM_WORDS = 3
 BAND = 6
 MIN_COVERAGE = 0.8
 
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+
 # Public license notices and opening paragraphs, by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -39,7 +46,17 @@ TEMPLATES = [
                 "either version 3 of the License, or (at your option) any later version"),
     ("GPL-2.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation; "
                 "either version 2 of the License, or (at your option) any later version"),
-    ("LGPL-3.0", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("LGPL-2.1", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License, or (at your option) any later version"),
+    ("LGPL-3.0", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 3 of the License, or (at your option) any later version"),
+    ("AGPL-3.0", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", BSD_CONDITIONS + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""),
+    ("BSD-3-Clause", BSD_CONDITIONS + "Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written permission."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -83,10 +100,10 @@ class TemplateIndex:
                     matched, first, last = align(self.words[t], words, start)
                     coverage = matched / max(len(self.words[t]), last - first)
                     if coverage >= MIN_COVERAGE:
-                        found.append((-coverage, -matched, first, last, t))
+                        found.append((-matched, -coverage, first, last, t))
         taken: list[tuple[int, int]] = []
         rows = []
-        for coverage, matched, first, last, t in sorted(found):
+        for matched, coverage, first, last, t in sorted(found):
             if all(last <= a or first >= b for a, b in taken):
                 taken.append((first, last))
                 rows.append({"license": self.names[t], "coverage": -coverage, "matched_words": -matched,

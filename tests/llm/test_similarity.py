@@ -138,5 +138,19 @@ def test_license_notices_with_changes_are_found_in_place(spark, odd_docs, no_doc
     assert licenses.find_licenses(odd_docs).count() == 0 and licenses.find_licenses(no_docs).count() == 0
 
 
+def test_licenses_that_share_most_words_are_told_apart(spark):
+    gnu = "redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    bsd = licenses.BSD_CONDITIONS.replace("Redistributions of", "1. Redistributions of").replace("Redistributions in", "2. Redistributions in")
+    neither = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY WARRANTIES ARE DISCLAIMED.'
+    texts = {"LGPL-2.1": gnu.format("Lesser General Public License", ";", "2.1"), "LGPL-3.0": gnu.format("Lesser General Public License", ",", "3"),
+             "AGPL-3.0": gnu.format("Affero General Public License", ",", "3"), "GPL-3.0": gnu.format("General Public License", ",", "3"),
+             "GPL-2.0": gnu.format("General Public License", ";", "2"), "BSD-2-Clause": bsd + end, "BSD-3-Clause": bsd + neither + end,
+             "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+                    "provided that the above copyright notice and this permission notice appear in all copies."}
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in licenses.find_licenses(rows).collect()} == set(enumerate(texts))
+
+
 def test_links_without_rows(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).select(F.count("*")).first()[0] == 0
