@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pennant.config import POWER_EVENT_TYPES
+from pennant.operators import nouns as NO
 from pennant.operators import records as REC
 from pennant.operators import sets as SETS
 from pennant.sources import pages as PG
@@ -61,6 +62,11 @@ def keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return PG.keyword_counts(extract_news_items(spark, base_dir))
 
 
+def noun_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nouns of the news titles with their occurrences, counted over all endings."""
+    return NO.noun_counts(extract_news_items(spark, base_dir))
+
+
 def scan_roster_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movement events of the delivered roster files."""
     return RO.scan_roster_files(read_raw(spark, base_dir, "roster_files"))
