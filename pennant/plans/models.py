@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from functools import reduce
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from pennant.config import CANDIDATE_FEATURES, FINAL_FEATURES, QUALIFYING_SLOTS
 from pennant.ml import prep
+from pennant.ml import search as SE
+from pennant.ml import sparse as SP
 from pennant.ml import stopping as ST
 from pennant.ml import vote as V
 from pennant.operators import evaluation as EV
@@ -171,7 +174,6 @@ def sparse_split(spark: SparkSession, base_dir: str):
 
 def sparse_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation-season probabilities of the sparse logistic model fitted on earlier seasons."""
-    from pennant.ml import sparse as SP
     train, val, feats = sparse_split(spark, base_dir)
     model = SP.fit_sparse_logistic(train, feats)
     return model.score(val).select(*prep.KEY, "postseason", "prob")
@@ -186,7 +188,6 @@ def shapley_importance(spark: SparkSession, base_dir: str, background: int = 100
     both samples are bounded, so the pairing cost is bounded too.  The
     per-feature mean absolute value table is written under ``out_dir``.
     """
-    from pennant.ml import sparse as SP
     train, val, feats = sparse_split(spark, base_dir)
     model = SP.fit_sparse_logistic(train, feats)
     bg = _seeded_sample(train, background, seed)
@@ -207,7 +208,6 @@ def _seeded_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
 
 def learning_curve(spark: SparkSession, base_dir: str, steps: int = 15, min_rows: int = 200) -> DataFrame:
     """Refit the sparse model on growing ordered prefixes of its training rows."""
-    from pennant.ml import sparse as SP
     from pennant.sources.pages import nested_ordinal
     train, val, feats = sparse_split(spark, base_dir)
     ordered = materialize(nested_ordinal(train, ["season", "team"], ["date", "league"], "_ord"))
@@ -374,83 +374,28 @@ def config_comparison(table: DataFrame, first_fold: int = FIRST_FOLD, candidates
                       (F.col("mean_gap") < 0.10).alias("gap_ok"))
 
 
-SEARCH_SPACE = [
-    ("ridge_logistic", {"reg": 0.01}),
-    ("ridge_logistic", {"reg": 0.1}),
-    ("sparse_logistic", {"keep_share": 0.8743, "c": 1330.43}),
-    ("sparse_logistic", {"keep_share": 0.5, "c": 10.0}),
-    ("random_forest", {"trees": 100, "depth": 4}),
-    ("boosted_trees", {"rounds": 30, "depth": 2}),
-]
-
-
 def model_search(spark: SparkSession, base_dir: str, splits: int = 5, out_dir: str | None = None) -> DataFrame:
-    """Score a bounded candidate list by AUC over expanding season splits and keep the winner.
+    """Search the model candidates by AUC on held-out seasons and keep the winner.
 
-    Each split validates on one of the last ``splits`` labelled seasons and
-    trains on the seasons before it.  Returns the leaderboard; the winner is
-    refitted on all training rows and saved under ``out_dir``.
+    Up to ``splits`` labelled seasons are held out, the newest first, and each is judged by models of the
+    seasons before it.  Returns the leaderboard; ``folds`` is the number of seasons a candidate was judged
+    on before better ones displaced it.  The winner is refitted on all rows and saved under ``out_dir``.
     """
-    import json
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pennant.ml import sparse as SP
-    train_all, val, feats = sparse_split(spark, base_dir)
-    rows = materialize(train_all.unionByName(val))
-    seasons = V.labelled_seasons(rows)
-    folds = seasons[-splits:] if len(seasons) > splits else seasons[1:]
-
-    def fit(kind, params, df):
-        if kind == "sparse_logistic":
-            return SP.fit_sparse_logistic(df, feats, params["keep_share"], params["c"])
-        asm = VectorAssembler(inputCols=feats, outputCol="_raw")
-        scale = StandardScaler(inputCol="_raw", outputCol="_v", withMean=True, withStd=True)
-        common = dict(featuresCol="_v", labelCol="postseason", probabilityCol="_p", rawPredictionCol="_rp",
-                      predictionCol="_pred")
-        if kind == "ridge_logistic":
-            est = LogisticRegression(regParam=params["reg"], elasticNetParam=0.0, **common)
-        elif kind == "random_forest":
-            est = RandomForestClassifier(numTrees=params["trees"], maxDepth=params["depth"], seed=42, **common)
-        else:
-            g = GBTClassifier(maxIter=params["rounds"], maxDepth=params["depth"], seed=42, featuresCol="_v",
-                              labelCol="postseason", predictionCol="_pred")
-            est = g.setProbabilityCol("_p").setRawPredictionCol("_rp")
-        return Pipeline(stages=[asm, scale, est]).fit(df.withColumn("postseason", F.col("postseason").cast("double")))
-
-    def score(model, df):
-        if isinstance(model, SP.SparseLogistic):
-            return model.score(df)
-        from pyspark.ml.functions import vector_to_array
-        return model.transform(df).withColumn("prob", vector_to_array(F.col("_p"))[1])
-
-    from concurrent.futures import ThreadPoolExecutor
-
-    def split_auc(task):
-        kind, params, s = task
-        m = fit(kind, params, rows.where(F.col("season") < s))
-        te = score(m, rows.where(F.col("season") == s)).select(
-            F.col("postseason").alias("label"), F.col("prob").alias("score"))
-        return M.roc_auc(te, []).collect()[0]["auc"]
-
-    tasks = [(kind, params, s) for kind, params in SEARCH_SPACE for s in folds]
-    # Candidate-split fits are independent Spark jobs; a few run at once.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        aucs = list(pool.map(split_auc, tasks))
-    board = []
-    for i, (kind, params) in enumerate(SEARCH_SPACE):
-        good = [a for a in aucs[i * len(folds):(i + 1) * len(folds)] if a is not None]
-        board.append((i + 1, kind, json.dumps(params, sort_keys=True), len(folds),
-                      sum(good) / len(good) if good else None))
-    df = spark.createDataFrame(board, "candidate int, model string, params string, folds int, mean_auc double")
-    w = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("candidate"))
-    # One row per candidate: a small, bounded table.
-    df = df.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("winner", F.col("rank") == 1)
-    best = min(board, key=lambda r: (-(r[4] if r[4] is not None else -1), r[0]))
-    winner = fit(best[1], json.loads(best[2]), rows)
-    out_dir = out_dir or scratch_dir(spark, "model-search")
+    train, last, features = sparse_split(spark, base_dir)
+    rows = train.unionByName(last)
+    # A split needs earlier seasons to train on.
+    held_out = V.labelled_seasons(rows)[1:][-splits:][::-1]
+    # Fitted many times on few rows: partitions as the vote's fits use them.
+    rows = materialize(rows.repartition(max(1, -(-rows.count() // V.VoteConfig().partition_rows)), *prep.KEY)
+                       .sortWithinPartitions(*prep.KEY))
+    board = SE.search(rows, features, held_out, SE.SEARCH_SPACE)
+    ranked = [(c + 1, SE.SEARCH_SPACE[c][0], json.dumps(SE.SEARCH_SPACE[c][1], sort_keys=True), folds, auc, place, place == 1)
+              for place, (c, folds, auc) in enumerate(board, 1)]
+    winner = SE.fit_candidate(*SE.SEARCH_SPACE[board[0][0]], rows, features)
+    path = f"{out_dir or scratch_dir(spark, 'model-search')}/winner"
     if isinstance(winner, SP.SparseLogistic):
-        winner.save(f"{out_dir}/winner")
+        winner.save(path)
     else:
-        winner.write().overwrite().save(f"{out_dir}/winner")
-    return df
+        winner.write().overwrite().save(path)
+    return spark.createDataFrame(ranked, "candidate int, model string, params string, folds int, mean_auc double, "
+                                         "rank int, winner boolean")
