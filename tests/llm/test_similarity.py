@@ -152,5 +152,17 @@ def test_licenses_that_share_most_words_are_told_apart(spark):
     assert {(r.doc_id, r.license) for r in licenses.find_licenses(rows).collect()} == set(enumerate(texts))
 
 
+def test_license_texts_are_known_by_their_titles(spark):
+    title = "Intro words.\n\n      GNU {} LICENSE\n          Version {}\n\n Copyright (C) Free Software Foundation, Inc."
+    texts = {"GPL-2.0": title.format("GENERAL PUBLIC", "2, June 1991"), "GPL-3.0": title.format("GENERAL PUBLIC", "3, 29 June 2007"),
+             "LGPL-2.1": title.format("LESSER GENERAL PUBLIC", "2.1, February 1999"),
+             "LGPL-3.0": title.format("LESSER GENERAL PUBLIC", "3, 29 June 2007"),
+             "AGPL-3.0": title.format("AFFERO GENERAL PUBLIC", "3, 19 November 2007"),
+             "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM",
+             "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it."}
+    rows = spark.createDataFrame([*enumerate(texts.values()), (99, "The GNU project and the public domain, June 2007")], "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in licenses.find_licenses(rows).collect()} == set(enumerate(texts))
+
+
 def test_links_without_rows(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).select(F.count("*")).first()[0] == 0
