@@ -32,3 +32,9 @@ def test_standings_are_dealt_over_the_given_tasks(spark, sf001):
     assert plan_text(D.daily_panel(clean, tasks=17)).count(", 17)") == 1
     want = D.daily_panel(standings.ST.clean_daily_standings(raw))
     assert D.daily_panel(clean, tasks=17).exceptAll(want).isEmpty() and want.count() == clean.count()
+
+
+def test_training_rows_are_not_joined_by_whole_seasons(spark, sf001, monkeypatch):
+    monkeypatch.setattr(model_tables, "tasks_for", lambda raw: 13)
+    wide = [line for line in plan_text(model_tables.build_training_table(spark, sf001)).splitlines() if ", 13)" in line]
+    assert wide and all("team" in line or "date" in line for line in wide)
