@@ -38,3 +38,12 @@ def test_training_rows_are_not_joined_by_whole_seasons(spark, sf001, monkeypatch
     monkeypatch.setattr(model_tables, "tasks_for", lambda raw: 13)
     wide = [line for line in plan_text(model_tables.build_training_table(spark, sf001)).splitlines() if ", 13)" in line]
     assert wide and all("team" in line or "date" in line for line in wide)
+
+
+def test_totals_go_to_the_rows(spark):
+    table = planted(spark, seasons=(2026, 2027))
+    assert "SortMergeJoin" not in plan_text(prep.sample_weights(table))
+    assert "SortMergeJoin" not in plan_text(SP.balanced_weight(table))
+    sides = table.select("season", "win_rate", F.lit("train").alias("side"))
+    fill = plan_text(prep.fill_prev_with_season_means(sides, ["win_rate"]))
+    assert "BroadcastHashJoin [season" in fill.split("Exchange")[0]
