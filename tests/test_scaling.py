@@ -47,3 +47,9 @@ def test_totals_go_to_the_rows(spark):
     sides = table.select("season", "win_rate", F.lit("train").alias("side"))
     fill = plan_text(prep.fill_prev_with_season_means(sides, ["win_rate"]))
     assert "BroadcastHashJoin [season" in fill.split("Exchange")[0]
+
+
+def test_fewer_folds_at_once_on_more_rows(spark, monkeypatch):
+    assert V.folds_at_once(spark.range(10)) == V.FOLDS_AT_ONCE
+    monkeypatch.setattr(V, "ROWS_AT_ONCE", 30)
+    assert V.folds_at_once(spark.range(10)) == 3 and V.folds_at_once(spark.range(100)) == 1
