@@ -53,3 +53,10 @@ def test_fewer_folds_at_once_on_more_rows(spark, monkeypatch):
     assert V.folds_at_once(spark.range(10)) == V.FOLDS_AT_ONCE
     monkeypatch.setattr(V, "ROWS_AT_ONCE", 30)
     assert V.folds_at_once(spark.range(10)) == 3 and V.folds_at_once(spark.range(100)) == 1
+
+
+def test_backfill_writes_one_file_per_key(spark, tmp_path):
+    rows = spark.range(400).select(F.lit("L").alias("league"), (2026 + F.col("id") % 2).cast("int").alias("season"), "id").repartition(8)
+    counts = sinks.backfill_missing(rows, str(tmp_path / "store"))
+    assert sorted(tuple(r) for r in counts.collect()) == [("L", 2026, 200), ("L", 2027, 200)]
+    assert len(glob.glob(f"{tmp_path}/store/*/*/*.parquet")) == 2
