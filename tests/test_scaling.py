@@ -60,3 +60,18 @@ def test_backfill_writes_one_file_per_key(spark, tmp_path):
     counts = sinks.backfill_missing(rows, str(tmp_path / "store"))
     assert sorted(tuple(r) for r in counts.collect()) == [("L", 2026, 200), ("L", 2027, 200)]
     assert len(glob.glob(f"{tmp_path}/store/*/*/*.parquet")) == 2
+
+
+def test_extracted_rows_are_handed_on_in_parts(monkeypatch):
+    class Pages:
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, run, schema):
+            return run
+
+    monkeypatch.setattr(pages, "ROWS_AT_ONCE", 10)
+    run = pages._map_pages(Pages(), lambda html: [(i,) for i in range(4)], "pos int", ["pos"])
+    batch = pd.DataFrame({"page_id": range(9), "fetched_at": dt.datetime(2026, 4, 1), "html": "<p>"})
+    parts = list(run(iter([batch])))
+    assert sum(map(len, parts)) == 36 and max(map(len, parts)) <= 13
