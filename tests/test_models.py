@@ -166,3 +166,20 @@ def test_learning_curve_laws(spark, sf001):
     assert [r.step for r in rows] == list(range(1, 16))
     assert all(a <= b for a, b in zip(sizes, sizes[1:])) and sizes[-1] == train.count()
     assert all(r.train_logloss > 0 and r.val_logloss > 0 for r in rows)
+
+
+def test_regression_reaches_the_minimum_in_few_passes(spark, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pennant.ml import logistic
+    passes = []
+    one_pass = logistic._derivatives
+    monkeypatch.setattr(logistic, "_derivatives", lambda *a: passes.append(1) or one_pass(*a))
+    feats = ["win_rate", "rank", "games_behind"]
+    table = planted(spark, seasons=(2026, 2027)).na.fill(0.5, ["win_rate"]).withColumn("w", 1 + F.col("games_played_ratio"))
+    for penalty in ({"ridge": 0.05}, {"lasso": 0.02}):
+        got = logistic.fit_logistic(table, feats, "postseason", "w", **penalty)
+        want = LogisticRegression(labelCol="postseason", weightCol="w", regParam=sum(penalty.values()), standardization=False, tol=1e-12,
+                                  elasticNetParam=float("lasso" in penalty), maxIter=1000).fit(VectorAssembler(inputCols=feats, outputCol="features").transform(table))
+        assert np.allclose([got.intercept, *got.coefficients], [want.intercept, *want.coefficients], atol=1e-4)
+    assert len(passes) < 40
