@@ -183,3 +183,16 @@ def test_regression_reaches_the_minimum_in_few_passes(spark, monkeypatch):
                                   elasticNetParam=float("lasso" in penalty), maxIter=1000).fit(VectorAssembler(inputCols=feats, outputCol="features").transform(table))
         assert np.allclose([got.intercept, *got.coefficients], [want.intercept, *want.coefficients], atol=1e-4)
     assert len(passes) < 40
+
+
+def test_all_trees_of_a_level_share_a_job(spark, monkeypatch):
+    from pennant.ml import trees
+    rounds = []
+    grow = trees.grow
+    monkeypatch.setattr(trees, "grow", lambda *a: rounds.append(a[2]) or grow(*a))
+    model = V.fit_vote(planted(spark, seasons=(2026, 2027)), V.VoteConfig(rf_trees=30, gbt_rounds=3))
+    assert sorted(rounds) == [2, 2, 2, 30]
+    forest = model.models["rf"]
+    # Leaves hold the shares of their own rows: the forest's mean is that of the balanced labels.
+    x = np.random.default_rng(1).integers(0, 32, (20, 5000)).astype(np.uint8)
+    assert forest.trees.values(x, 0).min() >= 0 and set(forest.trees.values(x, 0)) <= set(forest.trees.value[0, 15:])
