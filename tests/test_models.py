@@ -1,15 +1,19 @@
 """Model preparation and the vote on a small table with a planted signal."""
 
 import datetime as dt
+import pathlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pennant.config import FINAL_FEATURES
-from pennant.ml import prep
+from pennant.ml import prep, trees
 from pennant.ml import vote as V
 from pennant.operators import metrics as M
+from pennant.plans import models
+from pennant.session import ensure_checkpoint_dir, local_path
 
 
 def planted(spark, seasons=(2026, 2027, 2028, 2029), teams=10, days=12, seed=3):
@@ -196,3 +200,13 @@ def test_all_trees_of_a_level_share_a_job(spark, monkeypatch):
     # Leaves hold the shares of their own rows: the forest's mean is that of the balanced labels.
     x = np.random.default_rng(1).integers(0, 32, (20, 5000)).astype(np.uint8)
     assert forest.trees.values(x, 0).min() >= 0 and set(forest.trees.values(x, 0)) <= set(forest.trees.value[0, 15:])
+
+
+def test_feature_statistics_store_no_rows(spark):
+    folder = pathlib.Path(local_path(ensure_checkpoint_dir(spark)))
+    before = set(folder.rglob("*"))
+    df = spark.range(1, 1002).select((F.col("id") ** 3).cast("double").alias("x"), F.lit(None).cast("double").alias("y"))
+    x, y = sorted(prep.fit_standardizer(df, ["x", "y"]).collect())
+    assert x["median"] == 501.0**3 and x["std"] == pytest.approx(df.agg(F.stddev_pop("x")).first()[0])
+    assert (y["median"], y["mean"], y["std"]) == (0.0, 0.0, 1.0)
+    assert set(folder.rglob("*")) == before
