@@ -210,3 +210,11 @@ def test_feature_statistics_store_no_rows(spark):
     assert x["median"] == 501.0**3 and x["std"] == pytest.approx(df.agg(F.stddev_pop("x")).first()[0])
     assert (y["median"], y["mean"], y["std"]) == (0.0, 0.0, 1.0)
     assert set(folder.rglob("*")) == before
+
+
+def test_model_rows_are_stored_by_column(spark, monkeypatch):
+    rows = planted(spark, seasons=(2026,))
+    monkeypatch.setattr(models.MT, "model_rows", lambda *_: rows)
+    stored = models.model_rows(spark, "")
+    assert stored.schema == rows.schema and sorted(stored.collect()) == sorted(rows.collect())
+    assert all(f.endswith(".parquet") for f in stored.inputFiles()) and stored.inputFiles()
