@@ -218,3 +218,13 @@ def test_model_rows_are_stored_by_column(spark, monkeypatch):
     stored = models.model_rows(spark, "")
     assert stored.schema == rows.schema and sorted(stored.collect()) == sorted(rows.collect())
     assert all(f.endswith(".parquet") for f in stored.inputFiles()) and stored.inputFiles()
+
+
+def test_tree_rows_take_one_byte_beside_their_features(spark):
+    features = ["rank", "win_rate"]
+    rows = V.weighted_rows(planted(spark, seasons=(2026, 2027))).select(
+        *features, F.col("postseason").cast("double").alias("postseason"), "forest_weight", "booster_weight")
+    edges = trees.bin_edges(rows.withColumn("k", F.lit(1)), features, ["k"], 1)
+    for block in trees.to_blocks(rows, features, edges, "postseason").collect():
+        assert block.kind.itemsize == 1 and len(block.kinds) <= 4
+        assert block.x.nbytes + block.kind.nbytes == 3 * len(block.kind)
