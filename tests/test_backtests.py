@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from test_models import planted
 
 from pennant.config import FINAL_FEATURES, QUALIFYING_SLOTS
-from pennant.ml import prep, stopping
+from pennant.ml import prep, stopping, trees
 from pennant.ml import vote as V
 from pennant.operators import metrics as M
 from pennant.plans import forecasts, models
@@ -40,6 +40,19 @@ def test_chosen_features_are_informative_and_complete(table):
         assert all(r.test_auc > 0.8 for r in rows if r.season == fold)
 
 
+def test_folds_grow_their_trees_together_as_if_alone(table, monkeypatch):
+    grown, grow = [], trees.grow
+    monkeypatch.setattr(trees, "grow", lambda *a: grown.append(a[2]) or grow(*a))
+    folds = V.training_seasons([2026, 2027, 2028], [2026, 2027, 2028])
+    stats = prep.fit_fold_standardizers(table, FINAL_FEATURES, folds)
+    together = V.fit_folds(table, folds, lambda _: SMALL, stats)
+    assert sorted(grown) == [2] * SMALL.gbt_rounds + [SMALL.rf_trees]
+    for fold, seasons in folds.items():
+        alone = V.fit_vote(table.where(F.col("season").isin(seasons)), SMALL, stats[fold])
+        for name in ("rf", "gbt_a", "gbt_b"):
+            assert together[fold].models[name].to_dict() == alone.models[name].to_dict()
+
+
 def test_baseline_of_compared_configs_equals_a_plain_backtest(table):
     rows = {r.config: r for r in models.config_comparison(table, 2027, FINAL_FEATURES[:8], SMALL).collect()}
     assert set(rows) == set(models.COMPARE_CONFIGS)
